@@ -32,6 +32,7 @@ Design notes for scale:
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -459,3 +460,23 @@ def explode_responses(student_vectors: DataFrame, composicao: DataFrame,
                     F.when(choice.isin("A", "B", "C", "D", "E"), F.lit("OK"))
                     .when(choice.isin(".", " "), F.lit("BLANK"))
                     .otherwise(F.lit("INVALID")).alias("status")))
+
+
+# --------------------------------------------------------------------------
+# Query entry points
+# --------------------------------------------------------------------------
+
+def model_query(fn):
+    """Let a query over a :class:`Model` also be called as ``fn(spark, root, ...)``.
+
+    With a session and a folder of raw extracts, the model is derived from that
+    folder; with a model (raw-derived or stored), it is used as is.
+    """
+    @functools.wraps(fn)
+    def run(source, *args, **kwargs):
+        if isinstance(source, SparkSession):
+            root, *rest = args
+            return fn(ExamModel.from_folder(source, root), *rest, **kwargs)
+        return fn(source, *args, **kwargs)
+
+    return run
