@@ -212,6 +212,11 @@ class Model:
     def estudante_base(self) -> DataFrame:
         return self.table("estudante")
 
+    def student_profile_scores(self) -> DataFrame:
+        """Students with demographics and score columns (1:1 on co_nota)."""
+        notas = self.table("notas").withColumnRenamed("co_nota", "_co_nota")
+        return self.table("estudante").join(notas, F.col("co_nota") == F.col("_co_nota")).drop("_co_nota")
+
     def course_places(self) -> DataFrame:
         """Courses with their municipality and state (inner joins, dimension only).
 
@@ -376,6 +381,16 @@ class ExamModel(Model):
             return src.select(F.col("co_estudante"), F.col("co_estudante").alias("co_nota"), *cols)
         return src.select(*cols)
 
+    def student_profile_scores(self) -> DataFrame:
+        """Performance lines with merged demographics, without ordinals.
+
+        The profile winners join the lines on the line number, so aggregate
+        queries by sex or age need neither the ordinal nor a fact-to-fact join.
+        """
+        demo = profile_demographics(self.profile_winners)
+        return (self.lines.select("nu_linha", "co_curso", "co_caderno", "tp_pr_ger", *SCORE_COLUMNS)
+                .join(demo, "nu_linha", "left"))
+
     def student_vectors(self, keyed: bool = True) -> DataFrame:
         src = self.keyed_lines if keyed else self.lines
         cols = ["co_curso", "co_caderno", "nu_ano", "ds_vt_gab_obj", "ds_vt_ace_obj", "ds_vt_esc_obj"]
