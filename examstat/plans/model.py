@@ -217,6 +217,17 @@ class Model:
         notas = self.table("notas").withColumnRenamed("co_nota", "_co_nota")
         return self.table("estudante").join(notas, F.col("co_nota") == F.col("_co_nota")).drop("_co_nota")
 
+    def answers(self, keep: tuple = (), with_placement: bool = False) -> DataFrame:
+        """Answer rows with ``keep`` student score columns and, optionally, placement."""
+        rows = self.table("resposta")
+        if keep:
+            scores = self.student_scores().select("co_vetor", *keep)
+            rows = rows.join(scores, "co_vetor")
+        if with_placement:
+            booklet = self.table("estudante").select("co_vetor", "co_caderno")
+            rows = rows.join(booklet, "co_vetor").join(self.table("composicao"), ["co_caderno", "co_item"])
+        return rows
+
     def course_places(self) -> DataFrame:
         """Courses with their municipality and state (inner joins, dimension only).
 
@@ -363,6 +374,16 @@ class ExamModel(Model):
     def resposta(self) -> DataFrame:
         return explode_responses(self.student_vectors(), self.composicao)
 
+    def answers(self, keep: tuple = (), with_placement: bool = False) -> DataFrame:
+        """Answer rows for item statistics, carrying ``keep`` student columns.
+
+        ``co_vetor`` holds the line number instead of the ordinal, so no
+        ordinal is computed; statistics per item never look at it.
+        """
+        lines = self.lines.select(F.col("nu_linha").alias("co_vetor"), "co_caderno", "ds_vt_esc_obj",
+                                  "ds_vt_ace_obj", *SCORE_COLUMNS)
+        return explode_responses(lines, self.composicao, keep=keep, with_placement=with_placement)
+
     # ---- shared line views ------------------------------------------------
     @property
     def estudante_base(self) -> DataFrame:
@@ -442,18 +463,21 @@ def merge_profiles(estudante: DataFrame, line_keys: DataFrame, winners: DataFram
 # Responses
 # --------------------------------------------------------------------------
 
-def explode_responses(student_vectors: DataFrame, composicao: DataFrame,
+def explode_responses(student_vectors: DataFrame, composicao: DataFrame, keep: tuple = (),
+                      with_placement: bool = False,
                       max_broadcast_rows: int = MAX_BROADCAST_BRIDGE_ROWS) -> DataFrame:
     """One answer per candidate and booklet item, read by position.
 
     ``student_vectors`` needs co_vetor, co_caderno, ds_vt_esc_obj and
-    ds_vt_ace_obj.  Position ``p`` (1-based) gives the choice character ``p``
-    and the correctness character ``p`` (1 or 0, else NULL).  Status is OK for
-    A-E, BLANK for '.' or a space, else INVALID; positions past the choice
-    string's end give no row.
+    ds_vt_ace_obj; columns named in ``keep`` are carried to every answer (a
+    student's score, for example, so item statistics need no join back), and
+    ``with_placement`` adds the booklet and position.  Position ``p``
+    (1-based) gives the choice character ``p`` and the correctness character
+    ``p`` (1 or 0, else NULL).  Status is OK for A-E, BLANK for '.' or a
+    space, else INVALID; positions past the choice string's end give no row.
     """
     bridge = composicao.select("co_caderno", "co_item", "posicao")
-    students = student_vectors.select("co_vetor", "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj")
+    students = student_vectors.select("co_vetor", "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj", *keep)
     n_bridge = bridge.count()
     if n_bridge <= max_broadcast_rows:
         paired = students.join(F.broadcast(bridge), "co_caderno")
@@ -468,13 +492,15 @@ def explode_responses(student_vectors: DataFrame, composicao: DataFrame,
     pos = F.col("posicao")
     choice = F.substring(F.col("ds_vt_esc_obj"), pos.cast("int"), 1)
     right = F.substring(F.col("ds_vt_ace_obj"), pos.cast("int"), 1)
+    placement = [F.col("co_caderno"), F.col("posicao")] if with_placement else []
     return (paired.where((pos >= 1) & (pos <= F.length("ds_vt_esc_obj")))
             .select(F.col("co_vetor").cast("bigint"), F.col("co_item").cast("bigint"),
                     choice.alias("alternativa_marcada"),
                     F.when(right == "1", F.lit(1)).when(right == "0", F.lit(0)).cast("bigint").alias("acerto"),
                     F.when(choice.isin("A", "B", "C", "D", "E"), F.lit("OK"))
                     .when(choice.isin(".", " "), F.lit("BLANK"))
-                    .otherwise(F.lit("INVALID")).alias("status")))
+                    .otherwise(F.lit("INVALID")).alias("status"),
+                    *placement, *keep))
 
 
 # --------------------------------------------------------------------------

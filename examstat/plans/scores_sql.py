@@ -115,6 +115,6 @@ FROM (SELECT e.co_estudante, e.co_curso, n.nt_ger FROM estudante_base e JOIN not
 """)
 
 PROFICIENCY_DECILES_SQL = with_model("\nUNION ALL\n".join(
-    f"SELECT {q} AS quantil, quantile_cont(proficiencia, {q}) AS valor FROM notas "
+    f"SELECT CAST({q} AS DOUBLE) AS quantil, quantile_cont(proficiencia, {q}) AS valor FROM notas "
     f"WHERE proficiencia IS NOT NULL HAVING count(*) > 0"
     for q in ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9")))
