@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # The characters Python's str.strip() removes: ASCII white space, the
 # information separators 0x1C-0x1F, NEL, NO-BREAK SPACE and the Unicode space
 # separators.  Written once so trimming matches the load's rules exactly.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# The same set as a regular-expression character class.
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -33,7 +40,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs included)."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -47,21 +54,39 @@ def number_token(c: Column | str) -> Column:
     return F.when(token.rlike(NUMBER_PATTERN), token)
 
 
+def double_of_token(token: Column | str) -> Column:
+    """A number token (see :func:`number_token`) as a double."""
+    return _col(token).try_cast("double")
+
+
+def long_of_token(token: Column | str) -> Column:
+    """A number token as an integer: exact for digit tokens; a dotted token
+    only when its fraction is zero (``3.0`` gives 3, ``3.5`` gives NULL)."""
+    t = _col(token)
+    as_double = t.try_cast("double")
+    return F.coalesce(t.try_cast("bigint"),
+                      F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")))
+
+
 def parse_double(c: Column | str) -> Column:
     """Parse a decimal number written with ',' or '.'; NULL when malformed."""
-    return number_token(c).try_cast("double")
+    return double_of_token(number_token(c))
 
 
 def parse_long(c: Column | str) -> Column:
-    """Parse an integer code or count.
+    """Parse an integer code or count (see :func:`long_of_token`)."""
+    return long_of_token(number_token(c))
+
+
+def tokenize(df, columns):
+    """Replace ``columns`` of ``df`` by their number tokens, in one projection.
 
-    Plain digit tokens are cast exactly; a dotted token is accepted only when
-    its fraction is zero (``3.0`` gives 3, ``3.5`` gives NULL).
+    Typing then reads each token once; because the tokens are computed in
+    their own projection, the trimming and pattern test run once per value
+    however many typed expressions use them.
     """
-    token = number_token(c)
-    as_double = token.try_cast("double")
-    dotted = F.when(as_double == F.floor(as_double), as_double.try_cast("bigint"))
-    return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint")).otherwise(dotted)
+    cols = set(columns)
+    return df.select(*[number_token(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def booklet_code(c: Column | str) -> Column:

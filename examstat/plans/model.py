@@ -41,17 +41,16 @@ from pyspark.sql import functions as F
 from examstat.functions import (
     UNKNOWN_MUNICIPALITY,
     blank_to_null,
-    booklet_code,
-    parse_double,
     parse_long,
     region_name,
     state_name,
     strip_ws,
     title_case,
 )
+from examstat.functions.parsing import double_of_token, long_of_token, tokenize
 from examstat.operators.dedup import first_per_key, last_per_key
 from examstat.operators.ordinals import with_ordinal
-from examstat.sources.raw import read_extracts
+from examstat.sources.raw import read_extract
 
 # Model tables in load order: dimensions before facts.
 MODEL_TABLES = (
@@ -106,35 +105,50 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 # Parsed raw extracts
 # --------------------------------------------------------------------------
 
+COURSE_CODE_COLUMNS = ("co_curso", "co_ies", "co_munic_curso", "co_uf_curso", "co_regiao_curso",
+                       "co_categad", "co_orgacad")
+PERFORMANCE_NUMBER_COLUMNS = ("nu_ano", "co_curso", "co_caderno", "nu_item", "nu_item_x", "nu_item_z",
+                              "qt_acerto_area_1", "qt_acerto_area_2", "qt_acerto_area_3",
+                              "qt_acerto_area_4", "qt_acerto_area_5", "proficiencia", "nt_ger",
+                              "per_acerto_enare")
+ITEM_NUMBER_COLUMNS = ("nu_item_prova_1", "nu_item_prova_2", "outfit", "infit", "cor_bisserial",
+                       "parametro_b", "item_mantido")
+
+
 def parse_course_lines(curso_linhas: DataFrame) -> DataFrame:
     """Course extract with typed codes; lines keep their line number."""
-    return curso_linhas.select(
+    t = tokenize(curso_linhas.select("nu_linha", *COURSE_CODE_COLUMNS), COURSE_CODE_COLUMNS)
+    return t.select(
         "nu_linha",
-        parse_long("co_curso").alias("co_curso"),
-        parse_long("co_ies").alias("co_ies"),
-        parse_long("co_munic_curso").alias("co_municipio"),
-        parse_long("co_uf_curso").alias("co_uf"),
-        parse_long("co_regiao_curso").alias("co_regiao"),
-        parse_long("co_categad").alias("co_categad"),
-        parse_long("co_orgacad").alias("co_orgacad"),
+        long_of_token("co_curso").alias("co_curso"),
+        long_of_token("co_ies").alias("co_ies"),
+        long_of_token("co_munic_curso").alias("co_municipio"),
+        long_of_token("co_uf_curso").alias("co_uf"),
+        long_of_token("co_regiao_curso").alias("co_regiao"),
+        long_of_token("co_categad").alias("co_categad"),
+        long_of_token("co_orgacad").alias("co_orgacad"),
     )
 
 
 def parse_performance_lines(desempenho: DataFrame) -> DataFrame:
     """Performance extract typed as the fact columns, one row per line."""
-    return desempenho.select(
+    raw = desempenho.select("nu_linha", *PERFORMANCE_NUMBER_COLUMNS, "ds_vt_gab_obj", "ds_vt_ace_obj",
+                            "ds_vt_esc_obj", "tp_pr_ger")
+    t = tokenize(raw, PERFORMANCE_NUMBER_COLUMNS)
+    caderno = long_of_token("co_caderno")
+    return t.select(
         "nu_linha",
-        parse_long("nu_ano").alias("nu_ano"),
-        parse_long("co_curso").alias("co_curso"),
-        parse_long("co_caderno").alias("co_caderno_lido"),
-        booklet_code("co_caderno").alias("co_caderno"),
-        parse_long("nu_item").alias("nu_item"),
-        parse_long("nu_item_x").alias("nu_item_x"),
-        parse_long("nu_item_z").alias("nu_item_z"),
-        *[parse_long(f"qt_acerto_area_{i}").alias(f"qt_acerto_a_{i}") for i in range(1, 6)],
-        parse_double("proficiencia").alias("proficiencia"),
-        parse_double("nt_ger").alias("nt_ger"),
-        parse_double("per_acerto_enare").alias("per_acerto_enare"),
+        long_of_token("nu_ano").alias("nu_ano"),
+        long_of_token("co_curso").alias("co_curso"),
+        caderno.alias("co_caderno_lido"),
+        F.coalesce(F.nullif(caderno, F.lit(0)), F.lit(1).cast("bigint")).alias("co_caderno"),
+        long_of_token("nu_item").alias("nu_item"),
+        long_of_token("nu_item_x").alias("nu_item_x"),
+        long_of_token("nu_item_z").alias("nu_item_z"),
+        *[long_of_token(f"qt_acerto_area_{i}").alias(f"qt_acerto_a_{i}") for i in range(1, 6)],
+        double_of_token("proficiencia").alias("proficiencia"),
+        double_of_token("nt_ger").alias("nt_ger"),
+        double_of_token("per_acerto_enare").alias("per_acerto_enare"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c)
           for c in ("ds_vt_gab_obj", "ds_vt_ace_obj", "ds_vt_esc_obj")],
         blank_to_null("tp_pr_ger").alias("tp_pr_ger"),
@@ -147,15 +161,16 @@ def parse_item_lines(parametros_itens: DataFrame) -> DataFrame:
     The extract has one line per item and a fixed size, so its ordinal is
     computed in a single block.
     """
-    typed = parametros_itens.select(
+    t = tokenize(parametros_itens.select("nu_linha", *ITEM_NUMBER_COLUMNS), ITEM_NUMBER_COLUMNS)
+    typed = t.select(
         "nu_linha",
-        parse_long("nu_item_prova_1").alias("posicao_1"),
-        parse_long("nu_item_prova_2").alias("posicao_2"),
-        parse_double("outfit").alias("outfit"),
-        parse_double("infit").alias("infit"),
-        parse_double("cor_bisserial").alias("cor_bisserial"),
-        parse_double("parametro_b").alias("parametro_b"),
-        parse_long("item_mantido").alias("item_mantido"),
+        long_of_token("nu_item_prova_1").alias("posicao_1"),
+        long_of_token("nu_item_prova_2").alias("posicao_2"),
+        double_of_token("outfit").alias("outfit"),
+        double_of_token("infit").alias("infit"),
+        double_of_token("cor_bisserial").alias("cor_bisserial"),
+        double_of_token("parametro_b").alias("parametro_b"),
+        long_of_token("item_mantido").alias("item_mantido"),
     )
     return with_ordinal(typed, "nu_linha", "co_item", blocks=1)
 
@@ -185,6 +200,19 @@ def normalise_modality(c) -> F.Column:
 # The model
 # --------------------------------------------------------------------------
 
+class LazyExtracts(dict):
+    """Raw extracts of a folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self.spark, self.root = spark, root
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_extract(self.spark, self.root, name)
+        self[name] = df
+        return df
+
+
 class Model:
     """Named model tables plus the joins queries share.
 
@@ -258,7 +286,7 @@ class ExamModel(Model):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, profiles: bool = True) -> ExamModel:
-        return cls(spark, read_extracts(spark, root), profiles=profiles)
+        return cls(spark, LazyExtracts(spark, root), profiles=profiles)
 
     # ---- parsed extracts ------------------------------------------------
     @cached_property
@@ -266,6 +294,25 @@ class ExamModel(Model):
         """Parsed course lines whose course code is present."""
         return parse_course_lines(self.raw["curso_linhas"]).where(F.col("co_curso").isNotNull())
 
+    @cached_property
+    def course_variants(self) -> DataFrame:
+        """Distinct code combinations of the course lines, each with its first line.
+
+        Every dimension of the course extract takes the attributes of the
+        first line of its key.  That line is the first line of the
+        combination it belongs to, so the dimensions can be built from this
+        reduction instead of the raw lines: one partial aggregate over the
+        extract (a course with many lines collapses to its few variants in
+        every map task), shared by all four dimensions.
+        """
+        codes = ["co_curso", "co_ies", "co_municipio", "co_uf", "co_regiao", "co_categad", "co_orgacad"]
+        variants = (self.course_lines.groupBy(*codes)
+                    .agg(F.min("nu_linha").alias("nu_linha"), F.count(F.lit(1)).alias("n_linhas")))
+        # The reduction is small (one row per course variant) and feeds four
+        # dimensions whose filters differ, which defeats exchange reuse:
+        # materialise it once in the shared checkpoint folder.
+        return variants.checkpoint(eager=True)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Parsed performance lines without ordinals (for aggregate queries)."""
@@ -276,6 +323,14 @@ class ExamModel(Model):
         """Parsed performance lines with ``co_estudante`` = the line's ordinal."""
         return with_ordinal(self.lines, "nu_linha", "co_estudante")
 
+    def checkpoint_keys(self) -> None:
+        """Materialise the keyed lines with a reliable checkpoint.
+
+        Every fact then reads the same stored keys, the ordinal work runs once,
+        and lineage is cut before the writes.
+        """
+        self.__dict__["keyed_lines"] = self.keyed_lines.checkpoint(eager=True)
+
     @cached_property
     def item_lines(self) -> DataFrame:
         return parse_item_lines(self.raw["parametros_itens"])
@@ -287,13 +342,13 @@ class ExamModel(Model):
     # ---- dimensions -------------------------------------------------------
     @cached_property
     def uf(self) -> DataFrame:
-        first = first_per_key(self.course_lines, ["co_uf"], ["co_regiao"], "nu_linha")
+        first = first_per_key(self.course_variants, ["co_uf"], ["co_regiao"], "nu_linha")
         return first.select("co_uf", state_name(F.col("co_uf")).alias("nome"),
                             region_name(F.col("co_regiao")).alias("regiao"))
 
     @cached_property
     def municipio(self) -> DataFrame:
-        first = first_per_key(self.course_lines, ["co_municipio"], ["co_uf"], "nu_linha")
+        first = first_per_key(self.course_variants, ["co_municipio"], ["co_uf"], "nu_linha")
         idh = self.raw["municipio_idh"].select("co_municipio", "idh")
         return (first.join(self.names, "co_municipio", "left")
                 .join(idh, "co_municipio", "left")
@@ -302,7 +357,7 @@ class ExamModel(Model):
 
     @cached_property
     def ies(self) -> DataFrame:
-        return first_per_key(self.course_lines, ["co_ies"], ["co_categad", "co_orgacad"], "nu_linha")
+        return first_per_key(self.course_variants, ["co_ies"], ["co_categad", "co_orgacad"], "nu_linha")
 
     @cached_property
     def curso_registry(self) -> DataFrame:
@@ -315,7 +370,7 @@ class ExamModel(Model):
 
     @cached_property
     def curso(self) -> DataFrame:
-        first = first_per_key(self.course_lines, ["co_curso"], ["co_ies", "co_municipio"], "nu_linha")
+        first = first_per_key(self.course_variants, ["co_curso"], ["co_ies", "co_municipio"], "nu_linha")
         return conform(first.join(self.curso_registry, "co_curso", "left"), "curso")
 
     @cached_property

@@ -183,8 +183,8 @@ def course_attribute_conflicts(m: Model) -> DataFrame:
     variant, then per course, so a course with many lines shuffles one row per
     variant and map task.
     """
-    variants = (m.course_lines.groupBy("co_curso", "co_ies", "co_municipio")
-                .agg(F.count(F.lit(1)).alias("n"), F.min("nu_linha").alias("first")))
+    variants = (m.course_variants.groupBy("co_curso", "co_ies", "co_municipio")
+                .agg(F.sum("n_linhas").alias("n"), F.min("nu_linha").alias("first")))
     per_course = variants.groupBy("co_curso").agg(
         F.sum("n").cast("bigint").alias("n_linhas"), F.count(F.lit(1)).alias("n_variantes"),
         F.min_by("co_ies", "first").alias("co_ies_mantido"),

@@ -34,9 +34,20 @@ RELEASE_FILES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions.
+
+    A small extract written as one row group is read by a single task, and
+    every expression over it (parsing, trimming) would then run on one core.
+    Large inputs have far more splits than cores, so this never fires there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet extract of the folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def read_extracts(spark: SparkSession, root: str, names=EXTRACTS) -> dict[str, DataFrame]:

@@ -26,7 +26,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, list):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
@@ -34,9 +34,24 @@ def _norm(v, digits: int):
     return v
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _row_close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def normalise(rows, digits: int = 6) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    def key(r):
+        return tuple((x is None, str(type(x)), round(x, digits) if isinstance(x, float) else
+                      (x if x is not None else 0)) for x in r)
+    return sorted(out, key=key)
 
 
 def assert_same(spark_df, root: str, sql: str, digits: int = 6, ordered: bool = False):
@@ -49,5 +64,5 @@ def assert_same(spark_df, root: str, sql: str, digits: int = 6, ordered: bool =
     else:
         a, b = normalise(got, digits), normalise(expected, digits)
         assert len(a) == len(b), (len(a), len(b))
-        diff = [(x, y) for x, y in zip(a, b) if x != y]
+        diff = [(x, y) for x, y in zip(a, b) if not _row_close(x, y)]
         assert not diff, diff[:5]
