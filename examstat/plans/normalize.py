@@ -152,7 +152,10 @@ def normalize_flat(flat: DataFrame) -> dict[str, DataFrame]:
 
     Dimensions take the attributes of their lowest-``co_estudante`` row
     (first-wins, like the load); facts are projections with ``co_nota`` and
-    ``co_vetor`` set to ``co_estudante``.  Item tables are not covered.
+    ``co_vetor`` set to ``co_estudante``.  Item tables are not covered.  A
+    course code that students cite but the course table lacks comes back as a
+    course with NULL attributes: the flat row cannot tell it apart from a
+    course whose attributes are all NULL.
     """
     key = "co_estudante"
     uf = first_per_key(flat, ["co_uf"], ["uf_nome", "regiao"], key).select(

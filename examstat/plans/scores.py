@@ -265,8 +265,10 @@ def proficiency_regression(m: Model) -> DataFrame:
     """
     xs = [F.lit(1.0)] + [F.col(f"qt_acerto_a_{i}").cast("double") for i in range(1, 6)]
     y = F.col("proficiencia")
-    rows = m.student_scores(keyed=False).where(
-        y.isNotNull() & F.greatest(*[F.col(f"qt_acerto_a_{i}").isNull() for i in range(1, 6)]) == F.lit(False))
+    complete = y.isNotNull()
+    for i in range(1, 6):
+        complete = complete & F.col(f"qt_acerto_a_{i}").isNotNull()
+    rows = m.student_scores(keyed=False).where(complete)
     sums = [F.sum(a * b).alias(f"xx_{i}_{j}") for i, a in enumerate(xs) for j, b in enumerate(xs) if j >= i]
     sums += [F.sum(a * y).alias(f"xy_{i}") for i, a in enumerate(xs)]
     sums += [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
