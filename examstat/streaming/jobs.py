@@ -29,6 +29,7 @@ from examstat.functions import booklet_code, parse_double, parse_long, strip_ws
 from examstat.plans.model import (
     DEMOGRAPHIC_COLUMNS,
     ExamModel,
+    conform,
     latest_profiles,
     parse_performance_lines,
     profile_demographics,
@@ -87,7 +88,7 @@ def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, stor
         (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{store}/state"))
         merged = students_with_profiles(students, profile_state(spark, store))
-        merged.drop("nu_linha").write.mode("overwrite").parquet(f"{store}/estudante")
+        conform(merged, "estudante").write.mode("overwrite").parquet(f"{store}/estudante")
 
     query = (read_arrivals(spark, arrivals, like).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{store}/_progress").trigger(availableNow=True).start())
