@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from examstat.operators.ability import abilities
 from examstat.plans.model import Model, explode_responses, model_query
+from examstat.session import materialize
 
 MAX_CALIBRATION_ROUNDS = 500
 TOLERANCE = 1e-9
@@ -96,7 +97,7 @@ def rasch_item_calibration(m: Model) -> DataFrame:
     item) are then updated in turn until the difficulties stop moving.
     """
     spark = m.spark
-    answers = _scored_answers(m, keyed=False).checkpoint(eager=True)
+    answers = materialize(_scored_answers(m, keyed=False), "rasch_answers")
     used, items = _prune(answers)
     schema = "co_item bigint, n bigint, b_estimado double, b_dado double"
     if not items:
@@ -104,7 +105,7 @@ def rasch_item_calibration(m: Model) -> DataFrame:
     per_student = (used.groupBy("co_vetor")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
                         F.sort_array(F.collect_list("co_item")).alias("items")))
-    groups = _student_groups(per_student).checkpoint(eager=True)
+    groups = materialize(_student_groups(per_student), "rasch_groups")
     totals = {r["co_item"]: (r["n"], r["s"]) for r in
               used.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("s")).collect()}
     b = {i: math.log((totals[i][0] - totals[i][1]) / totals[i][1]) for i in items}

@@ -50,6 +50,7 @@ from examstat.functions import (
 from examstat.functions.parsing import double_of_token, long_of_token, tokenize
 from examstat.operators.dedup import first_per_key, last_per_key
 from examstat.operators.ordinals import with_ordinal
+from examstat.session import materialize
 from examstat.sources.raw import read_extract
 
 # Model tables in load order: dimensions before facts.
@@ -311,7 +312,7 @@ class ExamModel(Model):
         # The reduction is small (one row per course variant) and feeds four
         # dimensions whose filters differ, which defeats exchange reuse:
         # materialise it once in the shared checkpoint folder.
-        return variants.checkpoint(eager=True)
+        return materialize(variants, "course_variants")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -329,7 +330,7 @@ class ExamModel(Model):
         Every fact then reads the same stored keys, the ordinal work runs once,
         and lineage is cut before the writes.
         """
-        self.__dict__["keyed_lines"] = self.keyed_lines.checkpoint(eager=True)
+        self.__dict__["keyed_lines"] = materialize(self.keyed_lines, "keyed_lines")
 
     @cached_property
     def item_lines(self) -> DataFrame:

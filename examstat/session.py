@@ -60,3 +60,16 @@ def work_dir(spark: SparkSession, purpose: str, fresh: bool = True) -> str:
     """
     base = f"{checkpoint_root(spark)}/examstat/{purpose}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint root
+    and return the table read back.
+
+    This cuts the lineage like ``checkpoint()``, in one job: a reliable RDD
+    checkpoint computes its input twice unless it is also cached.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

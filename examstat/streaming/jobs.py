@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from examstat.session import materialize
 from examstat.functions import booklet_code, parse_double, parse_long, strip_ws
 from examstat.plans.model import (
     DEMOGRAPHIC_COLUMNS,
@@ -81,7 +82,7 @@ def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, stor
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/perfil_estudante.parquet")
     base = ExamModel.from_folder(spark, raw_root, profiles=False)
     students = base.estudante_bare.join(base.keyed_lines.select("co_estudante", "nu_linha"), "co_estudante")
-    students = students.checkpoint(eager=True)
+    students = materialize(students, "profile_upsert_students")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         winners = latest_profiles(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -109,7 +110,7 @@ def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
     model = ExamModel.from_folder(spark, raw_root)
-    places = model.course_places().select("co_curso", "regiao").checkpoint(eager=True)
+    places = materialize(model.course_places().select("co_curso", "regiao"), "region_places")
     lines = parse_performance_lines(read_arrivals(spark, arrivals, like)).select("co_curso", "proficiencia")
     running = (lines.join(places, "co_curso")
                .groupBy("regiao")
