@@ -19,38 +19,44 @@ an executor loss yields the same ordinals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the block holding ``value``: the number of bounds <= value.
+def _with_block(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
+    """Add ``_block``: the number of bounds <= the order value.
 
-    Built as a balanced tree of comparisons, so each row makes about
-    log2(blocks) comparisons in generated code.
+    A binary search over the bounds in the JVM (``Bucketizer``), so each row
+    costs about log2(blocks) comparisons however many blocks there are.
     """
-    def build(lo: int, hi: int) -> Column:
-        # bounds[lo:hi] decide between block indexes lo .. hi
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+    if not bounds:
+        return df.withColumn("_block", F.lit(0).cast("bigint"))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket")
+    tagged = bucketizer.transform(df.withColumn("_order", F.col(order_col).cast("double")))
+    return tagged.withColumn("_block", F.col("_bucket").cast("bigint")).drop("_order", "_bucket")
 
-    return build(0, len(bounds))
+
+# Upper bound on blocks: the boundary summary and the offsets table stay
+# small on any cluster.
+MAX_BLOCKS = 16384
 
 
 def default_block_count(df: DataFrame) -> int:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, 4 * partitions)
+    return max(1, min(MAX_BLOCKS, 4 * partitions))
 
 
 def with_ordinal(df: DataFrame, order_col: str, name: str, blocks: int | None = None) -> DataFrame:
     """Add ``name`` = rank of ``order_col`` (unique, non-null), from 1."""
     n_blocks = blocks or default_block_count(df)
     probs = [i / n_blocks for i in range(1, n_blocks)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (8 * n_blocks)) if probs else []
+    # Boundaries only balance the blocks; ranks stay exact whatever their
+    # accuracy, so a coarse summary (size about the block count) suffices.
+    bounds = df.approxQuantile(order_col, probs, 1.0 / (2 * n_blocks)) if probs else []
     bounds = sorted(set(float(b) for b in bounds))
-    tagged = df.withColumn("_block", _bucket_of(F.col(order_col).cast("double"), bounds))
+    tagged = _with_block(df, order_col, bounds)
     counts = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))

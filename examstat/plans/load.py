@@ -184,3 +184,14 @@ def run_sql_example(spark: SparkSession, root: str, cutoff: float = 70.0) -> Dat
     """Load the model, then run the parameterised high-score statement on it."""
     stored = load_model(spark, root, work_dir(spark, "exam_model"))
     return run_sql(stored, HIGH_SCORES_STATEMENT, {"cutoff": cutoff})
+
+
+def loaded_model_integrity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the model with answers into ``out`` (default: a fresh folder), then
+    count the violations of every declared rule over the written tables.
+
+    The rules read each stored table several times; reading written tables
+    keeps every rule from rebuilding the model.
+    """
+    stored = load_model(spark, root, out or work_dir(spark, "exam_model"), responses=True)
+    return integrity_report({t: stored.table(t) for t in MODEL_TABLES})

@@ -241,6 +241,14 @@ class Model:
     def estudante_base(self) -> DataFrame:
         return self.table("estudante")
 
+    def lines_with_profiles(self) -> DataFrame:
+        """Students with demographics, scores and answer strings (1:1 joins)."""
+        notas = self.table("notas").withColumnRenamed("co_nota", "_co_nota")
+        vetores = self.table("vetores").withColumnRenamed("co_vetor", "_co_vetor")
+        return (self.table("estudante").join(notas, F.col("co_nota") == F.col("_co_nota"), "left")
+                .join(vetores, F.col("co_vetor") == F.col("_co_vetor"), "left")
+                .drop("_co_nota", "_co_vetor"))
+
     def student_profile_scores(self) -> DataFrame:
         """Students with demographics and score columns (1:1 on co_nota)."""
         notas = self.table("notas").withColumnRenamed("co_nota", "_co_nota")
@@ -423,8 +431,20 @@ class ExamModel(Model):
     def estudante(self) -> DataFrame:
         if not self.profiles:
             return self.estudante_bare
-        return merge_profiles(self.estudante_bare, self.keyed_lines.select("co_estudante", "nu_linha"),
-                              self.profile_winners)
+        return conform(self.lines_with_profiles(), "estudante")
+
+    def lines_with_profiles(self) -> DataFrame:
+        """Keyed performance lines with the winning profile's typed demographics.
+
+        The profiles join the lines on the line number, so the merge costs one
+        join of the lines with the (one row per candidate) winners and never
+        a join of the lines with themselves.
+        """
+        typed = profile_demographics(self.profile_winners)
+        key = F.col("co_estudante")
+        lines = self.keyed_lines.select(
+            "*", F.lit("1").alias("tp_inscricao"), key.alias("co_nota"), key.alias("co_vetor"))
+        return lines.join(typed, "nu_linha", "left")
 
     @cached_property
     def resposta(self) -> DataFrame:

@@ -138,12 +138,13 @@ def flatten_students(m: Model) -> DataFrame:
     uf = m.uf.select("co_uf", F.col("nome").alias("uf_nome"), "regiao")
     places = (m.curso.join(m.ies, "co_ies", "left")
               .join(mun, "co_municipio", "left").join(uf, "co_uf", "left"))
-    scores = m.student_scores().drop("co_curso", "co_caderno", "tp_pr_ger", "co_estudante")
-    vectors = m.student_vectors().select("co_vetor", "nu_ano", "ds_vt_gab_obj", "ds_vt_ace_obj", "ds_vt_esc_obj")
-    return (m.estudante.join(scores, "co_nota", "left")
-            .join(vectors, "co_vetor", "left")
+    return (m.lines_with_profiles()
             .join(places, "co_curso", "left")
-            .join(m.caderno, "co_caderno", "left")
+            .join(m.caderno.select("co_caderno", "nu_item", "nu_item_x", "nu_item_z")
+                  .withColumnsRenamed({"nu_item": "_nu_item", "nu_item_x": "_nu_item_x",
+                                       "nu_item_z": "_nu_item_z"}), "co_caderno", "left")
+            .drop("nu_item", "nu_item_x", "nu_item_z")
+            .withColumnsRenamed({"_nu_item": "nu_item", "_nu_item_x": "nu_item_x", "_nu_item_z": "nu_item_z"})
             .select(*FLAT_COLUMNS))
 
 

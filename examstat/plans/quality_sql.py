@@ -91,3 +91,56 @@ FROM estudante_base e JOIN vetores v ON v.co_vetor = e.co_vetor
 WHERE e.co_curso IS NOT NULL AND length(v.ds_vt_esc_obj) > 0
 GROUP BY e.co_curso, v.ds_vt_esc_obj HAVING count(*) >= 2
 """)
+
+
+def _integrity_sql() -> str:
+    from examstat.plans.quality import DOMAIN_RULES, FK_RULES, NOT_NULL_RULES, UNIQUE_RULES
+
+    def lit(v):
+        return f"'{v}'" if isinstance(v, str) else str(v)
+
+    parts = []
+    for table, col in NOT_NULL_RULES:
+        parts.append(f"SELECT '{table}' AS tabela, 'not_null:{table}.{col}' AS regra, "
+                     f"count(*) FILTER (WHERE {col} IS NULL) AS n_violacoes FROM {table}")
+    for table, col, allowed in DOMAIN_RULES:
+        values = ", ".join(lit(v) for v in allowed)
+        parts.append(f"SELECT '{table}', 'domain:{table}.{col}', "
+                     f"count(*) FILTER (WHERE {col} NOT IN ({values})) FROM {table}")
+    for table, keys in UNIQUE_RULES:
+        cols = ", ".join(keys)
+        present = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(f"SELECT '{table}', 'unique:{table}.{','.join(keys)}', coalesce(sum(c), 0) FROM "
+                     f"(SELECT count(*) AS c FROM {table} WHERE {present} GROUP BY {cols} HAVING count(*) > 1)")
+    for child, col, parent, key in FK_RULES:
+        parts.append(f"SELECT '{child}', 'fk:{child}.{col}', count(*) FROM {child} "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)")
+    body = "\nUNION ALL\n".join(parts)
+    return with_model(f"""
+SELECT tabela, regra, CAST(n_violacoes AS BIGINT) AS n_violacoes FROM ({body})
+""")
+
+
+CHECK_MODEL_INTEGRITY_SQL = _integrity_sql()
+
+
+def _validate_sql() -> str:
+    from examstat.plans.quality import REQUIRED_COLUMNS
+
+    parts = []
+    for name, cols in REQUIRED_COLUMNS.items():
+        listed = ", ".join(f"('{c}', {i})" for i, c in enumerate(cols))
+        parts.append(f"""
+SELECT '{name}' AS fonte, 'colunas' AS regra, '{",".join(cols)}' AS esperado,
+       coalesce((SELECT string_agg(r.c, ',' ORDER BY r.i) FROM (VALUES {listed}) r(c, i)
+                 WHERE r.c NOT IN (SELECT lower(column_name) FROM information_schema.columns
+                                   WHERE table_name = '{name}')), '') AS obtido,
+       NOT EXISTS (SELECT 1 FROM (VALUES {listed}) r(c, i)
+                   WHERE r.c NOT IN (SELECT lower(column_name) FROM information_schema.columns
+                                     WHERE table_name = '{name}')) AS ok
+UNION ALL
+SELECT '{name}', 'linhas', CAST(NULL AS VARCHAR), CAST(count(*) AS VARCHAR), true FROM {name}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_RAW_EXTRACT_SQL = _validate_sql()
