@@ -51,6 +51,9 @@ def default_block_count(df: DataFrame) -> int:
 def with_ordinal(df: DataFrame, order_col: str, name: str, blocks: int | None = None) -> DataFrame:
     """Add ``name`` = rank of ``order_col`` (unique, non-null), from 1."""
     n_blocks = blocks or default_block_count(df)
+    if n_blocks == 1:
+        # One block: only for small fixed-size tables (the item extract).
+        return df.withColumn(name, F.row_number().over(Window.orderBy(order_col)).cast("bigint"))
     probs = [i / n_blocks for i in range(1, n_blocks)]
     # Boundaries only balance the blocks; ranks stay exact whatever their
     # accuracy, so a coarse summary (size about the block count) suffices.

@@ -57,13 +57,17 @@ def student_theta_estimates(m: Model) -> DataFrame:
     NULL when the student answered every counted item right or every one wrong.
     """
     answers = _scored_answers(m, keyed=True).where(F.col("parametro_b").isNotNull())
-    per_student = (answers.groupBy("co_vetor")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
-                        F.sort_array(F.collect_list(F.struct("co_item", "parametro_b"))).alias("items")))
-    groups = (_student_groups(per_student.where((F.col("r") > 0) & (F.col("r") < F.col("n"))))
+    # One row per student (its items are bounded by a booklet's length);
+    # written once because both the groups and the final join read it.
+    per_student = materialize(
+        answers.groupBy("co_vetor")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
+             F.sort_array(F.collect_list(F.struct("co_item", "parametro_b"))).alias("items"))
+        .withColumn("gid", F.xxhash64("items", "r")), "theta_students")
+    groups = (_student_groups(per_student.drop("gid").where((F.col("r") > 0) & (F.col("r") < F.col("n"))))
               .withColumn("bs", F.transform("items", lambda x: x["parametro_b"])))
     solved = group_abilities(groups).join(groups.select("gid", "items", "r"), "gid")
-    return (per_student.join(solved, ["items", "r"], "left")
+    return (per_student.join(solved, ["gid", "items", "r"], "left")
             .select(F.col("co_vetor").alias("co_estudante"), F.col("n").alias("n_itens"),
                     F.col("r").cast("bigint").alias("n_acertos"), "theta"))
 
