@@ -92,33 +92,32 @@ def _prune(answers: DataFrame) -> tuple[DataFrame, list[int]]:
         items = remaining
 
 
-@model_query
-def rasch_item_calibration(m: Model) -> DataFrame:
-    """Joint maximum-likelihood difficulties of the kept items, centred on 0.
+def calibrate(m: Model):
+    """Joint maximum-likelihood Rasch calibration.
 
-    Students and items with only right or only wrong answers are removed
-    repeatedly first.  Abilities (per student group) and difficulties (per
-    item) are then updated in turn until the difficulties stop moving.
+    Returns ``(used, per_student, groups, b, totals)``: the answers kept after
+    pruning, one row per kept student with its group id, the student groups,
+    the centred difficulties per item and each item's (answers, correct)
+    totals.  ``b`` is empty when nothing survives the pruning.
     """
-    spark = m.spark
     answers = materialize(_scored_answers(m, keyed=False), "rasch_answers")
     used, items = _prune(answers)
-    schema = "co_item bigint, n bigint, b_estimado double, b_dado double"
     if not items:
-        return spark.createDataFrame([], schema)
-    per_student = (used.groupBy("co_vetor")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
-                        F.sort_array(F.collect_list("co_item")).alias("items")))
-    groups = materialize(_student_groups(per_student), "rasch_groups")
+        return used, None, None, {}, {}
+    per_student = materialize(
+        used.groupBy("co_vetor")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
+             F.sort_array(F.collect_list("co_item")).alias("items"))
+        .withColumn("gid", F.xxhash64("items", "r")), "rasch_students")
+    groups = materialize(_student_groups(per_student.drop("gid")), "rasch_groups")
     totals = {r["co_item"]: (r["n"], r["s"]) for r in
               used.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("s")).collect()}
     b = {i: math.log((totals[i][0] - totals[i][1]) / totals[i][1]) for i in items}
     mean = sum(b.values()) / len(b)
     b = {i: v - mean for i, v in b.items()}
     for _ in range(MAX_CALIBRATION_ROUNDS):
-        bmap = F.create_map(*[x for i in items for x in (F.lit(i), F.lit(b[i]))])
-        with_b = groups.withColumn("bs", F.transform("items", lambda i: F.element_at(bmap, i)))
-        thetas = group_abilities(with_b)
+        bmap = _difficulty_map(b)
+        thetas = group_abilities(groups.withColumn("bs", F.transform("items", lambda i: F.element_at(bmap, i))))
         expected = (groups.join(thetas, "gid").select("w", "theta", F.explode("items").alias("co_item"))
                     .withColumn("p", 1.0 / (1.0 + F.exp(F.element_at(bmap, F.col("co_item")) - F.col("theta"))))
                     .groupBy("co_item")
@@ -135,7 +134,52 @@ def rasch_item_calibration(m: Model) -> DataFrame:
         b = new_b
         if moved < TOLERANCE:
             break
-    estimates = spark.createDataFrame([(i, int(totals[i][0]), float(b[i])) for i in items],
-                                      "co_item bigint, n bigint, b_estimado double")
+    return used, per_student, groups, b, totals
+
+
+def _difficulty_map(b: dict):
+    return F.create_map(*[x for i in sorted(b) for x in (F.lit(i), F.lit(float(b[i])))])
+
+
+@model_query
+def rasch_item_calibration(m: Model) -> DataFrame:
+    """Joint maximum-likelihood difficulties of the kept items, centred on 0.
+
+    Students and items with only right or only wrong answers are removed
+    repeatedly first.  Abilities (per student group) and difficulties (per
+    item) are then updated in turn until the difficulties stop moving.
+    """
+    _, _, _, b, totals = calibrate(m)
+    schema = "co_item bigint, n bigint, b_estimado double, b_dado double"
+    if not b:
+        return m.spark.createDataFrame([], schema)
+    estimates = m.spark.createDataFrame([(i, int(totals[i][0]), float(b[i])) for i in sorted(b)],
+                                        "co_item bigint, n bigint, b_estimado double")
     given = m.item_prova.select("co_item", F.col("parametro_b").alias("b_dado"))
     return estimates.join(given, "co_item", "left").select("co_item", "n", "b_estimado", "b_dado")
+
+
+@model_query
+def item_fit_statistics(m: Model) -> DataFrame:
+    """Infit and outfit mean squares of each calibrated item, beside the given ones.
+
+    Over the answers kept by the calibration, with each student's ability and
+    each item's difficulty at the joint maximum: outfit = mean of squared
+    standardised residuals (x - P)^2 / (P (1 - P)); infit = sum of squared
+    residuals over the sum of variances P (1 - P).
+    """
+    used, per_student, groups, b, _ = calibrate(m)
+    schema = "co_item bigint, n bigint, infit double, outfit double, infit_dado double, outfit_dado double"
+    if not b:
+        return m.spark.createDataFrame([], schema)
+    bmap = _difficulty_map(b)
+    thetas = group_abilities(groups.withColumn("bs", F.transform("items", lambda i: F.element_at(bmap, i))))
+    p = 1.0 / (1.0 + F.exp(F.element_at(bmap, F.col("co_item")) - F.col("theta")))
+    rows = (used.join(per_student.select("co_vetor", "gid"), "co_vetor").join(thetas, "gid")
+            .withColumn("p", p).withColumn("var", F.col("p") * (1 - F.col("p")))
+            .withColumn("sq", (F.col("acerto") - F.col("p")) * (F.col("acerto") - F.col("p"))))
+    fit = rows.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"),
+                                      (F.sum("sq") / F.sum("var")).alias("infit"),
+                                      F.avg(F.col("sq") / F.col("var")).alias("outfit"))
+    given = m.item_prova.select("co_item", F.col("infit").alias("infit_dado"), F.col("outfit").alias("outfit_dado"))
+    return fit.join(given, "co_item", "left").select("co_item", "n", "infit", "outfit", "infit_dado", "outfit_dado")

@@ -291,3 +291,23 @@ def proficiency_regression(m: Model) -> DataFrame:
                    F.sum((y - mean) * (y - mean)).alias("sst")).collect()[0]
     r2 = float(1 - res["sse"] / res["sst"]) if res["sst"] > 0 else None
     return spark.createDataFrame([(t, float(c), n, r2) for t, c in zip(REGRESSION_TERMS, coef)], schema)
+
+
+@model_query
+def booklet_score_linking(m: Model) -> DataFrame:
+    """Mean and standard deviation of overall scores per booklet, with the
+    mean-sigma link of each booklet to the reference booklet (the lowest code
+    with two or more scores): a score x on a booklet maps to a * x + b.
+    """
+    per = (m.student_scores(keyed=False).where(F.col("nt_ger").isNotNull()).groupBy("co_caderno")
+           .agg(F.count(F.lit(1)).alias("n"), F.avg("nt_ger").alias("media"),
+                F.stddev_samp("nt_ger").alias("desvio")))
+    # One row per booklet, so the reference can be read with a window over
+    # all booklets.
+    every = Window.orderBy("co_caderno").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usable = (F.col("n") >= 2) & (F.col("desvio") > 0)
+    ref = F.first(F.when(usable, F.struct("media", "desvio")), ignorenulls=True).over(every)
+    a = ref["desvio"] / F.col("desvio")
+    return per.select("co_caderno", "n", "media", "desvio",
+                      F.when(F.col("desvio") > 0, a).alias("a_link"),
+                      F.when(F.col("desvio") > 0, ref["media"] - a * F.col("media")).alias("b_link"))

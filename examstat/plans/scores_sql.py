@@ -118,3 +118,13 @@ PROFICIENCY_DECILES_SQL = with_model("\nUNION ALL\n".join(
     f"SELECT CAST({q} AS DOUBLE) AS quantil, quantile_cont(proficiencia, {q}) AS valor FROM notas "
     f"WHERE proficiencia IS NOT NULL HAVING count(*) > 0"
     for q in ("0.1", "0.2", "0.3", "0.4", "0.5", "0.6", "0.7", "0.8", "0.9")))
+
+BOOKLET_SCORE_LINKING_SQL = with_model("""
+WITH per AS (SELECT co_caderno, count(*) AS n, avg(nt_ger) AS media, stddev_samp(nt_ger) AS desvio
+             FROM dl WHERE nt_ger IS NOT NULL GROUP BY co_caderno),
+ref AS (SELECT media AS rm, desvio AS rd FROM per WHERE n >= 2 AND desvio > 0 ORDER BY co_caderno LIMIT 1)
+SELECT co_caderno, n, media, desvio,
+       CASE WHEN desvio > 0 THEN (SELECT rd FROM ref) / desvio END AS a_link,
+       CASE WHEN desvio > 0 THEN (SELECT rm FROM ref) - (SELECT rd FROM ref) / desvio * media END AS b_link
+FROM per
+""")

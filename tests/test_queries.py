@@ -168,3 +168,30 @@ def test_rasch_calibration_solves_joint_equations(model):
                 observed[i] += x
     for i in got:
         assert expected[i] == pytest.approx(observed[i], abs=1e-3 * max(1, observed[i]))
+
+
+def test_item_fit_matches_direct_computation(model):
+    b = {r["co_item"]: r["b_estimado"] for r in irt.rasch_item_calibration(model).collect()}
+    fit = {r["co_item"]: r for r in irt.item_fit_statistics(model).collect()}
+    assert set(fit) == set(b)
+    items = {r["co_item"]: r for r in model.item_prova.collect()}
+    by_student: dict[int, list] = {}
+    for a in model.resposta.collect():
+        if a["acerto"] is not None and a["co_item"] in b and items[a["co_item"]]["item_mantido"] == 1:
+            by_student.setdefault(a["co_vetor"], []).append((a["co_item"], a["acerto"]))
+    sq = {i: 0.0 for i in b}
+    var = {i: 0.0 for i in b}
+    z2 = {i: [] for i in b}
+    for pairs in by_student.values():
+        r = sum(x for _, x in pairs)
+        if 0 < r < len(pairs):
+            theta = _ability([b[i] for i, _ in pairs], r)
+            for i, x in pairs:
+                p = 1 / (1 + math.exp(b[i] - theta))
+                sq[i] += (x - p) ** 2
+                var[i] += p * (1 - p)
+                z2[i].append((x - p) ** 2 / (p * (1 - p)))
+    for i, row in fit.items():
+        assert row["n"] == len(z2[i])
+        assert row["infit"] == pytest.approx(sq[i] / var[i], rel=1e-4)
+        assert row["outfit"] == pytest.approx(sum(z2[i]) / len(z2[i]), rel=1e-4)
