@@ -116,11 +116,11 @@ ITEM_NUMBER_COLUMNS = ("nu_item_prova_1", "nu_item_prova_2", "outfit", "infit",
                        "parametro_b", "item_mantido")
 
 
-def parse_course_lines(curso_linhas: DataFrame) -> DataFrame:
-    """Course extract with typed codes; lines keep their line number."""
-    t = tokenize(curso_linhas.select("nu_linha", *COURSE_CODE_COLUMNS), COURSE_CODE_COLUMNS)
+def parse_course_lines(curso_linhas: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Course extract with typed codes; lines keep their line number (and ``keep``)."""
+    t = tokenize(curso_linhas.select("nu_linha", *keep, *COURSE_CODE_COLUMNS), COURSE_CODE_COLUMNS)
     return t.select(
-        "nu_linha",
+        "nu_linha", *keep,
         long_of_token("co_curso").alias("co_curso"),
         long_of_token("co_ies").alias("co_ies"),
         long_of_token("co_munic_curso").alias("co_municipio"),
@@ -314,12 +314,13 @@ class ExamModel(Model):
         extract (a course with many lines collapses to its few variants in
         every map task), shared by all four dimensions.
         """
-        codes = ["co_curso", "co_ies", "co_municipio", "co_uf", "co_regiao", "co_categad", "co_orgacad"]
-        variants = (self.course_lines.groupBy(*codes)
-                    .agg(F.min("nu_linha").alias("nu_linha"), F.count(F.lit(1)).alias("n_linhas")))
-        # The reduction is small (one row per course variant) and feeds four
-        # dimensions whose filters differ, which defeats exchange reuse:
-        # materialise it once in the shared checkpoint folder.
+        # Group by the raw text first: parsing then runs once per distinct
+        # text combination instead of once per line.  Texts that parse to the
+        # same codes (padding, leading zeros) stay separate rows here and
+        # merge again in the first-line aggregates, which take the minimum.
+        raw = (self.raw["curso_linhas"].groupBy(*COURSE_CODE_COLUMNS)
+               .agg(F.min("nu_linha").alias("nu_linha"), F.count(F.lit(1)).alias("n_linhas")))
+        variants = parse_course_lines(raw, keep=("n_linhas",)).where(F.col("co_curso").isNotNull())
         return materialize(variants, "course_variants")
 
     @cached_property

@@ -34,15 +34,33 @@ RELEASE_FILES = {
 }
 
 
+# Inputs smaller than this are parsed faster by one task than spread.
+SPREAD_MIN_BYTES = 256 << 10
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster's cores when it yields fewer partitions.
 
-    A small extract written as one row group is read by a single task, and
+    A sizeable extract written as one row group is read by a single task, and
     every expression over it (parsing, trimming) would then run on one core.
-    Large inputs have far more splits than cores, so this never fires there.
+    Large inputs have far more splits than cores, and small ones are cheaper
+    to parse in place, so this fires only in between.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
