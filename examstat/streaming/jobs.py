@@ -17,6 +17,7 @@ last committed micro-batch without losing or repeating lines.
 - :func:`start_quarantine`: line validation; good lines go to an accepted
   folder, bad lines with their reasons to a quarantine folder, both through
   the exactly-once file sink.
+- :func:`start_item_rates`: running share correct per item.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from examstat.plans.model import (
     DEMOGRAPHIC_COLUMNS,
     ExamModel,
     conform,
+    explode_responses,
     latest_profiles,
     parse_performance_lines,
     profile_demographics,
@@ -187,3 +189,35 @@ def start_quarantine(spark: SparkSession, arrivals: str, raw_root: str, store: s
                    .writeStream.format("parquet").option("path", f"{store}/quarantine")
                    .option("checkpointLocation", f"{store}/_quarantine").trigger(availableNow=True).start())
     return _run(accepted, wait), _run(quarantined, wait)
+
+
+# --------------------------------------------------------------------------
+# Running item correct rates
+# --------------------------------------------------------------------------
+
+def start_item_rates(spark: SparkSession, arrivals: str, raw_root: str, store: str,
+                     wait: bool = True) -> StreamingQuery:
+    """Running share of correct answers per item as performance lines arrive.
+
+    Each arriving line is expanded into its answers against the static
+    booklet-item bridge (broadcast; bounded by twice the item lines), and a
+    stateful aggregation keeps the counts per item.  After every micro-batch
+    the complete result is written to ``store/current``.
+    """
+    like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
+    bridge = materialize(ExamModel.from_folder(spark, raw_root).composicao, "item_rates_bridge")
+    lines = parse_performance_lines(read_arrivals(spark, arrivals, like)).select(
+        F.col("nu_linha").alias("co_vetor"), "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj")
+    answers = explode_responses(lines, bridge)
+    running = (answers.groupBy("co_item")
+               .agg(F.count(F.lit(1)).alias("n_respostas"),
+                    F.count(F.when(F.col("acerto") == 1, F.lit(1))).alias("n_acertos"),
+                    F.count("acerto").alias("n_com_acerto")))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        rate = F.when(F.col("n_com_acerto") > 0, F.col("n_acertos") / F.col("n_com_acerto"))
+        batch.withColumn("p_acerto", rate).write.mode("overwrite").parquet(f"{store}/current")
+
+    query = (running.writeStream.outputMode("complete").foreachBatch(emit)
+             .option("checkpointLocation", f"{store}/_progress").trigger(availableNow=True).start())
+    return _run(query, wait)

@@ -62,3 +62,16 @@ def test_quarantine_equals_batch_validation(spark, folder):
     accepted = spark.read.parquet(f"{store}/accepted").count()
     flagged = line_problems(raw).select("nu_linha").distinct().count()
     assert accepted + flagged == raw.count()
+
+
+def test_item_rates_equal_batch_rates(spark, folder):
+    from examstat.plans import items
+    from examstat.streaming.jobs import start_item_rates
+
+    arrivals = _arrive(spark, folder, "desempenho", 3)
+    store = tempfile.mkdtemp(prefix="store-")
+    start_item_rates(spark, arrivals, folder, store)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{store}/current")
+                 .select("co_item", "n_respostas", "n_acertos", "n_com_acerto", "p_acerto").collect())
+    expected = sorted(tuple(r) for r in items.item_correct_rates(ExamModel.from_folder(spark, folder)).collect())
+    assert got == expected
