@@ -93,10 +93,17 @@ class StoredModel(Model):
         raise AttributeError(name)
 
 
-def build_tables(m: ExamModel, responses: bool = False) -> dict[str, DataFrame]:
-    """The eleven tables of a load, facts read from checkpointed keyed lines."""
+def build_tables(m: ExamModel, responses: bool = False, stub_courses: bool = False) -> dict[str, DataFrame]:
+    """The eleven tables of a load, facts read from materialised keyed lines.
+
+    ``stub_courses`` appends a placeholder course (NULL attributes) for every
+    course that performance lines cite but the course extract lacks.
+    """
     m.checkpoint_keys()
     tables = {t: conform(m.table(t), t) for t in MODEL_TABLES if t != "resposta"}
+    if stub_courses:
+        from examstat.plans.normalize import build_curso_with_stubs
+        tables["curso"] = conform(build_curso_with_stubs(m), "curso")
     if responses:
         tables["resposta"] = conform(explode_responses(m.student_vectors(), m.composicao), "resposta")
     else:
@@ -106,23 +113,29 @@ def build_tables(m: ExamModel, responses: bool = False) -> dict[str, DataFrame]:
 
 
 def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
-               responses: bool = False, profiles: bool = True) -> StoredModel:
+               responses: bool = False, profiles: bool = True, stub_courses: bool = False) -> StoredModel:
     """Build the model from the raw extracts under ``root`` and publish it in ``out``.
 
     Dimensions are written before facts.  The integrity rules run on the
     written tables before publication; with ``strict`` any NOT NULL, key or
     domain violation raises :class:`IntegrityError` and the previous model
-    stays current.
+    stays current.  ``stub_courses`` adds placeholder courses for codes that
+    candidates cite but the course extract lacks (exempt from the course
+    NOT NULL rules), so those candidates join their course.
     """
     m = ExamModel.from_folder(spark, root, profiles=profiles)
-    tables = build_tables(m, responses=responses)
+    tables = build_tables(m, responses=responses, stub_courses=stub_courses)
     run = uuid.uuid4().hex
     staged = StoredModel.__new__(StoredModel)
     staged.spark, staged.root, staged.run = spark, out.rstrip("/"), run
     for name in MODEL_TABLES:
         tables[name].write.mode("overwrite").parquet(staged.path(name))
     if strict:
-        report = integrity_report({t: staged.table(t) for t in MODEL_TABLES})
+        stubs = None
+        if stub_courses:
+            from examstat.plans.normalize import missing_courses
+            stubs = missing_courses(m)
+        report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs)
         blocking = (report.where(F.split("regra", ":")[0].isin(*BLOCKING_KINDS) & (F.col("n_violacoes") > 0))
                     .collect())
         if blocking:

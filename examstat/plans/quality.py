@@ -64,8 +64,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included."""
+def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | None = None) -> DataFrame:
+    """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included.
+
+    ``stub_courses`` (a ``co_curso`` column) names placeholder courses, which
+    are exempt from the course table's NOT NULL rules.
+    """
+    if stub_courses is not None:
+        tables = dict(tables)
+        real = tables["curso"].join(stub_courses.select("co_curso"), "co_curso", "left_anti")
+        not_null_tables = {**tables, "curso": real}
+    else:
+        not_null_tables = tables
     parts = []
     per_table: dict[str, list] = {}
     for table, col in NOT_NULL_RULES:
@@ -75,7 +85,7 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         per_table.setdefault(table, []).append(
             (f"domain:{table}.{col}", F.count(F.when(~F.col(col).isin(allowed), F.lit(1)))))
     for table, rules in per_table.items():
-        row = tables[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
+        row = not_null_tables[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
         stack = ", ".join(f"'{name}', r{i}" for i, (name, _) in enumerate(rules))
         parts.append(row.selectExpr(f"stack({len(rules)}, {stack}) AS (regra, n_violacoes)")
                      .select(F.lit(table).alias("tabela"), "regra", "n_violacoes"))

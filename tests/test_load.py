@@ -53,3 +53,17 @@ def test_run_sql_binds_parameters(spark, folder):
     df = run_sql(stored, "SELECT count(*) AS n FROM notas WHERE nt_ger >= :cutoff", {"cutoff": 70})
     expected = stored.table("notas").where(F.col("nt_ger") >= 70).count()
     assert df.collect()[0]["n"] == expected
+
+
+def test_stub_courses_join_their_candidates(spark, data_dir):
+    from examstat.plans.normalize import missing_courses
+    from examstat.plans.model import ExamModel
+
+    folder = f"{data_dir}/odd"
+    stored = load_model(spark, folder, tempfile.mkdtemp(prefix="model-"), stub_courses=True)
+    missing = {r["co_curso"] for r in missing_courses(ExamModel.from_folder(spark, folder)).collect()}
+    assert missing
+    codes = {r["co_curso"] for r in stored.table("curso").collect()}
+    assert missing <= codes
+    cited = {r["co_curso"] for r in stored.table("estudante").where(F.col("co_curso").isNotNull()).collect()}
+    assert cited <= codes

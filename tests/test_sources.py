@@ -15,6 +15,7 @@ def _write(path: str, text: str) -> None:
 
 
 def test_header_bom_quotes_and_blank_lines(spark):
+    # Invented rows with a byte-order mark, CRLF ends, a doubled quote and a blank line.
     root = tempfile.mkdtemp(prefix="raw-")
     _write(f"{root}/f.txt", '﻿CO_CURSO;NOME;EXTRA\r\n1;"a""b";x\r\n\r\n2;c;y\r\n')
     rows = [r.asDict() for r in read_delimited(spark, f"{root}/f.txt").orderBy("nu_linha").collect()]
@@ -37,9 +38,10 @@ def test_line_numbers_do_not_depend_on_splits(spark):
 
 
 def test_release_files_found_at_any_depth(spark):
+    # A made-up miniature release: three files with invented rows.
     root = tempfile.mkdtemp(prefix="release-")
-    _write(f"{root}/DADOS/Enade/microdados_enade_2025_arq1.txt", "CO_CURSO;CO_IES\n10;20\n")
-    _write(f"{root}/DADOS/Enade/microdados_enade_2025_arq3.txt", "NU_ANO;CO_CURSO\n2025;10\n2025;11\n")
+    _write(f"{root}/DADOS/exame/microdados_exame_2025_arq1.txt", "CO_CURSO;CO_IES\n10;20\n")
+    _write(f"{root}/DADOS/exame/microdados_exame_2025_arq3.txt", "NU_ANO;CO_CURSO\n2025;10\n2025;11\n")
     _write(f"{root}/DADOS/microdados2025_parametros_itens.txt", "NU_ITEM_PROVA_1;PARAMETRO_B\n1;0,5\n")
     found = read_release(spark, root)
     assert found["desempenho"].count() == 2
