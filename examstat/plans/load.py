@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examstat.plans.model import MODEL_SCHEMAS, MODEL_TABLES, ExamModel, Model, conform, explode_responses
+from examstat.plans.normalize import build_curso_with_stubs, missing_courses
 from examstat.plans.quality import BLOCKING_KINDS, integrity_report
 from examstat.session import work_dir
 
@@ -102,7 +103,6 @@ def build_tables(m: ExamModel, responses: bool = False, stub_courses: bool = Fal
     m.checkpoint_keys()
     tables = {t: conform(m.table(t), t) for t in MODEL_TABLES if t != "resposta"}
     if stub_courses:
-        from examstat.plans.normalize import build_curso_with_stubs
         tables["curso"] = conform(build_curso_with_stubs(m), "curso")
     if responses:
         tables["resposta"] = conform(explode_responses(m.student_vectors(), m.composicao), "resposta")
@@ -133,7 +133,6 @@ def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
     if strict:
         stubs = None
         if stub_courses:
-            from examstat.plans.normalize import missing_courses
             stubs = missing_courses(m)
         report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs)
         blocking = (report.where(F.split("regra", ":")[0].isin(*BLOCKING_KINDS) & (F.col("n_violacoes") > 0))

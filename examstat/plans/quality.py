@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examstat.functions import REGION_NAMES, STATE_NAMES, parse_long, strip_ws
-from examstat.plans.model import Model, model_query
+from examstat.plans.model import MODEL_TABLES, Model, model_query
 
 # Declared NOT NULL columns, including every one-column primary key and the
 # key columns of the two bridges.
@@ -107,7 +107,6 @@ def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | Non
 @model_query
 def check_model_integrity(m: Model) -> DataFrame:
     """Violation counts of every declared rule over the model, answers included."""
-    from examstat.plans.model import MODEL_TABLES
     return integrity_report({t: m.table(t) for t in MODEL_TABLES})
 
 

@@ -46,9 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder that every executor "
-            "can reach (for example on the cluster's shared file system)")
+        # Unset: fall back to the session's warehouse, which a cluster keeps on
+        # storage every executor reaches.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor "
+                "can reach (for example on the cluster's shared file system)")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -41,7 +41,6 @@ from examstat.plans.model import (
     conform,
     latest_profiles,
     merge_profiles,
-    parse_course_lines,
     parse_item_lines,
     parse_performance_lines,
 )
