@@ -311,3 +311,22 @@ def booklet_score_linking(m: Model) -> DataFrame:
     return per.select("co_caderno", "n", "media", "desvio",
                       F.when(F.col("desvio") > 0, a).alias("a_link"),
                       F.when(F.col("desvio") > 0, ref["media"] - a * F.col("media")).alias("b_link"))
+
+
+@model_query
+def course_proficiency_pass_rates(m: Model, cutoff: float = 0.0) -> DataFrame:
+    """Share of each course's candidates with a proficiency above ``cutoff``.
+
+    Over the courses of the five-table join: ``n`` = candidates with a
+    proficiency, ``acima`` = those strictly above the cutoff, ``taxa`` =
+    acima / n; with the course's institution and state.  Reduced per course
+    before meeting the dimensions.
+    """
+    per_course = (m.student_scores(keyed=False)
+                  .where(F.col("co_curso").isNotNull() & F.col("proficiencia").isNotNull())
+                  .groupBy("co_curso")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count(F.when(F.col("proficiencia") > F.lit(cutoff), F.lit(1))).alias("acima")))
+    places = m.course_places().select("co_curso", "co_ies", "co_uf")
+    return (per_course.join(places, "co_curso")
+            .select("co_curso", "co_ies", "co_uf", "n", "acima", (F.col("acima") / F.col("n")).alias("taxa")))

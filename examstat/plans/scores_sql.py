@@ -128,3 +128,9 @@ SELECT co_caderno, n, media, desvio,
        CASE WHEN desvio > 0 THEN (SELECT rm FROM ref) - (SELECT rd FROM ref) / desvio * media END AS b_link
 FROM per
 """)
+
+COURSE_PROFICIENCY_PASS_RATES_SQL = with_model("""
+SELECT co_curso, co_ies, co_uf, count(*) AS n, count(*) FILTER (WHERE proficiencia > 0.0) AS acima,
+       count(*) FILTER (WHERE proficiencia > 0.0) / count(*) AS taxa
+FROM five WHERE proficiencia IS NOT NULL GROUP BY co_curso, co_ies, co_uf
+""")
