@@ -282,8 +282,10 @@ class Model:
 class ExamModel(Model):
     """The model derived lazily from the raw extracts.
 
-    Every table is a lazy DataFrame; only the line ordinals of the performance
-    extract run a small action (the block boundaries), once per model.
+    Every table is a lazy DataFrame.  Three steps run a job when first used,
+    once per model: the block boundaries of the line ordinals, the course
+    variants (written to the shared folder), and the size check of the
+    booklet-item bridge before answers are expanded.
     ``profiles`` chooses whether ``estudante`` carries the merged profile
     demographics (the load's default) or the nulls of the bare build.
     """

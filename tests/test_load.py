@@ -20,6 +20,12 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def _rounded(df):
+    # Sums may add in another order on another layout: compare to 9 digits.
+    rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
 def test_load_publishes_all_tables_and_reruns_identically(spark, folder):
     out = tempfile.mkdtemp(prefix="model-")
     first = load_model(spark, folder, out)
@@ -67,3 +73,15 @@ def test_stub_courses_join_their_candidates(spark, data_dir):
     assert missing <= codes
     cited = {r["co_curso"] for r in stored.table("estudante").where(F.col("co_curso").isNotNull()).collect()}
     assert cited <= codes
+
+
+def test_queries_run_on_the_stored_model(spark, folder):
+    from examstat.plans import dashboard, items, scores
+    from examstat.plans.model import ExamModel
+
+    stored = load_model(spark, folder, tempfile.mkdtemp(prefix="model-"), responses=True)
+    raw = ExamModel.from_folder(spark, folder)
+    for query in (dashboard.proficiency_by_region, dashboard.students_per_municipality,
+                  dashboard.student_region_scores, scores.score_by_state, items.item_correct_rates,
+                  scores.score_by_sex):
+        assert _rounded(query(stored)) == _rounded(query(raw)), query.__name__
