@@ -22,7 +22,8 @@ already applied are skipped, so re-running a batch changes nothing.
 Store layout: ``fatos/<notas|vetores|estudante_base>``, ``variantes``
 (course-line variants), ``itens`` (parsed item lines), ``perfis`` (profile
 winners), ``estado`` (lines applied per batch) and ``modelo/<table>``, the
-published tables.
+other published tables; ``notas`` and ``vetores`` are published as their
+batch slices, so a batch appends them without copying earlier ones.
 """
 
 from __future__ import annotations
@@ -49,6 +50,9 @@ from examstat.sources.raw import read_extract
 
 STATIC_EXTRACTS = ("planilha_municipios", "curso_cadastro", "municipio_idh")
 
+# Facts whose batch slices are published as they are written.
+APPENDED_FACTS = ("notas", "vetores")
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -200,9 +204,15 @@ class IncrementalStore:
         return self.spark.createDataFrame([], schema)
 
     def publish(self) -> None:
-        """Write the model tables: new dimension keys appended, the rest rewritten."""
+        """Write the model tables: new dimension keys appended, the rest rewritten.
+
+        The score and answer-string facts are not copied: their batch slices
+        under ``fatos/`` are the published tables (see :meth:`table`).
+        """
         tables = self.tables()
         for name in MODEL_TABLES:
+            if name in APPENDED_FACTS:
+                continue
             path = f"{self.store}/modelo/{name}"
             df = tables[name]
             if name in ("uf", "municipio", "ies", "curso", "caderno") and _exists(self.spark, path):
@@ -213,8 +223,15 @@ class IncrementalStore:
             else:
                 df.write.mode("overwrite").parquet(path)
 
+    def table(self, name: str) -> DataFrame:
+        """A published model table (facts read from their batch slices)."""
+        if name in APPENDED_FACTS:
+            df = self._read(f"fatos/{name}")
+            return conform(df, name) if df is not None else self._empty(name)
+        return self.spark.read.parquet(f"{self.store}/modelo/{name}")
+
     def row_counts(self) -> DataFrame:
-        frames = [self.spark.read.parquet(f"{self.store}/modelo/{t}").agg(F.count(F.lit(1)).alias("linhas"))
+        frames = [self.table(t).agg(F.count(F.lit(1)).alias("linhas"))
                   .select(F.lit(t).alias("tabela"), "linhas") for t in MODEL_TABLES]
         out = frames[0]
         for df in frames[1:]:

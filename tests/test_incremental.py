@@ -34,6 +34,6 @@ def test_batches_rebuild_the_full_model(spark, data_dir):
     for t in MODEL_TABLES:
         if t == "resposta":
             continue
-        got = sorted(tuple(r) for r in spark.read.parquet(f"{store.store}/modelo/{t}").collect())
+        got = sorted(tuple(r) for r in store.table(t).collect())
         expected = sorted(tuple(r) for r in conform(full.table(t), t).collect())
         assert got == expected, t
