@@ -2,12 +2,14 @@
 
 Jobs that must cut lineage or keep progress (checkpoints, streaming state,
 written model tables) use the folder that the cluster names in
-``spark.checkpoint.dir``.  The library never invents a machine-local folder:
-callers that run without that setting (tests, a laptop) set it themselves.
+``spark.checkpoint.dir``.  Only a purely local session may go without the
+setting: it then works in a temporary folder.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,23 +40,24 @@ def get_or_create_session(master: str | None = None, app_name: str = "examstat",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session.
+
+    A local session without the setting gets a fresh temporary folder.  On a
+    cluster that would scatter tables over the executors' own disks, so there
+    the missing setting is an error.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        # Unset: fall back to the session's warehouse, which a cluster keeps on
-        # storage every executor reaches.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: name a folder that every executor "
-                "can reach (for example on the cluster's shared file system)")
-        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set: name a folder that every executor "
+                    "can reach (for example on the cluster's shared file system)")
+            named = tempfile.mkdtemp(prefix="examstat-")
+        context.setCheckpointDir(named)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -73,9 +76,13 @@ def materialize(df, purpose: str):
     and return the table read back.
 
     This cuts the lineage like ``checkpoint()``, in one job: a reliable RDD
-    checkpoint computes its input twice unless it is also cached.
+    checkpoint computes its input twice unless it is also cached.  The folder
+    is removed when the session's JVM ends, because lazy results may read it
+    until then.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
