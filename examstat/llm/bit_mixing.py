@@ -9,6 +9,8 @@ then taught.  The bits of a word add up to its spelling probability.
 The spelling model stands behind the counts of whole words: a share of the
 probability, estimated from how many words were seen once or twice, goes from
 the counts to the spelling, so a word never seen before still has a price.
+Texts of one topic (a language, say) share words, so every topic has counts of
+its own in front of the common ones.
 
 Every distinct word is priced once, however often it occurs.  Frequent words
 (few by proof) are priced in place, the rest in a join, so no text is moved.
@@ -34,6 +36,8 @@ CHUNK = 1 << 14
 MIXER_WORDS = 30_000
 # At most so many words can each hold one part in FREQUENT of all tokens.
 FREQUENT = 50_000
+# Topics with word counts of their own; the texts of all others share one more.
+TOPICS = 8
 PIECE_BYTES = 1 << 20
 GATES = (len(ORDERS) + 1) * 4
 STEPS = 24
@@ -89,16 +93,15 @@ def bit_counts(vocabulary: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
     which are summed piece by piece; the result has a fixed size.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(ORDERS), 2, 1 << bits), np.uint32)
+        tables = np.zeros(len(ORDERS) * 2 << bits, np.uint32)
         for batch in batches:
             for data, _, place in spelled(batch.column(0)):
-                for order, context in enumerate(contexts(data, place)):
-                    for i in range(8):
-                        node = (data.astype(np.uint64) >> np.uint64(8 - i)) | np.uint64(1 << i)
-                        at = slots(context, node, bits)
-                        one = (data >> (7 - i)) & 1 == 1
-                        tables[order, 0] += np.bincount(at[~one], minlength=1 << bits).astype(np.uint32)
-                        tables[order, 1] += np.bincount(at[one], minlength=1 << bits).astype(np.uint32)
+                found = contexts(data, place)
+                for i in range(8):
+                    node = (data.astype(np.uint64) >> np.uint64(8 - i)) | np.uint64(1 << i)
+                    one = ((data >> (7 - i)) & 1).astype(np.int64)
+                    for order, context in enumerate(found):
+                        np.add.at(tables, slots(context, node, bits) + ((order * 2 + one) << bits), np.uint32(1))
         for i, piece in enumerate(tables.reshape(-1, min(CHUNK, 1 << bits))):
             if piece.any():
                 yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([piece.tobytes()])], names=["piece", "counts"])
@@ -120,7 +123,7 @@ def bit_counts(vocabulary: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
     schema = "piece int, counts binary"
     summed = (vocabulary.select("word").mapInArrow(count, schema).repartition("piece")
               .sortWithinPartitions("piece").mapInPandas(add, schema))
-    tables = np.zeros((len(ORDERS) * 2 << bits) // min(CHUNK, 1 << bits) * min(CHUNK, 1 << bits), np.uint32).reshape(-1, min(CHUNK, 1 << bits))
+    tables = np.zeros(len(ORDERS) * 2 << bits, np.uint32).reshape(-1, min(CHUNK, 1 << bits))
     for row in summed.collect():
         tables[row["piece"]] = np.frombuffer(row["counts"], np.uint32)
     return tables.reshape(len(ORDERS), 2, 1 << bits)
@@ -129,12 +132,12 @@ def bit_counts(vocabulary: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
 class Mixer:
     """Gated weights and the refining table; both learn from each bit after predicting it."""
 
-    def __init__(self, tables: np.ndarray):
+    def __init__(self, tables: np.ndarray, weights: np.ndarray | None = None, hits: np.ndarray | None = None):
         self.tables = tables
         self.bits = int(tables.shape[2]).bit_length() - 1
-        self.weights = np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS))
+        self.weights = np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS)) if weights is None else weights
         centre = 1 / (1 + np.exp(-(np.arange(STEPS) - STEPS / 2 + 0.5) * 2 / 3))
-        self.hits = np.stack([(1 - centre), centre]) * np.ones((8, 1, 1)) * 20.0
+        self.hits = np.stack([(1 - centre), centre]) * np.ones((8, 1, 1)) * 20.0 if hits is None else hits
 
     def predict(self, data: np.ndarray, place: np.ndarray, found: list[np.ndarray], i: int, seen: bool) -> tuple:
         """Probability of a 1 as bit ``i`` of each byte; ``seen``: leave the byte itself out of the counts."""
@@ -190,59 +193,96 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def price_words(counts: DataFrame) -> tuple[DataFrame, int, int]:
-    """``word, n, base, price`` of every word, the number of tokens and of distinct words taught.
+def discount(once: int, twice: int) -> float:
+    """The part of each word's count that goes to words not seen (absolute discounting)."""
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
+
 
-    ``counts`` has ``word`` and ``n``, its training tokens (0 if only scored).
-    ``base`` is the add-one estimate of its log10 probability, ``price`` the
-    model's.
+def price_words(counts: DataFrame, topics: int) -> tuple[DataFrame, int]:
+    """Every word of ``counts`` with its prices, and the number of tokens taught.
+
+    ``counts`` has ``word``, ``n`` (its training tokens, 0 if only scored) and
+    ``n0, n1, ...``, its tokens in each topic.  ``base`` is the add-one
+    estimate of its log10 probability; ``price0, price1, ...`` are the model's
+    in each topic: the topic's own counts, behind them those of all texts,
+    behind them the spelling.
     """
+    names = ["n", *[f"n{t}" for t in range(topics)]]
+    row = counts.agg(*[f(F.col(c)) for c in names for f in (
+        lambda n: F.coalesce(F.sum(n), F.lit(0)), lambda n: F.count_if(n > 0),
+        lambda n: F.count_if(n == 1), lambda n: F.count_if(n == 2))]).first()
+    figures = [(row[i], row[i + 1], discount(row[i + 2], row[i + 3])) for i in range(0, len(row), 4)]
     taught = counts.where("n > 0")
-    tokens, distinct, once, twice = taught.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
-                                               F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     mixer = Mixer(bit_counts(taught))
     some = taught.orderBy(F.xxhash64("word"), "word").limit(MIXER_WORDS).select("word").toArrow()
     mixer.learn(some["word"].combine_chunks())
-    shared = counts.sparkSession.sparkContext.broadcast(mixer)
+    shared = counts.sparkSession.sparkContext.broadcast((mixer.tables, mixer.weights, mixer.hits))
 
     def price(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = Mixer(*shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.price(batch.column(0)))], names=["word", "n", "spelling"])
-
-    off = min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    spelling = F.pow(F.lit(10.0), F.col("spelling"))
-    chance = (F.greatest(F.col("n") - off, F.lit(0.0)) + off * distinct * spelling) / max(tokens, 1)
-    # The spelling of a very long word is smaller than any double; its logarithm is not.
-    unseen = F.col("spelling") + (float(np.log10(off * distinct / tokens)) if tokens else 0.0)
-    priced = (counts.select("word", "n").mapInArrow(price, "word string, n long, spelling double")
-              .select("word", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base"),
-                      F.when(F.col("n") > 0, F.log10(chance)).otherwise(unseen).alias("price")))
-    return materialize(priced, "word_prices"), tokens, distinct
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(learned.price(batch.column(0)))],
+                                             names=["word", *names, "behind"])
+
+    def over(n: str, tokens: int, distinct: int, off: float, behind: str) -> Column:
+        """log10 of the discounted count plus the freed share of what stands behind it."""
+        if not tokens:
+            return F.col(behind)
+        share = off * distinct / tokens
+        seen = F.log10((F.col(n) - off) / tokens + share * F.pow(F.lit(10.0), F.col(behind)))
+        # Without a count the sum is a product, which stays finite for very long words.
+        return F.when(F.col(n) > 0, seen).otherwise(F.col(behind) + float(np.log10(share)))
+
+    tokens, distinct, _ = figures[0]
+    priced = counts.select("word", *names).mapInArrow(price, ", ".join(["word string", *[f"{c} long" for c in names], "behind double"]))
+    priced = priced.withColumn("price", over("n", *figures[0], "behind"))
+    return materialize(priced.select(
+        "word", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base"),
+        *[over(f"n{t}", *figures[t + 1], "price").alias(f"price{t}") for t in range(topics)]), "word_prices"), tokens
+
+
+def score_documents(docs: DataFrame, topic: str = "lang") -> DataFrame:
     """Score every text under the model and under add-one word counts.
 
+    The model knows the most frequent values of ``topic`` among the training
+    texts (all others are one more).  A text is scored under every topic, and
+    the topics are weighed by their share of the training texts, so the
+    text's own ``topic`` is never read.
+
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (seen in training), ``train_tokens``, ``base_score`` and
-    ``score`` (log10 probabilities) and ``bits_per_byte`` of the text.  A null
-    text is empty: only its end is scored.  Rows that share an id count as one
+    ``score`` (log10 probabilities; see :func:`bits_per_byte`).  A null text is empty: only its end is scored.  Rows that share an id count as one
     document.
     """
-    tokens = docs.select("doc_id", F.explode(F.array_append(words(fold(F.col("text"))), F.lit(""))).alias("word"))
-    counts = (tokens.groupBy("word").agg(F.count_if(~held_out(F.col("doc_id"))).alias("n")))
-    priced, total, _ = price_words(materialize(counts, "word_counts"))
+    taught = ~held_out(F.col("doc_id"))
+    sizes = docs.where(taught).groupBy(F.col(topic).alias("topic")).count().orderBy(F.desc("count"), "topic").limit(TOPICS).collect()
+    topics = [r["topic"] for r in sizes if r["topic"] is not None]
+    of_topic = F.coalesce(F.array_position(F.array(*map(F.lit, topics)), F.col(topic)), F.lit(0)) if topics else F.lit(0)
+    tokens = docs.select("doc_id", F.when(taught, of_topic).otherwise(-1).cast("int").alias("topic"),
+                         F.explode(F.array_append(words(fold(F.col("text"))), F.lit(""))).alias("word"))
+    n_topics = len(topics) + 1
+    counts = tokens.groupBy("word").agg(F.count_if(F.col("topic") >= 0).alias("n"),
+                                        *[F.count_if(F.col("topic") == t).alias(f"n{t}") for t in range(n_topics)])
+    priced, total = price_words(materialize(counts, "word_counts"), n_topics)
+    prices = [f"price{t}" for t in range(n_topics)]
+    columns = ["n_tokens", "n_known", "base_score", *prices]
     frequent = priced.where(F.col("n") * FREQUENT >= max(total, 1))
     sums = [F.count(F.lit(1)).alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_known"),
-            F.sum("base").alias("base_score"), F.sum("price").alias("score")]
+            F.sum("base").alias("base_score"), *[F.sum(p).alias(p) for p in prices]]
+    tokens = tokens.select("doc_id", "word")
     often = tokens.join(F.broadcast(frequent), "word").groupBy("doc_id").agg(*sums)
     seldom = (tokens.join(F.broadcast(frequent.select("word")), "word", "left_anti")
               .join(priced, "word").groupBy("doc_id").agg(*sums))
-    names = ("n_tokens", "n_known", "base_score", "score")
-    size = docs.groupBy("doc_id").agg(F.sum(F.octet_length(F.coalesce("text", F.lit("")))).alias("_bytes"))
-    both = often.withColumn("_bytes", F.lit(0).cast("long")).unionByName(seldom.withColumn("_bytes", F.lit(0).cast("long")))
-    both = both.unionByName(size.select("doc_id", *[F.lit(0).cast("long" if c.startswith("n_") else "double").alias(c) for c in names], "_bytes"))
-    return (both.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names], F.sum("_bytes").alias("_bytes"))
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-                    F.lit(total).cast("long").alias("train_tokens"), "base_score", "score",
-                    F.when(F.col("_bytes") > 0, -F.col("score") / float(np.log10(2)) / F.col("_bytes")).alias("bits_per_byte")))
+    summed = often.unionByName(seldom).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
+    texts = dict(docs.where(taught).groupBy(of_topic.cast("int")).count().collect())
+    weights = [float(np.log10((texts.get(t, 0) + 0.5) / (sum(texts.values()) + 0.5 * n_topics))) for t in range(n_topics)]
+    under = [F.col(p) + F.lit(w) for p, w in zip(prices, weights)]
+    best = F.greatest(*under) if len(under) > 1 else under[0]
+    score = best + F.log10(sum((F.pow(F.lit(10.0), u - best) for u in under), F.lit(0.0)))
+    return summed.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", score.alias("score"))
+
+
+def bits_per_byte(score: Column, text: Column) -> Column:
+    """Total bits of a scored text per UTF-8 byte; null for an empty text."""
+    return F.nullif(-score * float(np.log2(10)), F.lit(0.0)) / F.nullif(F.octet_length(text), F.lit(0))

@@ -9,7 +9,6 @@ stands from its place in the language's profile.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,10 +19,15 @@ PROFILE_SIZE = 400
 UNKNOWN = "und"
 
 
-@cache
-def _letters() -> np.ndarray:
+# Filled once per process.
+_letters: list[np.ndarray] = []
+
+
+def letters() -> np.ndarray:
     """For every code point: is it a letter?"""
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
+    if not _letters:
+        _letters.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000))
+    return _letters[0]
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -34,7 +38,7 @@ def ngrams(text: str) -> np.ndarray:
     the text has no letter.
     """
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    is_letter = _letters()[points]
+    is_letter = letters()[points]
     if not is_letter.any():
         return np.empty(0, np.int64)
     padded = np.zeros(len(points) + 2, np.int64)

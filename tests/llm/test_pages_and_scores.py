@@ -82,7 +82,9 @@ def invented(n: int, seed: int) -> list[str]:
 
 def test_scores(spark):
     texts = [*invented(300, 1), None, "", "KALO kalo", "\U0001F600 " + "z" * 3000]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Every third text is in another invented language.
+    texts = [t.replace("a", "u").replace("o", "e") if t and i % 3 == 0 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, ("x", "y", "y")[i % 3]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     rows = {r["doc_id"]: r for r in bit_mixing.score_documents(docs).collect()}
     held = {i: __import__("zlib").crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))}
     tokens = {i: [*(t or "").translate({c: c + 32 for c in range(65, 91)}).split(), None] for i, t in enumerate(texts)}
