@@ -29,8 +29,8 @@ def solve_ability(b: np.ndarray, r: float) -> float:
         step = max(-1.0, min(1.0, (r - float(p.sum())) / h))
         theta += step
         if abs(step) < 1e-12:
-            break
-    return theta
+            return theta
+    raise ArithmeticError(f"ability for {r} of {n} items did not settle in {MAX_NEWTON_STEPS} steps")
 
 
 def abilities(batches):

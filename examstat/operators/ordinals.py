@@ -19,6 +19,8 @@ an executor loss yields the same ordinals.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,19 +40,14 @@ def _with_block(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame
     return tagged.withColumn("_block", F.col("_bucket").cast("bigint")).drop("_order", "_bucket")
 
 
-# Upper bound on blocks: the boundary summary and the offsets table stay
-# small on any cluster.
-MAX_BLOCKS = 16384
-
-
-def default_block_count(df: DataFrame) -> int:
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_BLOCKS, 4 * partitions))
+def default_block_count(df: DataFrame, order_col: str) -> int:
+    """Blocks for the rows of ``df``: their number and their size both grow with the root of the rows."""
+    return max(2, math.isqrt(df.select(order_col).count()) // 8)
 
 
 def with_ordinal(df: DataFrame, order_col: str, name: str, blocks: int | None = None) -> DataFrame:
     """Add ``name`` = rank of ``order_col`` (unique, non-null), from 1."""
-    n_blocks = blocks or default_block_count(df)
+    n_blocks = blocks or default_block_count(df, order_col)
     if n_blocks == 1:
         # One block: only for small fixed-size tables (the item extract).
         return df.withColumn(name, F.row_number().over(Window.orderBy(order_col)).cast("bigint"))

@@ -58,9 +58,10 @@ def box_plot(counts: DataFrame, groups: Sequence[str], value: str, whis: float =
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation, NULL when fewer than two pairs or a variance is 0."""
-    n = F.count(F.when(x.isNotNull() & y.isNotNull(), F.lit(1)))
-    r = F.corr(x, y)
-    return F.when((n >= 2) & ~F.isnan(r), r)
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def right_closed_bins(x: Column, lo: float, width: float) -> Column:

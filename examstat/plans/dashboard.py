@@ -15,11 +15,13 @@ is small and splits skewed partitions otherwise.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examstat.operators.stats import box_plot, exact_quantiles, right_closed_bins, value_counts
-from examstat.plans.model import Model, model_query
+from examstat.plans.model import Model, lookup, model_query
 
 
 # --------------------------------------------------------------------------
@@ -113,10 +115,17 @@ def course_municipalities(m: Model) -> DataFrame:
             .orderBy("municipio", "co_curso"))
 
 
-def _student_institutions(m: Model) -> DataFrame:
-    curso = m.curso.select("co_curso", "modalidade", "co_ies")
-    students = m.student_scores().select("co_estudante", "co_curso")
-    return students.join(curso, "co_curso").join(m.ies, "co_ies")
+def _student_institutions(m: Model, keyed: bool = True) -> DataFrame:
+    """Students with their institution; ``keyed=False`` leaves out their key, which costs a pass."""
+    courses = lookup(m.curso.select("co_curso", "modalidade", "co_ies").join(m.ies, "co_ies"))
+    students = m.student_scores(keyed=keyed).select(*(["co_estudante"] if keyed else []), "co_curso")
+    return students.join(courses, "co_curso")
+
+
+def region_scores(m: Model, keyed: bool = True) -> DataFrame:
+    """Students with the region of their course; ``keyed`` as above."""
+    places = lookup(m.course_places().select("co_curso", "regiao"))
+    return m.student_scores(keyed=keyed).join(places, "co_curso")
 
 
 @model_query
@@ -140,9 +149,7 @@ def student_institution(m: Model) -> DataFrame:
 @model_query
 def student_region_scores(m: Model) -> DataFrame:
     """Students with their course's region and their overall score."""
-    places = m.course_places().select("co_curso", "regiao")
-    return (m.student_scores().select("co_estudante", "co_curso", "nt_ger")
-            .join(places, "co_curso").select("co_estudante", "regiao", "nt_ger"))
+    return region_scores(m).select("co_estudante", "regiao", "nt_ger")
 
 
 @model_query
@@ -227,25 +234,28 @@ def _frequency(rows: DataFrame, col: str) -> DataFrame:
 @model_query
 def institution_category_counts(m: Model) -> DataFrame:
     """Frequency of each institution category over student-institution rows."""
-    return _frequency(student_institution(m), "co_categad")
+    return _frequency(_student_institutions(m, keyed=False), "co_categad")
 
 
 @model_query
 def institution_organisation_counts(m: Model) -> DataFrame:
     """Frequency of each academic organisation over student-institution rows."""
-    return _frequency(student_institution(m), "co_orgacad")
+    return _frequency(_student_institutions(m, keyed=False), "co_orgacad")
 
 
 @model_query
 def score_histogram(m: Model, lo: float = 0, hi: float = 100, width: float = 5) -> DataFrame:
-    """Counts of overall scores in right-closed bins ``(lo, lo+w] ... (hi-w, hi]``."""
-    n_bins = int(round((hi - lo) / width))
+    """Counts of overall scores in right-closed bins ``(lo, lo+w] ... (hi-w, hi]``.
+
+    A width that does not divide the range gives a narrower last bin.
+    """
+    n_bins = math.ceil(round((hi - lo) / width, 9))
     x = F.col("nt_ger")
     counts = (m.student_scores(keyed=False).where((x > F.lit(lo)) & (x <= F.lit(hi)))
               .groupBy(right_closed_bins(x, lo, width).alias("i")).agg(F.count(F.lit(1)).alias("n")))
     bins = m.spark.range(1, n_bins + 1).withColumnRenamed("id", "i")
     bin_lo = (F.lit(lo) + (F.col("i") - 1) * F.lit(width)).cast("double")
-    bin_hi = (F.lit(lo) + F.col("i") * F.lit(width)).cast("double")
+    bin_hi = F.least(F.lit(lo) + F.col("i") * F.lit(width), F.lit(hi)).cast("double")
 
     def show(v):
         return F.when(v == F.floor(v), v.cast("bigint").cast("string")).otherwise(v.cast("string"))
@@ -292,7 +302,9 @@ def mean_score_by_region(m: Model) -> DataFrame:
 @model_query
 def median_score_by_region(m: Model) -> DataFrame:
     """Exact median overall score per region, ranked ascending (missing last)."""
-    regions = student_region_scores(m).select("regiao").distinct()
+    # A region counts if a candidate took one of its courses, scored or not.
+    taken = m.student_scores(keyed=False).select("co_curso").distinct()
+    regions = m.course_places().join(taken, "co_curso", "left_semi").select("regiao").distinct()
     med = exact_quantiles(region_score_counts(m), ["regiao"], "nt_ger", [0.5]).select(
         "regiao", F.col("q")[0].alias("median"))
     rows = regions.join(med, "regiao", "left")

@@ -133,8 +133,8 @@ def calibrate(m: Model):
         moved = max(abs(new_b[i] - b[i]) for i in items)
         b = new_b
         if moved < TOLERANCE:
-            break
-    return used, per_student, groups, b, totals
+            return used, per_student, groups, b, totals
+    raise ArithmeticError(f"item difficulties did not settle in {MAX_CALIBRATION_ROUNDS} rounds")
 
 
 def _difficulty_map(b: dict):

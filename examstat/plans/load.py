@@ -21,10 +21,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examstat.plans.model import MODEL_SCHEMAS, MODEL_TABLES, ExamModel, Model, conform, explode_responses
+from examstat.plans.model import (
+    MODEL_SCHEMAS,
+    MODEL_TABLES,
+    ExamModel,
+    Model,
+    conform,
+    explode_responses,
+    lookup,
+    with_optional,
+)
 from examstat.plans.normalize import build_curso_with_stubs, missing_courses
 from examstat.plans.quality import BLOCKING_KINDS, integrity_report
 from examstat.session import work_dir
+from examstat.sources.raw import read_release, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +58,13 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    # One step that replaces the old file; it raises if it fails.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target.toUri() if target.toUri().getScheme() else fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(tmp, target, options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -88,6 +102,15 @@ class StoredModel(Model):
         schema = ", ".join(f"{c} {t}" for c, t in MODEL_SCHEMAS[name])
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def answers(self, keep: tuple = (), with_placement: bool = False) -> DataFrame:
+        """Answer rows; read from the stored answer strings if the load left the answers out."""
+        if not self.table("resposta").isEmpty():
+            return super().answers(keep, with_placement)
+        students = self.student_vectors()
+        if keep:
+            students = students.join(self.table("notas").select("co_nota", *keep), "co_nota")
+        return explode_responses(students, self.table("composicao"), keep=keep, with_placement=with_placement)
+
     def __getattr__(self, name: str):
         if name in MODEL_SCHEMAS:
             return self.table(name)
@@ -123,23 +146,54 @@ def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
     candidates cite but the course extract lacks (exempt from the course
     NOT NULL rules), so those candidates join their course.
     """
-    m = ExamModel.from_folder(spark, root, profiles=profiles)
+    return publish_model(ExamModel.from_folder(spark, root, profiles=profiles), out, strict, responses, stub_courses)
+
+
+def load_release(spark: SparkSession, root: str, names: DataFrame, out: str | None = None,
+                 strict: bool = False, encoding: str = "UTF-8") -> StoredModel:
+    """Load the text files of an official release into a model published in ``out``.
+
+    ``root`` holds the extracted files at any depth and ``names`` the rows of
+    the municipality sheet.  Profiles, course registry and development index
+    are no part of a release, so their columns stay NULL.  A missing file or
+    column raises before anything is written.
+    """
+    extracts = with_optional(spark, require_columns(read_release(spark, root, encoding)) | {"planilha_municipios": names})
+    return publish_model(ExamModel(spark, extracts), out or work_dir(spark, "exam_model"), strict)
+
+
+def released_students(m: Model) -> DataFrame:
+    """Students of a stored model with their institution, place, scores and choices.
+
+    Students whose course or place the model lacks stay, with NULLs.
+    """
+    mun = m.table("municipio").select("co_municipio", F.col("nome").alias("municipio"), "co_uf")
+    places = lookup(m.table("curso").select("co_curso", "co_ies", "co_municipio").join(mun, "co_municipio", "left")
+                    .join(m.table("uf").select("co_uf", "regiao"), "co_uf", "left"))
+    return (m.lines_with_profiles().join(places, "co_curso", "left")
+            .select("co_estudante", "co_curso", "co_ies", "municipio", "regiao", "co_caderno", "nt_ger",
+                    "proficiencia", "ds_vt_esc_obj"))
+
+
+def publish_model(m: ExamModel, out: str, strict: bool = False, responses: bool = False,
+                  stub_courses: bool = False) -> StoredModel:
+    """Write the tables of ``m`` as a new run in ``out``, check them, then make the run current."""
+    spark = m.spark
     tables = build_tables(m, responses=responses, stub_courses=stub_courses)
     run = uuid.uuid4().hex
     staged = StoredModel.__new__(StoredModel)
     staged.spark, staged.root, staged.run = spark, out.rstrip("/"), run
     for name in MODEL_TABLES:
         tables[name].write.mode("overwrite").parquet(staged.path(name))
-    if strict:
-        stubs = None
-        if stub_courses:
-            stubs = missing_courses(m)
-        report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs)
-        blocking = (report.where(F.split("regra", ":")[0].isin(*BLOCKING_KINDS) & (F.col("n_violacoes") > 0))
-                    .collect())
-        if blocking:
-            _remove_own(spark, f"{staged.root}/v={run}")
-            raise IntegrityError("; ".join(f"{r['regra']}={r['n_violacoes']}" for r in blocking))
+    stubs = missing_courses(m) if stub_courses else None
+    report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs)
+    broken = report.where(F.col("n_violacoes") > 0).collect()
+    for row in broken:
+        log.warning("rule %s: %d violations", row["regra"], row["n_violacoes"])
+    blocking = [r for r in broken if r["regra"].split(":")[0] in BLOCKING_KINDS]
+    if strict and blocking:
+        _remove_own(spark, f"{staged.root}/v={run}")
+        raise IntegrityError("; ".join(f"{r['regra']}={r['n_violacoes']}" for r in blocking))
     _write_text(spark, f"{staged.root}/{CURRENT_MARKER}", run)
     for row in row_counts(staged).collect():
         log.info("loaded %s: %d rows", row["tabela"], row["linhas"])

@@ -93,6 +93,21 @@ VECTOR_COLUMNS = tuple(c for c, _ in MODEL_SCHEMAS["vetores"][1:])
 MAX_BROADCAST_BRIDGE_ROWS = 1_000_000
 
 
+# Largest dimension (one row per course or booklet) broadcast to the fact.
+MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """A dimension stored once, and broadcast to joins if its size allows.
+
+    A broadcast spares the fact a shuffle by course or booklet, where one key
+    may hold a large share of all lines.  Larger tables are joined by key, and
+    adaptive execution splits the skewed partitions.
+    """
+    stored = materialize(table, "lookup")
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_LOOKUP_ROWS else stored
+
+
 def columns_of(table: str) -> list[str]:
     return [c for c, _ in MODEL_SCHEMAS[table]]
 
@@ -201,6 +216,20 @@ def normalise_modality(c) -> F.Column:
 # The model
 # --------------------------------------------------------------------------
 
+# Columns of the inputs that a model can do without.
+OPTIONAL_EXTRACTS = {
+    "perfil_estudante": "nu_linha bigint, atualizado_em timestamp, tp_sexo string, nu_idade string, "
+                        "ano_fim_em string, ano_in_grad string, co_turno_grad string",
+    "curso_cadastro": "co_curso bigint, modalidade string, qtd_vagas bigint",
+    "municipio_idh": "co_municipio bigint, idh double",
+}
+
+
+def with_optional(spark: SparkSession, extracts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``extracts`` with an empty table for each optional input that is absent."""
+    return {name: spark.createDataFrame([], schema) for name, schema in OPTIONAL_EXTRACTS.items()} | extracts
+
+
 class LazyExtracts(dict):
     """Raw extracts of a folder, each opened on first use."""
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examstat.operators.dedup import first_per_key
-from examstat.plans.model import ExamModel, Model, conform, model_query
+from examstat.plans.model import ExamModel, Model, conform, lookup, model_query
+from examstat.session import materialize
 
 # Columns of the flat one-row-per-student table, in order.
 FLAT_COLUMNS = (
@@ -88,8 +89,11 @@ def build_estudante(m: Model) -> DataFrame:
 
 @model_query
 def merge_student_profiles(m: Model) -> DataFrame:
-    """Students with the demographics of their latest profile record."""
-    return m.estudante
+    """Rewrite the student table with the demographics of each latest profile record.
+
+    Writes the table to the work folder and returns it as stored.
+    """
+    return materialize(conform(m.estudante, "estudante"), "estudante")
 
 
 @model_query
@@ -123,8 +127,8 @@ def build_curso_with_stubs(m: Model) -> DataFrame:
 
 @model_query
 def explode_responses(m: Model) -> DataFrame:
-    """One answer row per student and booklet item, read by position."""
-    return m.resposta
+    """Write the answer table, one row per student and booklet item, and return it as stored."""
+    return materialize(conform(m.resposta, "resposta"), "resposta")
 
 
 @model_query
@@ -139,10 +143,10 @@ def flatten_students(m: Model) -> DataFrame:
     places = (m.curso.join(m.ies, "co_ies", "left")
               .join(mun, "co_municipio", "left").join(uf, "co_uf", "left"))
     return (m.lines_with_profiles()
-            .join(places, "co_curso", "left")
-            .join(m.caderno.select("co_caderno", "nu_item", "nu_item_x", "nu_item_z")
-                  .withColumnsRenamed({"nu_item": "_nu_item", "nu_item_x": "_nu_item_x",
-                                       "nu_item_z": "_nu_item_z"}), "co_caderno", "left")
+            .join(lookup(places), "co_curso", "left")
+            .join(lookup(m.caderno.select("co_caderno", "nu_item", "nu_item_x", "nu_item_z")
+                         .withColumnsRenamed({"nu_item": "_nu_item", "nu_item_x": "_nu_item_x",
+                                              "nu_item_z": "_nu_item_z"})), "co_caderno", "left")
             .drop("nu_item", "nu_item_x", "nu_item_z")
             .withColumnsRenamed({"_nu_item": "nu_item", "_nu_item_x": "nu_item_x", "_nu_item_z": "nu_item_z"})
             .select(*FLAT_COLUMNS))

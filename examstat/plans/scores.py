@@ -9,12 +9,12 @@ non-NULL values, so the result equals the mean over the full join.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examstat.operators.stats import exact_quantiles, pearson, value_counts
-from examstat.plans.dashboard import student_region_scores
-from examstat.plans.model import Model, model_query
+from examstat.plans.dashboard import region_scores
+from examstat.plans.model import Model, lookup, model_query
 
 # Decile levels reported by the quantile queries.
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -35,13 +35,19 @@ def course_score_sums(m: Model, where=None) -> DataFrame:
     return rows.groupBy("co_curso").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("nt_ger").alias("n_nt"), F.sum("nt_ger").alias("s_nt"),
+        F.sum(F.col("nt_ger").try_cast("decimal(18,6)")).alias("d_nt"),
         F.count("proficiencia").alias("n_prof"), F.sum("proficiencia").alias("s_prof"))
 
 
+def _exact_mean() -> Column:
+    """Mean overall score as a decimal: equal means are equal numbers, whatever the order of the sums."""
+    return F.col("d_nt") / F.col("n_nt")
+
+
 def _merge_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("n"), F.sum("n_nt").cast("bigint").alias("n_nt"),
-        F.sum("s_nt").alias("s_nt"), F.sum("n_prof").cast("bigint").alias("n_prof"),
+        F.sum("s_nt").alias("s_nt"), F.sum("d_nt").alias("d_nt"), F.sum("n_prof").cast("bigint").alias("n_prof"),
         F.sum("s_prof").alias("s_prof"))
 
 
@@ -89,9 +95,9 @@ def course_score_ranking(m: Model) -> DataFrame:
     """
     places = m.course_places().select("co_curso", "co_uf")
     per = (course_score_sums(m, F.col("nt_ger").isNotNull()).join(places, "co_curso")
-           .select("co_curso", "co_uf", F.col("n_nt").alias("n"), (F.col("s_nt") / F.col("n_nt")).alias("media")))
+           .select("co_curso", "co_uf", F.col("n_nt").alias("n"), _exact_mean().alias("media")))
     rank = F.rank().over(Window.partitionBy("co_uf").orderBy(F.col("media").desc()))
-    return per.select("co_curso", "co_uf", "n", "media", rank.cast("bigint").alias("rank_uf"))
+    return per.select("co_curso", "co_uf", "n", F.col("media").cast("double").alias("media"), rank.cast("bigint").alias("rank_uf"))
 
 
 @model_query
@@ -100,8 +106,8 @@ def top_institutions(m: Model, min_n: int = 30, k: int = 10) -> DataFrame:
     curso = m.curso.select("co_curso", "co_ies").where(F.col("co_ies").isNotNull())
     per = _merge_sums(course_score_sums(m, F.col("nt_ger").isNotNull()).join(curso, "co_curso"), ["co_ies"])
     return (per.where(F.col("n_nt") >= F.lit(min_n))
-            .select("co_ies", F.col("n_nt").alias("n"), (F.col("s_nt") / F.col("n_nt")).alias("media"))
-            .orderBy(F.col("media").desc(), "co_ies").limit(k))
+            .select("co_ies", F.col("n_nt").alias("n"), _exact_mean().alias("media"))
+            .orderBy(F.col("media").desc(), "co_ies").limit(k).withColumn("media", F.col("media").cast("double")))
 
 
 @model_query
@@ -182,7 +188,7 @@ def score_by_age_band(m: Model) -> DataFrame:
 def idh_score_correlation(m: Model) -> DataFrame:
     """Pearson correlation between a municipality's index and its students' scores."""
     mun = m.municipio.select("co_municipio", "idh").where(F.col("idh").isNotNull())
-    courses = m.curso.select("co_curso", "co_municipio").join(mun, "co_municipio")
+    courses = lookup(m.curso.select("co_curso", "co_municipio").join(mun, "co_municipio"))
     rows = (m.student_scores(keyed=False).where(F.col("nt_ger").isNotNull())
             .select("co_curso", "nt_ger").join(courses, "co_curso"))
     return rows.agg(F.count(F.lit(1)).alias("n"), pearson(F.col("idh"), F.col("nt_ger")).alias("r"))
@@ -215,7 +221,7 @@ def score_percentile_in_course(m: Model) -> DataFrame:
 @model_query
 def approx_score_quantiles_by_region(m: Model) -> DataFrame:
     """Approximate deciles of the overall score per region (rank error <= n / 10,000)."""
-    rows = student_region_scores(m).where(F.col("nt_ger").isNotNull())
+    rows = region_scores(m, keyed=False).where(F.col("nt_ger").isNotNull())
     q = rows.groupBy("regiao").agg(
         F.percentile_approx("nt_ger", F.array(*[F.lit(p) for p in DECILES]), APPROX_ACCURACY).alias("v"))
     levels = F.array(*[F.lit(p) for p in DECILES])

@@ -34,38 +34,23 @@ RELEASE_FILES = {
 }
 
 
-# Inputs smaller than this are parsed faster by one task than spread.
-SPREAD_MIN_BYTES = 256 << 10
-
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions.
+# Columns that each file of a release must have.
+RELEASE_COLUMNS = {
+    "curso_linhas": ("co_curso", "co_ies", "co_munic_curso", "co_uf_curso", "co_regiao_curso", "co_categad", "co_orgacad"),
+    "desempenho": ("nu_ano", "co_curso", "co_caderno", "nu_item", "nu_item_x", "nu_item_z",
+                   *(f"qt_acerto_area_{i}" for i in range(1, 6)), "proficiencia", "nt_ger", "per_acerto_enare",
+                   "ds_vt_gab_obj", "ds_vt_ace_obj", "ds_vt_esc_obj", "tp_pr_ger"),
+    "parametros_itens": ("nu_item_prova_1", "nu_item_prova_2", "outfit", "infit", "cor_bisserial", "parametro_b",
+                         "item_mantido"),
+}
 
-    A sizeable extract written as one row group is read by a single task, and
-    every expression over it (parsing, trimming) would then run on one core.
-    Large inputs have far more splits than cores, and small ones are cheaper
-    to parse in place, so this fires only in between.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+# Largest table of input splits that is broadcast to number their lines.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet extract of the folder ``root``."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_extracts(spark: SparkSession, root: str, names=EXTRACTS) -> dict[str, DataFrame]:
@@ -99,7 +84,9 @@ def read_delimited(spark: SparkSession, path: str, encoding: str = "UTF-8",
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("_file", "_split", "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = named.join(F.broadcast(offsets), ["_file", "_split"])
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    numbered = named.join(offsets, ["_file", "_split"])
     line = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
     return numbered.withColumn("nu_linha", line.cast("bigint")).drop("_split", "_mid", "_first", "_offset")
 
@@ -111,11 +98,20 @@ def read_release(spark: SparkSession, root: str, encoding: str = "UTF-8") -> dic
     """
     found: dict[str, DataFrame] = {}
     for name, pattern in RELEASE_FILES.items():
-        df = read_delimited(spark, root, encoding=encoding, glob=pattern)
-        files = [r[0] for r in df.select("_file").distinct().limit(2).collect()]
+        files = [r[0] for r in (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                                .option("pathGlobFilter", pattern).load(root).select("path").limit(2).collect())]
         if not files:
             raise FileNotFoundError(f"no file matching {pattern} under {root}")
         if len(files) > 1:
             raise ValueError(f"several files match {pattern} under {root}: {files}")
-        found[name] = df.drop("_file")
+        found[name] = read_delimited(spark, root, encoding=encoding, glob=pattern).drop("_file")
     return found
+
+
+def require_columns(release: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``release`` as it is, or an error that names the columns a file lacks."""
+    for name, df in release.items():
+        missing = sorted(set(RELEASE_COLUMNS[name]) - set(df.columns))
+        if missing:
+            raise ValueError(f"the release file {RELEASE_FILES[name]} lacks the columns {', '.join(missing)}")
+    return release

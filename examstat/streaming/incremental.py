@@ -77,14 +77,14 @@ class IncrementalStore:
         (df.withColumn("lote", F.lit(lote).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(f"{self.store}/{name}"))
 
-    def _applied(self, extract: str) -> tuple[int, int]:
-        """(highest line applied, lines applied) for one extract."""
+    def _applied(self, extract: str) -> tuple[int | None, int]:
+        """(highest line applied or None, lines applied) for one extract."""
         state = self._read("estado")
         if state is None:
-            return 0, 0
+            return None, 0
         row = (state.where(F.col("extrato") == extract)
                .agg(F.max("ultima_linha").alias("m"), F.sum("linhas").alias("n")).collect()[0])
-        return int(row["m"] or 0), int(row["n"] or 0)
+        return row["m"], int(row["n"] or 0)
 
     def _record(self, extract: str, lote: int, last: int, lines: int) -> None:
         row = self.spark.createDataFrame([(extract, last, lines)], "extrato string, ultima_linha bigint, linhas bigint")
@@ -94,7 +94,7 @@ class IncrementalStore:
 
     def _new_lines(self, df: DataFrame, extract: str) -> tuple[DataFrame, int, int, int] | None:
         last, count = self._applied(extract)
-        fresh = df.where(F.col("nu_linha") > F.lit(last))
+        fresh = df if last is None else df.where(F.col("nu_linha") > F.lit(last))
         span = fresh.agg(F.min("nu_linha").alias("lo"), F.max("nu_linha").alias("hi"),
                          F.count(F.lit(1)).alias("n")).collect()[0]
         if not span["n"]:

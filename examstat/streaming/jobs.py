@@ -36,17 +36,18 @@ from examstat.plans.model import (
     parse_performance_lines,
     profile_demographics,
 )
-from examstat.session import materialize
-
-# Files taken per micro-batch when reading an arrival folder.
-FILES_PER_TRIGGER = 1
-
+from examstat.session import materialize, path_exists
 
 def read_arrivals(spark: SparkSession, folder: str, like: DataFrame,
-                  files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the Parquet files arriving in ``folder`` with the columns of ``like``."""
-    return (spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``folder`` with the columns of ``like``.
+
+    A micro-batch takes all waiting files unless ``files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(like.schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -74,7 +75,7 @@ def students_with_profiles(base: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, store: str,
-                         wait: bool = True) -> StreamingQuery:
+                         wait: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert profile records arriving in ``arrivals`` into ``store``'s student table.
 
     ``raw_root`` holds the performance extract the students come from.
@@ -93,7 +94,7 @@ def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, stor
         merged = students_with_profiles(students, profile_state(spark, store))
         conform(merged, "estudante").write.mode("overwrite").parquet(f"{store}/estudante")
 
-    query = (read_arrivals(spark, arrivals, like).writeStream.foreachBatch(apply)
+    query = (read_arrivals(spark, arrivals, like, files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{store}/_progress").trigger(availableNow=True).start())
     return _run(query, wait)
 
@@ -103,7 +104,7 @@ def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, stor
 # --------------------------------------------------------------------------
 
 def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store: str,
-                        digits: int = 3, wait: bool = True) -> StreamingQuery:
+                        digits: int = 3, wait: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Running students and mean proficiency per region as performance lines arrive.
 
     After every micro-batch the complete result is written to
@@ -113,7 +114,7 @@ def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
     model = ExamModel.from_folder(spark, raw_root)
     places = materialize(model.course_places().select("co_curso", "regiao"), "region_places")
-    lines = parse_performance_lines(read_arrivals(spark, arrivals, like)).select("co_curso", "proficiencia")
+    lines = parse_performance_lines(read_arrivals(spark, arrivals, like, files_per_trigger)).select("co_curso", "proficiencia")
     running = (lines.join(places, "co_curso")
                .groupBy("regiao")
                .agg(F.count(F.lit(1)).alias("total"), F.count("proficiencia").alias("n_prof"),
@@ -123,8 +124,17 @@ def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store
         mean = F.when(F.col("n_prof") > 0, F.col("s_prof") / F.col("n_prof"))
         result = batch.select("regiao", F.col("total").cast("bigint").alias("total"),
                               F.round(mean, digits).alias("prof_media"))
+        past = f"{store}/updates"
+        changed = result
+        if path_exists(spark, past):
+            # The last update of each region before this batch; a replayed batch compares with the same ones.
+            last = (spark.read.parquet(past).where(F.col("batch_id") < batch_id).groupBy("regiao")
+                    .agg(F.max_by(F.struct("total", "prof_media"), "batch_id").alias("last")))
+            same = F.struct("total", "prof_media").eqNullSafe(F.col("last"))
+            changed = (result.join(last, result["regiao"].eqNullSafe(last["regiao"]), "left")
+                       .where(~same).select(result["regiao"], "total", "prof_media"))
         result.write.mode("overwrite").parquet(f"{store}/current")
-        (result.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{store}/updates"))
 
@@ -172,14 +182,14 @@ def line_problems(desempenho: DataFrame) -> DataFrame:
 
 
 def start_quarantine(spark: SparkSession, arrivals: str, raw_root: str, store: str,
-                     wait: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                     wait: bool = True, files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Validate arriving performance lines: accepted lines and quarantined reasons.
 
     ``store/accepted`` receives the lines with no reason, unchanged;
     ``store/quarantine`` one ``(nu_linha, motivo)`` row per reason.
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
-    stream = read_arrivals(spark, arrivals, like)
+    stream = read_arrivals(spark, arrivals, like, files_per_trigger)
     judged = stream.withColumn("motivos", problems_of(stream))
     accepted = (judged.where(F.size("motivos") == 0).drop("motivos").writeStream.format("parquet")
                 .option("path", f"{store}/accepted").option("checkpointLocation", f"{store}/_accepted")
@@ -196,7 +206,7 @@ def start_quarantine(spark: SparkSession, arrivals: str, raw_root: str, store: s
 # --------------------------------------------------------------------------
 
 def start_item_rates(spark: SparkSession, arrivals: str, raw_root: str, store: str,
-                     wait: bool = True) -> StreamingQuery:
+                     wait: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Running share of correct answers per item as performance lines arrive.
 
     Each arriving line is expanded into its answers against the static
@@ -206,7 +216,7 @@ def start_item_rates(spark: SparkSession, arrivals: str, raw_root: str, store: s
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
     bridge = materialize(ExamModel.from_folder(spark, raw_root).composicao, "item_rates_bridge")
-    lines = parse_performance_lines(read_arrivals(spark, arrivals, like)).select(
+    lines = parse_performance_lines(read_arrivals(spark, arrivals, like, files_per_trigger)).select(
         F.col("nu_linha").alias("co_vetor"), "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj")
     answers = explode_responses(lines, bridge)
     running = (answers.groupBy("co_item")
