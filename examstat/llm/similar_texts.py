@@ -27,6 +27,7 @@ from examstat.llm.components import components
 from examstat.llm.shingle_sets import mixed, shingle_sets
 from examstat.session import materialize
 
+# Bits of the smallest signature; it grows with the set, or large sets would fill it.
 SIGNATURE_BITS = 1024
 # Parts with at most this many shingles say little; a set leaves out up to SPARE of them.
 FEW, SPARE = 1, 2
@@ -75,8 +76,12 @@ def tiles_of(hashes: np.ndarray, percent: int, lows: list[int]) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> bytes:
-    """One bit per hash value: whether an odd number of the shingles fall on it."""
-    odd = np.bincount((hashes % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+    """One bit per hash value: whether an odd number of the shingles fall on it.
+
+    The number of bits is a power of two, at least twice the set's size.
+    """
+    bits = max(SIGNATURE_BITS, 2 << max(0, len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
@@ -101,6 +106,12 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         sign, "doc_id long, size long, sum1 long, sum2 long, signature binary, tiles array<long>")
 
 
+def folded(signatures: list[bytes]) -> np.ndarray:
+    """Signatures at the width of the shortest: the halves of a longer one add up to a shorter one."""
+    width = min(map(len, signatures)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width), axis=0) for s in signatures])
+
+
 def may_link(signatures: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray, percent: int) -> np.ndarray:
     """Which of ``others`` can be similar to ``one`` by the bits that differ."""
     differ = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
@@ -148,14 +159,15 @@ def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
         def links(tables: list[pa.RecordBatch]) -> pa.RecordBatch:
             t = pa.Table.from_batches(tables)
             tile, ids, sizes = (t[c].to_numpy() for c in ("tile", "doc_id", "size"))
-            bits = np.frombuffer(b"".join(t["signature"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            signatures = t["signature"].to_pylist()
             roots = t["root"].to_numpy() if whole else None
             cuts = np.flatnonzero(np.diff(tile)) + 1
             rows: list[tuple[int, int, int]] = []
             for low, high in zip([0, *cuts], [*cuts, len(tile)]):
                 part = slice(low, high)
-                pairs = (cross_links(bits[part], sizes[part], percent, roots[part]) if whole
-                         else spanning_links(bits[part], sizes[part], percent))
+                bits = folded(signatures[part])
+                pairs = (cross_links(bits, sizes[part], percent, roots[part]) if whole
+                         else spanning_links(bits, sizes[part], percent))
                 rows += [(int(tile[low]), int(ids[low + a]), int(ids[low + b])) for a, b in pairs]
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(3)], names=["tile", "a", "b"])
 

@@ -271,3 +271,14 @@ def test_pipeline_steps_keep_the_columns(docs):
         assert step(clashing).columns == clashing.columns
     items = docs.selectExpr("doc_id AS item_id", "text")
     assert contamination.decontaminated(clashing, items).columns == clashing.columns
+
+
+def test_signatures_bound_the_difference():
+    rng = np.random.default_rng(8)
+    for sizes in ((400, 400), (400, 700), (3000, 2500)):
+        both = rng.integers(0, 2 ** 64, 300, dtype=np.uint64)
+        sets = [np.unique(np.concatenate([both, rng.integers(0, 2 ** 64, n - 300, dtype=np.uint64)])) for n in sizes]
+        a, b = similar_texts.folded([similar_texts.signature(s) for s in sets])
+        differing = int(np.bitwise_count(a ^ b).sum())
+        real = len(np.setxor1d(*sets))
+        assert 0.3 * real < differing <= real
