@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import SparkSession
 
@@ -77,18 +78,34 @@ def work_dir(spark: SparkSession, purpose: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+# Folder of each table that materialize() wrote in this process.
+_folders: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a fresh folder under the checkpoint root
     and return the table read back.
 
     This cuts the lineage like ``checkpoint()``, in one job: a reliable RDD
     checkpoint computes its input twice unless it is also cached.  The folder
-    is removed when the session's JVM ends, because lazy results may read it
-    until then.
+    is removed by :func:`discard`, or when the session's JVM ends, because lazy
+    results may read it until then.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables) -> None:
+    """Remove tables that :func:`materialize` wrote; nothing may read them any more."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
