@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from examstat.llm.components import components
 from examstat.llm.shingle_sets import mixed, shingle_sets
-from examstat.session import materialize
+from examstat.session import discard, materialize
 
 # Bits of the smallest signature; it grows with the set, or large sets would fill it.
 SIGNATURE_BITS = 1024
 # Parts with at most this many shingles say little; a set leaves out up to SPARE of them.
 FEW, SPARE = 1, 2
-# Largest table of ids that is broadcast to pick documents; beyond it the join shuffles.
+# Largest table of keys that is broadcast; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -192,10 +192,9 @@ def _links_in_tiles(members: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(walk, "tile long, a long, b long"))
 
 
-def _picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids`` (``doc_id``, distinct)."""
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
-    return docs.join(ids, "doc_id", "left_semi")
+def _small(keys: DataFrame) -> DataFrame:
+    """A stored table of keys, to be broadcast if its size allows."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -208,7 +207,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
             arrays = [s.tobytes() for s in shingle_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(arrays, pa.binary())], names=["doc_id", "hashes"])
 
-    hashed = (_picked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids)
+    hashed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(_small(ids), "doc_id", "left_semi")
               .mapInArrow(sets, "doc_id long, hashes binary"))
     hashed = materialize(hashed.dropDuplicates(["doc_id"]), "pair_sets")
 
@@ -224,7 +223,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
     first = hashed.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x"))
     second = hashed.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
     joined = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
-    return materialize(joined.mapInArrow(compare, "a long, b long, linked boolean"), "verified")
+    verdicts = materialize(joined.mapInArrow(compare, "a long, b long, linked boolean"), "verified")
+    discard(pairs, ids, hashed)
+    return verdicts
 
 
 def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -237,20 +238,19 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     signed = materialize(_signed_sets(docs, n, percent), "signed_sets")
-    classes = signed.where("size > 0").groupBy("size", "sum1", "sum2").agg(F.min("doc_id").alias("first"))
-    classes = materialize(classes, "equal_sets")
-    firsts = classes.select(F.col("first").alias("doc_id"))
-    compared = materialize(signed.select("doc_id", "size", "signature", "tiles").join(firsts, "doc_id", "left_semi")
-                           .dropDuplicates(["doc_id"]), "first_sets")
-    places = compared.select("doc_id", F.explode("tiles").alias("tile"))
+    equal = ["size", "sum1", "sum2"]
+    classes = materialize(signed.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")), "equal_sets")
+    copies = materialize(signed.select("doc_id", *equal).join(classes, equal).where("doc_id <> first").select("doc_id"), "copies")
+    compared = signed.join(_small(copies), "doc_id", "left_anti")
+    places = compared.select("doc_id", F.explode(F.array_distinct("tiles")).alias("tile"))
     # Tiles with the same members propose the same links: one of them is enough.
     shared = (places.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                          F.bit_xor(F.xxhash64("doc_id")).alias("all"))
               .where("n > 1").groupBy("n", "low", "high", "all").agg(F.min("tile").alias("tile")).select("tile"))
     shared = materialize(shared, "shared_tiles")
-    shared = F.broadcast(shared) if shared.count() <= MAX_BROADCAST_ROWS else shared
-    members = materialize(places.join(shared, "tile").join(compared.select("doc_id", "size", "signature"), "doc_id"), "tile_members")
-    proposed = materialize(_links_in_tiles(members, percent), "proposed_links")
+    members = materialize(places.join(_small(shared), "tile"), "tile_members")
+    signatures = compared.select("doc_id", "size", "signature").dropDuplicates(["doc_id"])
+    proposed = materialize(_links_in_tiles(members.join(signatures, "doc_id"), percent), "proposed_links")
     checked = _verified(docs, proposed, n, percent)
     links = checked.where("linked").select("a", "b")
     refuted = checked.where("NOT linked").select("a", "b")
@@ -258,15 +258,18 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     if not refuted.isEmpty():
         ordered = proposed.select("tile", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         again = ordered.join(refuted, ["a", "b"], "left_semi").select("tile").distinct()
-        rest = (members.join(again, "tile", "left_semi").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("root", F.coalesce("root", "doc_id")))
+        rest = (members.join(again, "tile", "left_semi").join(signatures, "doc_id")
+                .join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
         more = _verified(docs, _links_in_tiles(rest, percent), n, percent).where("linked").select("a", "b")
         if not more.isEmpty():
             roots = components(links.unionByName(more))
     roots = roots.select(F.col("id").alias("first"), "root")
-    classed = classes.join(roots, "first", "left").select("size", "sum1", "sum2", F.coalesce("root", "first").alias("root"))
-    return (signed.select("doc_id", "size", "sum1", "sum2").join(classed, ["size", "sum1", "sum2"], "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")))
+    classed = classes.join(roots, "first", "left").select(*equal, F.coalesce("root", "first").alias("root"))
+    found = materialize(signed.select("doc_id", *equal).join(classed, equal, "left")
+                        .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")),
+                        "similar_documents")
+    discard(signed, classes, copies, shared, members, proposed, checked)
+    return found
 
 
 def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
