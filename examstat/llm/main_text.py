@@ -44,6 +44,7 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
           "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
+ARTICLE = re.compile(r"(<article\b[^>]*>).*?(</article\s*>)", re.DOTALL | re.IGNORECASE)
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -177,7 +178,8 @@ def frame_branches(pages: DataFrame, min_pages: int = MIN_PAGES, least: float =
             rows = []
             for site, html in zip(batch["host"], batch["html"]):
                 shown: dict[str, list[list[str]]] = {}
-                for path, layout, content in read_page(html).branches:
+                # What an article holds is never a branch, so it need not be read.
+                for path, layout, content in read_page(ARTICLE.sub(r"\1\2", html)).branches:
                     both = shown.setdefault(path, [[], []])
                     both[0].append(layout)
                     both[1].append(content)

@@ -72,7 +72,7 @@ def _field(name: str, value: Column) -> Column:
 def write_archives(records: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS) -> None:
     """Write the rows of :func:`with_record_types` as gzip WARC files under ``path``.
 
-    Control characters of a URL, which would break the header, are
+    Tabs and line ends in a URL, which would break the header, are
     percent-encoded.  The chunks of a record stay together and in order.
     """
     last = F.when(F.col("record_type") == "revisit", 0).otherwise(
@@ -81,8 +81,8 @@ def write_archives(records: DataFrame, path: str, chunk_chars: int = CHUNK_CHARS
     data = F.when(F.col("record_type") == "revisit", F.lit("")).otherwise(
         F.substring(F.col("payload"), F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars)))
     url = F.col("url")
-    for code in (*range(32), 127):
-        url = url if code not in (9, 10, 13) else F.replace(url, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    for code in (9, 10, 13):
+        url = F.replace(url, F.lit(chr(code)), F.lit(f"%{code:02X}"))
     first = F.col("chunk") == 0
     head = F.concat(
         F.lit("WARC/1.1\r\n"),
