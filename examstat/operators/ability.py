@@ -33,11 +33,23 @@ def solve_ability(b: np.ndarray, r: float) -> float:
     raise ArithmeticError(f"ability for {r} of {n} items did not settle in {MAX_NEWTON_STEPS} steps")
 
 
-def abilities(batches):
-    """``mapInPandas`` body: (gid, bs, r) rows to (gid, theta) rows."""
-    for pdf in batches:
-        thetas = [solve_ability(np.asarray(bs, dtype=float), float(r)) for bs, r in zip(pdf["bs"], pdf["r"])]
-        yield pd.DataFrame({"gid": pdf["gid"], "theta": thetas})
+def abilities(difficulties: dict[int, float]):
+    """``mapInPandas`` body that adds ``theta`` and ``p`` to groups of students.
+
+    A group has its answered ``items``, raw score ``r`` and number of students
+    ``w``; ``p`` is the chance of a right answer to each item at the group's
+    ability.
+    """
+    def solve(batches):
+        for pdf in batches:
+            thetas, chances = [], []
+            for items, r in zip(pdf["items"], pdf["r"]):
+                b = np.array([difficulties[i] for i in items])
+                thetas.append(solve_ability(b, float(r)))
+                chances.append(1.0 / (1.0 + np.exp(b - thetas[-1])))
+            yield pdf[["items", "r", "w"]].assign(theta=thetas, p=chances)
+
+    return solve
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

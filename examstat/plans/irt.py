@@ -3,51 +3,69 @@
 Model: P(correct) = 1 / (1 + exp(b_item - theta_student)).
 
 The likelihood of a student's ability depends only on which items the student
-answered and how many were correct, so students are first compressed to
-distinct ``(answered items, raw score)`` groups with a count.  In practice a
-booklet fixes the answered items, so the groups number about booklets x
-scores, whatever the population.  Abilities are solved per group by Newton's
-method in a vectorised pandas helper (``mapInPandas``), which Spark runs in
-parallel over the group table; the per-item sums that update difficulties are
-Spark aggregates over groups x items.  Only the difficulty vector, bounded by
-the item table, is brought to the driver between iterations.
+answered and how many were correct.  Both are read inside the student's line,
+with array functions over the item list of the booklet, so answers are never
+shuffled back together per student.  Students are then compressed to distinct
+``(answered items, raw score)`` groups with a count.  In practice a booklet
+fixes the answered items, so the groups number about booklets x scores,
+whatever the population.  Abilities are solved per group by Newton's method in
+a pandas helper (``mapInPandas``), which Spark runs in parallel over the group
+table; the sums that update difficulties are Spark aggregates per item.  Only
+the difficulties, bounded by the item table, are brought to the driver between
+iterations.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.operators.ability import abilities
-from examstat.plans.model import Model, explode_responses, model_query
+from examstat.plans.model import Model, lookup, model_query
 from examstat.session import materialize
 
 MAX_CALIBRATION_ROUNDS = 500
 TOLERANCE = 1e-9
 
 
-def group_abilities(groups: DataFrame) -> DataFrame:
-    """``(gid, theta)`` for groups with columns gid, bs (difficulties) and r."""
-    return groups.select("gid", "bs", "r").mapInPandas(abilities, "gid bigint, theta double")
+def group_abilities(groups: DataFrame, difficulties: dict[int, float]) -> DataFrame:
+    """``groups`` (``items``, ``r``, ``w``) with their ability and chances per item."""
+    return groups.select("items", "r", "w").mapInPandas(
+        abilities(difficulties), "items array<bigint>, r bigint, w bigint, theta double, p array<double>")
 
 
-def _scored_answers(m: Model, keyed: bool) -> DataFrame:
-    """Answers with a correctness flag on kept items, with the item's given difficulty."""
-    if keyed:
-        answers = explode_responses(m.student_vectors(), m.composicao)
-    else:
-        answers = m.answers()
-    kept = m.item_prova.where(F.col("item_mantido") == 1).select("co_item", "parametro_b")
-    return answers.where(F.col("acerto").isNotNull()).select("co_vetor", "co_item", "acerto").join(kept, "co_item")
+def answered_items(students: DataFrame, composicao: DataFrame, items: DataFrame) -> DataFrame:
+    """``students`` with ``answers``: the ``items`` each one answered right (1) or wrong (0).
 
+    An answer counts under the rules of the answer table: its position lies
+    within the choice string and its correctness character is 1 or 0.
+    Students without such an answer are left out.
+    """
+    placed = composicao.join(items.select("co_item"), "co_item").where(F.col("posicao") >= 1)
+    booklets = lookup(placed.groupBy("co_caderno").agg(
+        F.sort_array(F.collect_list(F.struct("co_item", "posicao"))).alias("_placed")))
+
+    def marked(item: Column) -> Column:
+        position = item["posicao"]
+        mark = F.when(position <= F.length("ds_vt_esc_obj"), F.substring(F.col("ds_vt_ace_obj"), position.cast("int"), 1))
+        return F.struct(item["co_item"].alias("co_item"), F.when(mark == "1", 1).when(mark == "0", 0).alias("acerto"))
+
+    answers = F.filter(F.transform("_placed", marked), lambda answer: answer["acerto"].isNotNull())
+    return students.join(booklets, "co_caderno").withColumn("answers", answers).drop("_placed").where(F.size("answers") > 0)
+
+
+def _with_pattern(students: DataFrame) -> DataFrame:
+    """Students with their answered ``items``, their number ``n`` and the raw score ``r``."""
+    right = F.aggregate("answers", F.lit(0).cast("bigint"), lambda total, answer: total + answer["acerto"])
+    return (students.withColumn("items", F.transform("answers", lambda answer: answer["co_item"]))
+            .withColumn("n", F.size("answers").cast("bigint")).withColumn("r", right))
 
-def _student_groups(per_student: DataFrame) -> DataFrame:
-    """Distinct (answered items, raw score) groups of students, with an id and a count."""
-    groups = (per_student.groupBy("items", "r", "n")
-              .agg(F.count(F.lit(1)).alias("w")))
-    return groups.withColumn("gid", F.xxhash64("items", "r"))
+
+def _groups(students: DataFrame) -> DataFrame:
+    """Distinct (answered items, raw score) groups whose ability is finite, with their number of students."""
+    return students.where((F.col("r") > 0) & (F.col("r") < F.col("n"))).groupBy("items", "r").agg(F.count(F.lit(1)).alias("w"))
 
 
 @model_query
@@ -56,91 +74,64 @@ def student_theta_estimates(m: Model) -> DataFrame:
 
     NULL when the student answered every counted item right or every one wrong.
     """
-    answers = _scored_answers(m, keyed=True).where(F.col("parametro_b").isNotNull())
-    # One row per student (its items are bounded by a booklet's length);
-    # written once because both the groups and the final join read it.
-    per_student = materialize(
-        answers.groupBy("co_vetor")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
-             F.sort_array(F.collect_list(F.struct("co_item", "parametro_b"))).alias("items"))
-        .withColumn("gid", F.xxhash64("items", "r")), "theta_students")
-    groups = (_student_groups(per_student.drop("gid").where((F.col("r") > 0) & (F.col("r") < F.col("n"))))
-              .withColumn("bs", F.transform("items", lambda x: x["parametro_b"])))
-    solved = group_abilities(groups).join(groups.select("gid", "items", "r"), "gid")
-    return (per_student.join(solved, ["gid", "items", "r"], "left")
-            .select(F.col("co_vetor").alias("co_estudante"), F.col("n").alias("n_itens"),
-                    F.col("r").cast("bigint").alias("n_acertos"), "theta"))
-
-
-def _prune(answers: DataFrame) -> tuple[DataFrame, list[int]]:
+    items = m.item_prova.where((F.col("item_mantido") == 1) & F.col("parametro_b").isNotNull())
+    given = {r["co_item"]: r["parametro_b"] for r in items.select("co_item", "parametro_b").collect()}
+    students = _with_pattern(answered_items(m.student_vectors(), m.composicao, items))
+    # Written once because both the groups and the final join read it.
+    students = materialize(students.select("co_estudante", "items", "n", "r"), "theta_students")
+    solved = lookup(group_abilities(_groups(students), given).select("items", "r", "theta"))
+    return (students.join(solved, ["items", "r"], "left")
+            .select("co_estudante", F.col("n").alias("n_itens"), F.col("r").alias("n_acertos"), "theta"))
+
+
+def _prune(students: DataFrame, items: list[int]) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
     """Drop students and items whose answers are all right or all wrong, repeatedly.
 
-    Returns the remaining answers and the remaining item ids (bounded by the
-    item table).
+    Returns the remaining students and, for each remaining item, its numbers
+    of answers and of right answers (bounded by the item table).
     """
-    items = sorted(r["co_item"] for r in answers.select("co_item").distinct().collect())
     while True:
-        current = answers.where(F.col("co_item").isin(items))
-        students = (current.groupBy("co_vetor").agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"))
-                    .where((F.col("r") > 0) & (F.col("r") < F.col("n"))).select("co_vetor"))
-        kept = current.join(students, "co_vetor", "left_semi")
-        stats = (kept.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("s"))
-                 .where((F.col("s") > 0) & (F.col("s") < F.col("n"))).select("co_item").collect())
-        remaining = sorted(r["co_item"] for r in stats)
-        if remaining == items:
-            return kept, items
-        items = remaining
-
-
-def calibrate(m: Model):
+        live = F.filter("answers", lambda answer: answer["co_item"].isin(items))
+        kept = _with_pattern(students.withColumn("answers", live)).where((F.col("r") > 0) & (F.col("r") < F.col("n")))
+        counted = (kept.select(F.explode("answers").alias("a")).groupBy("a.co_item")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("a.acerto").alias("s")).collect())
+        totals = {r["co_item"]: (r["n"], r["s"]) for r in counted if 0 < r["s"] < r["n"]}
+        if len(totals) == len(counted):
+            return kept, totals
+        items = sorted(totals)
+
+
+def _centred(b: dict[int, float]) -> dict[int, float]:
+    mean = sum(b.values()) / len(b)
+    return {i: v - mean for i, v in b.items()}
+
+
+def calibrate(m: Model) -> tuple[DataFrame, DataFrame | None, dict[int, float], dict[int, tuple[int, int]]]:
     """Joint maximum-likelihood Rasch calibration.
 
-    Returns ``(used, per_student, groups, b, totals)``: the answers kept after
-    pruning, one row per kept student with its group id, the student groups,
-    the centred difficulties per item and each item's (answers, correct)
-    totals.  ``b`` is empty when nothing survives the pruning.
+    Returns the students kept after pruning, their groups, the centred
+    difficulty of each item and each item's (answers, correct) totals.  There
+    are no groups and no difficulties when nothing survives the pruning.
     """
-    answers = materialize(_scored_answers(m, keyed=False), "rasch_answers")
-    used, items = _prune(answers)
-    if not items:
-        return used, None, None, {}, {}
-    per_student = materialize(
-        used.groupBy("co_vetor")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("r"),
-             F.sort_array(F.collect_list("co_item")).alias("items"))
-        .withColumn("gid", F.xxhash64("items", "r")), "rasch_students")
-    groups = materialize(_student_groups(per_student.drop("gid")), "rasch_groups")
-    totals = {r["co_item"]: (r["n"], r["s"]) for r in
-              used.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"), F.sum("acerto").alias("s")).collect()}
-    b = {i: math.log((totals[i][0] - totals[i][1]) / totals[i][1]) for i in items}
-    mean = sum(b.values()) / len(b)
-    b = {i: v - mean for i, v in b.items()}
+    items = m.item_prova.where(F.col("item_mantido") == 1).select("co_item")
+    students = materialize(answered_items(m.student_vectors(keyed=False), m.composicao, items).select("answers"),
+                           "rasch_students")
+    used, totals = _prune(students, [r["co_item"] for r in items.collect()])
+    if not totals:
+        return used, None, {}, {}
+    groups = materialize(_groups(used), "rasch_groups")
+    b = _centred({i: math.log((n - s) / s) for i, (n, s) in totals.items()})
     for _ in range(MAX_CALIBRATION_ROUNDS):
-        bmap = _difficulty_map(b)
-        thetas = group_abilities(groups.withColumn("bs", F.transform("items", lambda i: F.element_at(bmap, i))))
-        expected = (groups.join(thetas, "gid").select("w", "theta", F.explode("items").alias("co_item"))
-                    .withColumn("p", 1.0 / (1.0 + F.exp(F.element_at(bmap, F.col("co_item")) - F.col("theta"))))
-                    .groupBy("co_item")
-                    .agg(F.sum(F.col("w") * F.col("p")).alias("ep"),
-                         F.sum(F.col("w") * F.col("p") * (1 - F.col("p"))).alias("info"))
-                    .collect())
-        new_b = dict(b)
-        for row in expected:
-            i = row["co_item"]
-            new_b[i] = b[i] + (row["ep"] - totals[i][1]) / row["info"]
-        mean = sum(new_b.values()) / len(new_b)
-        new_b = {i: v - mean for i, v in new_b.items()}
-        moved = max(abs(new_b[i] - b[i]) for i in items)
-        b = new_b
-        if moved < TOLERANCE:
-            return used, per_student, groups, b, totals
+        chance = F.explode(F.arrays_zip("items", "p")).alias("x")
+        expected = (group_abilities(groups, b).select("w", chance).groupBy("x.items")
+                    .agg(F.sum(F.col("w") * F.col("x.p")).alias("right"),
+                         F.sum(F.col("w") * F.col("x.p") * (1 - F.col("x.p"))).alias("information")).collect())
+        last, b = b, _centred({i: b[i] + (right - totals[i][1]) / information for i, right, information in expected})
+        if max(abs(b[i] - last[i]) for i in b) < TOLERANCE:
+            return used, groups, b, totals
     raise ArithmeticError(f"item difficulties did not settle in {MAX_CALIBRATION_ROUNDS} rounds")
 
 
-def _difficulty_map(b: dict):
-    return F.create_map(*[x for i in sorted(b) for x in (F.lit(i), F.lit(float(b[i])))])
-
-
 @model_query
 def rasch_item_calibration(m: Model) -> DataFrame:
     """Joint maximum-likelihood difficulties of the kept items, centred on 0.
@@ -149,11 +140,8 @@ def rasch_item_calibration(m: Model) -> DataFrame:
     repeatedly first.  Abilities (per student group) and difficulties (per
     item) are then updated in turn until the difficulties stop moving.
     """
-    _, _, _, b, totals = calibrate(m)
-    schema = "co_item bigint, n bigint, b_estimado double, b_dado double"
-    if not b:
-        return m.spark.createDataFrame([], schema)
-    estimates = m.spark.createDataFrame([(i, int(totals[i][0]), float(b[i])) for i in sorted(b)],
+    _, _, b, totals = calibrate(m)
+    estimates = m.spark.createDataFrame([(i, totals[i][0], b[i]) for i in sorted(b)],
                                         "co_item bigint, n bigint, b_estimado double")
     given = m.item_prova.select("co_item", F.col("parametro_b").alias("b_dado"))
     return estimates.join(given, "co_item", "left").select("co_item", "n", "b_estimado", "b_dado")
@@ -168,16 +156,14 @@ def item_fit_statistics(m: Model) -> DataFrame:
     standardised residuals (x - P)^2 / (P (1 - P)); infit = sum of squared
     residuals over the sum of variances P (1 - P).
     """
-    used, per_student, groups, b, _ = calibrate(m)
-    schema = "co_item bigint, n bigint, infit double, outfit double, infit_dado double, outfit_dado double"
+    used, groups, b, _ = calibrate(m)
     if not b:
-        return m.spark.createDataFrame([], schema)
-    bmap = _difficulty_map(b)
-    thetas = group_abilities(groups.withColumn("bs", F.transform("items", lambda i: F.element_at(bmap, i))))
-    p = 1.0 / (1.0 + F.exp(F.element_at(bmap, F.col("co_item")) - F.col("theta")))
-    rows = (used.join(per_student.select("co_vetor", "gid"), "co_vetor").join(thetas, "gid")
-            .withColumn("p", p).withColumn("var", F.col("p") * (1 - F.col("p")))
-            .withColumn("sq", (F.col("acerto") - F.col("p")) * (F.col("acerto") - F.col("p"))))
+        return m.spark.createDataFrame([], "co_item bigint, n bigint, infit double, outfit double, "
+                                           "infit_dado double, outfit_dado double")
+    chances = lookup(group_abilities(groups, b).select("items", "r", "p"))
+    p, x = F.col("x.p"), F.col("x.answers.acerto")
+    rows = (used.join(chances, ["items", "r"]).select(F.explode(F.arrays_zip("answers", "p")).alias("x"))
+            .select("x.answers.co_item", (p * (1 - p)).alias("var"), ((x - p) * (x - p)).alias("sq")))
     fit = rows.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"),
                                       (F.sum("sq") / F.sum("var")).alias("infit"),
                                       F.avg(F.col("sq") / F.col("var")).alias("outfit"))

@@ -159,15 +159,19 @@ def test_rasch_calibration_solves_joint_equations(model):
         by_student.setdefault(a["co_vetor"], []).append((a["co_item"], a["acerto"]))
     expected = {i: 0.0 for i in got}
     observed = {i: 0 for i in got}
+    information = {i: 0.0 for i in got}
     for pairs in by_student.values():
         r = sum(x for _, x in pairs)
         if 0 < r < len(pairs):
             theta = _ability([got[i]["b_estimado"] for i, _ in pairs], r)
             for i, x in pairs:
-                expected[i] += 1 / (1 + math.exp(got[i]["b_estimado"] - theta))
+                p = 1 / (1 + math.exp(got[i]["b_estimado"] - theta))
+                expected[i] += p
+                information[i] += p * (1 - p)
                 observed[i] += x
+    # What is left, over the item's information, is how far a Newton step would still move its difficulty.
     for i in got:
-        assert expected[i] == pytest.approx(observed[i], abs=1e-3 * max(1, observed[i]))
+        assert abs(expected[i] - observed[i]) < 1e-6 * information[i]
 
 
 def test_item_fit_matches_direct_computation(model):
