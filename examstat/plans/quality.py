@@ -2,15 +2,17 @@
 
 Parquet tables do not enforce keys, NOT NULL or CHECK rules, so each declared
 rule runs as a job that counts its violations.  Rules are batched: all
-NOT NULL and domain rules of a table share one aggregate pass, keys are
-``groupBy`` counts, and foreign keys are anti joins.
+NOT NULL and domain rules of a table share one aggregate pass, and all rules
+about one key share another, which counts each value in the table that owns
+the key and in those that refer to it.  Values are counted before the shuffle,
+so a course that holds a third of all students is one row per task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.functions import REGION_NAMES, STATE_NAMES, parse_long, strip_ws
@@ -64,6 +66,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _violations(rows: DataFrame, rules: list[tuple[str, str, Column, Column]]) -> DataFrame:
+    """One row per rule (table, name, condition, weight): the weight of the rows that meet its condition."""
+    sums = rows.agg(*[F.coalesce(F.sum(F.when(broken, weight)), F.lit(0)).cast("bigint").alias(f"r{i}")
+                      for i, (_, _, broken, weight) in enumerate(rules)])
+    stack = ", ".join(f"'{table}', '{name}', r{i}" for i, (table, name, _, _) in enumerate(rules))
+    return sums.selectExpr(f"stack({len(rules)}, {stack}) AS (tabela, regra, n_violacoes)")
+
+
+def _key_violations(tables: dict[str, DataFrame], columns: list[tuple[str, str]]) -> DataFrame:
+    """Uniqueness and reference rules of a key: its own column first, then those that refer to it."""
+    values = _union([tables[table].select(F.col(col).alias("value"), *[F.lit(int(i == k)).alias(f"n{k}") for k in range(len(columns))])
+                     for i, (table, col) in enumerate(columns)])
+    counts = (values.where(F.col("value").isNotNull()).groupBy("value")
+              .agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(len(columns))]))
+    rules = [(table, f"unique:{table}.{col}", F.col(f"n{k}") > 1, F.col(f"n{k}"))
+             for k, (table, col) in enumerate(columns) if (table, [col]) in UNIQUE_RULES]
+    rules += [(table, f"fk:{table}.{col}", F.col("n0") == 0, F.col(f"n{k}"))
+              for k, (table, col) in enumerate(columns) if k]
+    return _violations(counts, rules)
+
+
 def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | None = None) -> DataFrame:
     """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included.
 
@@ -76,31 +99,21 @@ def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | Non
         not_null_tables = {**tables, "curso": real}
     else:
         not_null_tables = tables
-    parts = []
     per_table: dict[str, list] = {}
     for table, col in NOT_NULL_RULES:
-        per_table.setdefault(table, []).append(
-            (f"not_null:{table}.{col}", F.count(F.when(F.col(col).isNull(), F.lit(1)))))
+        per_table.setdefault(table, []).append((table, f"not_null:{table}.{col}", F.col(col).isNull(), F.lit(1)))
     for table, col, allowed in DOMAIN_RULES:
-        per_table.setdefault(table, []).append(
-            (f"domain:{table}.{col}", F.count(F.when(~F.col(col).isin(allowed), F.lit(1)))))
-    for table, rules in per_table.items():
-        row = not_null_tables[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
-        stack = ", ".join(f"'{name}', r{i}" for i, (name, _) in enumerate(rules))
-        parts.append(row.selectExpr(f"stack({len(rules)}, {stack}) AS (regra, n_violacoes)")
-                     .select(F.lit(table).alias("tabela"), "regra", "n_violacoes"))
-    for table, keys in UNIQUE_RULES:
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        dup = (tables[table].where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-               .where(F.col("c") > 1).agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_violacoes")))
-        name = f"unique:{table}.{','.join(keys)}"
-        parts.append(dup.select(F.lit(table).alias("tabela"), F.lit(name).alias("regra"), "n_violacoes"))
+        per_table.setdefault(table, []).append((table, f"domain:{table}.{col}", ~F.col(col).isin(allowed), F.lit(1)))
+    parts = [_violations(not_null_tables[table], rules) for table, rules in per_table.items()]
+    references: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, col, parent, key in FK_RULES:
-        keys = tables[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull())
-        orphans = (tables[child].select(col).where(F.col(col).isNotNull())
-                   .join(keys, col, "left_anti").agg(F.count(F.lit(1)).alias("n_violacoes")))
-        parts.append(orphans.select(F.lit(child).alias("tabela"), F.lit(f"fk:{child}.{col}").alias("regra"),
-                                    "n_violacoes"))
+        references.setdefault((parent, key), []).append((child, col))
+    parts += [_key_violations(tables, [owner, *children]) for owner, children in references.items()]
+    counted = {column for owner, children in references.items() for column in (owner, *children)}
+    for table, keys in UNIQUE_RULES:
+        if len(keys) > 1 or (table, keys[0]) not in counted:
+            groups = tables[table].dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(_violations(groups, [(table, f"unique:{table}.{','.join(keys)}", F.col("n") > 1, F.col("n"))]))
     return _union(parts).select("tabela", "regra", F.col("n_violacoes").cast("bigint"))
 
 
