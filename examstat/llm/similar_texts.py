@@ -3,7 +3,8 @@
 Documents are compared only inside tiles.  A tile is a band of set sizes and
 one part of the hash space: each document's set is cut into so many parts by
 hash that two similar sets must agree in one part exactly, and documents meet
-where they do.  Inside a tile every document has a signature of hashed bits;
+where they do.  There are more parts than that takes, so each document can
+leave its most crowded tiles.  Inside a tile every document has a signature of hashed bits;
 the bits in which two signatures differ bound their overlap from above.  What
 the bound lets through is verified on the sorted arrays of the sets.
 
@@ -20,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.llm.components import components
@@ -29,8 +30,8 @@ from examstat.session import discard, materialize
 
 # Bits of the smallest signature; it grows with the set, or large sets would fill it.
 SIGNATURE_BITS = 1024
-# Parts with at most this many shingles say little; a set leaves out up to SPARE of them.
-FEW, SPARE = 1, 2
+# Parts beyond those needed, for each shingle in which similar sets may differ.
+SPARE = 0.25
 # Largest table of keys that is broadcast; beyond it the join shuffles.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -48,11 +49,18 @@ def size_bands(percent: int, top: int) -> list[int]:
     return lows
 
 
-def tiles_of(hashes: np.ndarray, percent: int, lows: list[int]) -> np.ndarray:
-    """The tiles of a set: one number for each band and part it may share with a similar set."""
-    size = len(hashes)
+def tiles_of(hashes: np.ndarray, percent: int, lows: list[int]) -> tuple[np.ndarray, list[int]]:
+    """The tiles of a set, and how many of them it may leave.
+
+    A tile is one number for each band and part that the set may share with a
+    similar set; even bands have even numbers.  The set may leave its most
+    crowded tiles, so many in even bands and so many in odd ones: similar sets
+    agree in one part more.  Empty parts count as the most crowded and are
+    left out first.
+    """
+    size, leave = len(hashes), [0, 0]
     if size < lows[0]:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), leave
     band = int(np.searchsorted(lows, size, side="right")) - 1
     out = []
     for b in (band, band + 1):
@@ -61,7 +69,8 @@ def tiles_of(hashes: np.ndarray, percent: int, lows: list[int]) -> np.ndarray:
         largest = lows[b + 1] - 1
         # Similar sets of these sizes differ in so many shingles at most.
         differing = 2 * largest * (100 - percent) // (100 + percent)
-        parts = differing + 1 + SPARE
+        spare = 2 + int(SPARE * differing)
+        parts = differing + 1 + spare
         spread = mixed(hashes, 7 + b)
         part = (spread % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -70,9 +79,10 @@ def tiles_of(hashes: np.ndarray, percent: int, lows: list[int]) -> np.ndarray:
         sums = np.zeros(parts, np.uint64)
         sums[filled] = np.add.reduceat(mixed(spread, 3)[order], (np.cumsum(n) - n)[filled])
         keys = mixed(sums + mixed(np.arange(parts, dtype=np.uint64), 1000 + b))
-        few = n <= FEW
-        out.append(keys[~few] if few.sum() <= SPARE else keys)
-    return np.concatenate(out).view(np.int64)
+        empty = np.flatnonzero(n == 0)[:spare]
+        out.append(np.delete(keys >> np.uint64(1) << np.uint64(1) | np.uint64(b & 1), empty))
+        leave[b & 1] = spare - len(empty)
+    return np.concatenate(out).view(np.int64), leave
 
 
 def signature(hashes: np.ndarray) -> bytes:
@@ -86,7 +96,7 @@ def signature(hashes: np.ndarray) -> bytes:
 
 
 def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, two set checksums, signature and tiles."""
+    """Per document: set size, two set checksums, signature, tiles and how many of them it may leave."""
     lows = size_bands(percent, 1 << 40)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,15 +105,34 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             ids = batch.column(0)
             for i, s in enumerate(shingle_sets(batch.column(1), n)):
                 rows.append((ids[i].as_py(), len(s), int(mixed(s, 11).sum(dtype=np.uint64).view(np.int64)),
-                             int(mixed(s, 12).sum(dtype=np.uint64).view(np.int64)), signature(s), tiles_of(s, percent, lows)))
+                             int(mixed(s, 12).sum(dtype=np.uint64).view(np.int64)), signature(s), *tiles_of(s, percent, lows)))
                 if len(rows) == 2000 or i == len(batch.column(0)) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                        names=["doc_id", "size", "sum1", "sum2", "signature", "tiles"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())))],
+                        names=["doc_id", "size", "sum1", "sum2", "signature", "tiles", "leave"])
                     rows = []
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, size long, sum1 long, sum2 long, signature binary, tiles array<long>")
+        sign, "doc_id long, size long, sum1 long, sum2 long, signature binary, tiles array<long>, leave array<int>")
+
+
+def _uncrowded(signed: DataFrame) -> DataFrame:
+    """``doc_id, tile``: the shared tiles of every document, less the most crowded ones that it may leave.
+
+    All documents rank tiles alike, so of the parts in which two similar sets
+    agree the least crowded is left by neither.
+    """
+    places = signed.select("doc_id", F.explode(F.array_distinct("tiles")).alias("tile"))
+    shared = places.groupBy("tile").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = (places.join(shared, "tile").groupBy("doc_id")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "tile")), asc=False).alias("ranked")))
+
+    def kept(odd: int) -> Column:
+        bands = F.filter("ranked", lambda t: t["tile"].bitwiseAND(F.lit(1)) == odd)
+        return F.slice(bands, F.get("leave", F.lit(odd)) + 1, F.size("ranked"))
+
+    return (ranked.join(signed.select("doc_id", "leave").dropDuplicates(["doc_id"]), "doc_id")
+            .select("doc_id", F.explode(F.concat(kept(0), kept(1))).alias("t")).select("doc_id", "t.tile"))
 
 
 def folded(signatures: list[bytes]) -> np.ndarray:
@@ -242,7 +271,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     classes = materialize(signed.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")), "equal_sets")
     copies = materialize(signed.select("doc_id", *equal).join(classes, equal).where("doc_id <> first").select("doc_id"), "copies")
     compared = signed.join(_small(copies), "doc_id", "left_anti")
-    places = compared.select("doc_id", F.explode(F.array_distinct("tiles")).alias("tile"))
+    places = materialize(_uncrowded(compared), "places")
     # Tiles with the same members propose the same links: one of them is enough.
     shared = (places.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                          F.bit_xor(F.xxhash64("doc_id")).alias("all"))
@@ -268,7 +297,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     found = materialize(signed.select("doc_id", *equal).join(classed, equal, "left")
                         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")),
                         "similar_documents")
-    discard(signed, classes, copies, shared, members, proposed, checked)
+    discard(signed, classes, copies, places, shared, members, proposed, checked)
     return found
 
 

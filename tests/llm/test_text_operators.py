@@ -82,7 +82,7 @@ def test_similar_documents_match_all_pairs(docs, n, percent):
     assert set(kept) == {i for i in sets if top(i) == i}
 
 
-def test_similar_sets_always_share_a_tile():
+def test_similar_sets_share_more_tiles_than_they_may_leave():
     rng = np.random.default_rng(1)
     for percent in (80, 90):
         lows = similar_texts.size_bands(percent, 1 << 40)
@@ -95,7 +95,9 @@ def test_similar_sets_always_share_a_tile():
             b = np.unique(np.concatenate([b, rng.integers(0, 2 ** 64, extra, dtype=np.uint64)]))
             both = len(np.intersect1d(a, b))
             if len(b) and 100 * both >= percent * (len(a) + len(b) - both) and not np.array_equal(a, b):
-                assert np.intersect1d(similar_texts.tiles_of(a, percent, lows), similar_texts.tiles_of(b, percent, lows)).size
+                (x, leave_x), (y, leave_y) = (similar_texts.tiles_of(s, percent, lows) for s in (a, b))
+                shared = np.intersect1d(x, y)
+                assert any((shared & 1 == odd).sum() > max(leave_x[odd], leave_y[odd]) for odd in (0, 1))
 
 
 def test_pairs_left_by_a_refuted_link_are_compared():
