@@ -336,3 +336,33 @@ def course_proficiency_pass_rates(m: Model, cutoff: float = 0.0) -> DataFrame:
     places = m.course_places().select("co_curso", "co_ies", "co_uf")
     return (per_course.join(places, "co_curso")
             .select("co_curso", "co_ies", "co_uf", "n", "acima", (F.col("acima") / F.col("n")).alias("taxa")))
+
+
+@model_query
+def course_effects(m: Model) -> DataFrame:
+    """How much scores differ between courses, and each course mean corrected for chance.
+
+    One-way random effects: ``icc`` is the share of the score variance that
+    lies between courses, ``peso`` the trust in a course's own mean (small
+    courses get less), and ``media_ajustada`` the mean drawn towards that of
+    all students by it.  The three are null when they cannot be told: fewer
+    than two courses, one student in each, or all scores equal.  The windows
+    run over one row per course.
+    """
+    per = (m.student_scores(keyed=False).where(F.col("co_curso").isNotNull() & F.col("nt_ger").isNotNull())
+           .groupBy("co_curso")
+           .agg(F.count(F.lit(1)).alias("n"), F.avg("nt_ger").alias("media"), F.var_pop("nt_ger").alias("var"),
+                F.min("nt_ger").alias("low"), F.max("nt_ger").alias("high")))
+    every = Window.partitionBy(F.lit(0))
+    students, courses = F.sum("n").over(every), F.count(F.lit(1)).over(every)
+    per = (per.withColumn("geral", F.sum(F.col("n") * F.col("media")).over(every) / students)
+           .withColumn("differ", F.min("low").over(every) < F.max("high").over(every)))
+    between = F.try_divide(F.sum(F.col("n") * F.pow(F.col("media") - F.col("geral"), 2)).over(every), courses - 1)
+    size = F.try_divide(students - F.sum(F.col("n") * F.col("n")).over(every) / students, courses - 1)
+    per = (per.withColumn("within", F.try_divide(F.sum(F.col("n") * F.col("var")).over(every), students - courses))
+           .withColumn("effect", F.when(F.col("differ"), F.try_divide(between - F.col("within"), size)))
+           .withColumn("effect", F.when(F.col("effect") < 0, 0.0).otherwise(F.col("effect")))
+           .withColumn("peso", F.try_divide(F.col("effect"), F.col("effect") + F.col("within") / F.col("n"))))
+    return per.select("co_curso", "n", "media", "peso",
+                      (F.col("geral") + F.col("peso") * (F.col("media") - F.col("geral"))).alias("media_ajustada"),
+                      F.try_divide(F.col("effect"), F.col("effect") + F.col("within")).alias("icc"))

@@ -96,6 +96,25 @@ def test_regression_matches_numpy(model):
     assert got["intercepto"]["n"] == len(rows) and got["intercepto"]["r2"] == pytest.approx(r2)
 
 
+def test_course_effects_match_plain_computation(model):
+    notes = {r["co_nota"]: r["nt_ger"] for r in model.notas.collect()}
+    courses: dict[int, list[float]] = {}
+    for r in model.estudante.collect():
+        if r["co_curso"] is not None and notes[r["co_nota"]] is not None:
+            courses.setdefault(r["co_curso"], []).append(notes[r["co_nota"]])
+    every = np.concatenate(list(courses.values()))
+    n, c, mean = len(every), len(courses), every.mean()
+    within = sum(((np.array(v) - np.mean(v)) ** 2).sum() for v in courses.values()) / (n - c)
+    between = sum(len(v) * (np.mean(v) - mean) ** 2 for v in courses.values()) / (c - 1)
+    effect = max(0.0, (between - within) / ((n - sum(len(v) ** 2 for v in courses.values()) / n) / (c - 1)))
+    got = {r["co_curso"]: r for r in scores.course_effects(model).collect()}
+    assert set(got) == set(courses)
+    for code, v in courses.items():
+        weight = effect / (effect + within / len(v))
+        assert tuple(got[code])[1:] == pytest.approx(
+            (len(v), np.mean(v), weight, mean + weight * (np.mean(v) - mean), effect / (effect + within)), abs=1e-9)
+
+
 def test_flat_table_normalises_back(model):
     flat = normalize.flatten_students(model)
     tables = normalize.normalize_flat(flat)
