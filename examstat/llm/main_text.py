@@ -3,8 +3,9 @@
 All pages of a host are merged into one tree of styles.  A branch whose layout
 and content are the same on page after page has a low entropy and is part of
 the site's frame, not of the article; such branches are cut from every page.
-Markup that names its purpose (navigation, adverts, forms) is cut without
-asking the tree, and the article's own headings and paragraphs always stay.
+Article and main elements are branches like others, but count as more
+important, as do the branches in and around them.  Markup that names its
+purpose (navigation, adverts, forms) is cut without asking the tree.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from examstat.session import materialize
 # Pages of a host that must show a branch before its entropy counts, and the least importance that stays.
 MIN_PAGES = 4
 MIN_IMPORTANCE = 0.3
+# What an article or main element adds to the importance of the branches in and around it.
+MAIN_IMPORTANCE = 0.2
 # Largest table of branches to cut that is broadcast; beyond it the pages are joined by host.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -44,52 +47,53 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
           "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
-ARTICLE = re.compile(r"(<article\b[^>]*>).*?(</article\s*>)", re.DOTALL | re.IGNORECASE)
 SPACES = re.compile(r"[\x20\x09-\x0D]+")
 
 
 class _Element:
     __slots__ = ("tag", "path", "cut", "main", "holds_main", "layout", "content")
 
-    def __init__(self, tag: str, path: str, cut: bool, main: int):
+    def __init__(self, tag: str, path: str, cut: bool, main: bool):
         self.tag, self.path, self.cut, self.main = tag, path, cut, main
-        self.holds_main = bool(main)
+        self.holds_main = main
         self.layout: list[str] = []
         self.content: list[str] = []
 
 
 class _Page(HTMLParser):
-    """Reads a page into ``blocks`` (text, rank of the main element around it) and ``branches``.
+    """Reads a page into ``blocks`` of text and ``branches``.
 
-    A branch is an element below the body that neither lies in a main element
-    nor holds one: its path of tags and names, its layout (tags of its
-    children, repeats once) and its text.
+    A branch is an element below the body: its path of tags and names, its
+    layout (tags of its children, repeats once), its text, and whether it is,
+    holds or lies in an article or main element.
     """
 
     def __init__(self, cut_paths: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.cut_paths = cut_paths
-        self.stack = [_Element("", "", False, 0)]
-        self.blocks: list[tuple[str, int]] = []
-        self.branches: list[tuple[str, str, str]] = []
+        self.stack = [_Element("", "", False, False)]
+        self.blocks: list[str] = []
+        self.branches: list[tuple[str, str, str, bool]] = []
         self.text: list[str] = []
 
     def _end_block(self) -> None:
         if self.text:
             text = SPACES.sub(" ", "".join(self.text)).strip(" ")
             if text:
-                self.blocks.append((text, self.stack[-1].main))
-                if not self.stack[-1].main:
-                    self.stack[-1].content.append(text)
+                self.blocks.append(text)
+                self.stack[-1].content.append(text)
             self.text = []
 
     def _pop(self) -> None:
         done = self.stack.pop()
         above = self.stack[-1]
+        if done.cut:
+            return
         above.holds_main |= done.holds_main
-        if not done.holds_main and not done.cut and done.tag in BRANCHES:
-            content = " ".join(done.content)
-            self.branches.append((done.path, " ".join(dict.fromkeys(done.layout)), content))
+        content = " ".join(done.content)
+        if done.tag in BRANCHES:
+            self.branches.append((done.path, " ".join(dict.fromkeys(done.layout)), content, done.holds_main))
+        if content:
             above.content.append(content)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
@@ -121,11 +125,11 @@ class _Page(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         words = re.findall(r"[a-z]+", names)
         path = f"{above.path}/{tag}" + "".join(f".{w}" for w in words)
-        main = 2 if tag == "article" or "articlebody" in words else 1 if tag == "main" or "main" in words else 0
+        main = above.main or tag in ("article", "main") or "articlebody" in words or "main" in words
         cut = (above.cut or tag in ASIDE or (tag == "header" and not above.main) or path in self.cut_paths
                or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(words))
                or (tag == "article" and not ASIDE_NAMES.isdisjoint(words)))
-        self.stack.append(_Element(tag, path, cut, max(main, above.main)))
+        self.stack.append(_Element(tag, path, cut, main))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -151,14 +155,15 @@ def read_page(html: str | None, cut_paths: frozenset[str] = frozenset()) -> _Pag
 
 
 def main_text(html: str | None, cut_paths: frozenset[str] = frozenset()) -> str:
-    """The article's blocks, two line ends between them.
+    """The blocks that were not cut, two line ends between them.
 
-    If the page marks an article, only what is inside; else inside its main
-    element; else all that was not cut.
+    Where ``cut_paths`` would take the whole text, the page is a copy of others
+    on its site, which say nothing about its parts: then only markup decides.
     """
     blocks = read_page(html, cut_paths).blocks
-    best = max((rank for _, rank in blocks), default=0)
-    return "\n\n".join(text for text, rank in blocks if rank == best)
+    if not blocks and cut_paths:
+        blocks = read_page(html).blocks
+    return "\n\n".join(blocks)
 
 
 def host(url: str) -> F.Column:
@@ -170,33 +175,35 @@ def frame_branches(pages: DataFrame, min_pages: int = MIN_PAGES, least: float =
     """``host`` and ``path`` of the branches that belong to a site's frame.
 
     A branch's importance is the mean entropy of its layouts and its contents
-    over the pages that show it, each from 0 (always the same) to 1 (never).
+    over the pages that show it, each from 0 (always the same) to 1 (never),
+    and ``MAIN_IMPORTANCE`` more if most of them have it in or around an
+    article or main element.
     Pages without a host have no site and cut nothing.
     """
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for site, html in zip(batch["host"], batch["html"]):
-                shown: dict[str, list[list[str]]] = {}
-                # What an article holds is never a branch, so it need not be read.
-                for path, layout, content in read_page(ARTICLE.sub(r"\1\2", html)).branches:
-                    both = shown.setdefault(path, [[], []])
-                    both[0].append(layout)
-                    both[1].append(content)
-                rows += [(site, path, *(hashlib.md5("\n".join(x).encode("utf-8", "surrogatepass")).digest() for x in both))
-                         for path, both in shown.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "layout", "content"])
+                shown: dict[str, tuple[list[str], list[str], list[bool]]] = {}
+                for path, layout, content, main in read_page(html).branches:
+                    for known, new in zip(shown.setdefault(path, ([], [], [])), (layout, content, main)):
+                        known.append(new)
+                rows += [(site, path, *(hashlib.md5("\n".join(x).encode("utf-8", "surrogatepass")).digest() for x in both), any(main))
+                         for path, (*both, main) in shown.items()]
+            yield pd.DataFrame(rows, columns=["host", "path", "layout", "content", "main"])
 
     seen = (pages.select(host("url").alias("host"), "html").where("host <> '' AND html IS NOT NULL")
-            .mapInPandas(read, "host string, path string, layout binary, content binary"))
+            .mapInPandas(read, "host string, path string, layout binary, content binary, main boolean"))
     # One count per form of a branch, then the entropy over its forms.
-    kinds = seen.select("host", "path", F.explode(F.array(
+    kinds = seen.select("host", "path", "main", F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("layout").alias("form")),
         F.struct(F.lit(1).alias("kind"), F.col("content").alias("form")))).alias("k"))
-    forms = kinds.groupBy("host", "path", "k.kind", "k.form").agg(F.count(F.lit(1)).alias("n"))
+    forms = kinds.groupBy("host", "path", "k.kind", "k.form").agg(F.count(F.lit(1)).alias("n"), F.count_if("main").alias("in_main"))
     entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))
-    kinds = forms.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.when(F.sum("n") > 1, entropy).alias("h"))
-    return (kinds.where(F.col("pages") >= min_pages).groupBy("host", "path").agg(F.avg("h").alias("importance"))
+    kinds = forms.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.when(F.sum("n") > 1, entropy).alias("h"),
+                                                       (F.sum("in_main") * 2 > F.sum("n")).alias("main"))
+    return (kinds.where(F.col("pages") >= min_pages).groupBy("host", "path")
+            .agg((F.avg("h") + F.when(F.bool_or("main"), MAIN_IMPORTANCE).otherwise(0.0)).alias("importance"))
             .where(F.col("importance") < least).select("host", "path"))
 
 

@@ -38,6 +38,17 @@ def test_frame_of_a_site_is_cut(spark):
     assert len(rows) == 9
 
 
+def test_articles_are_branches_too(spark):
+    """Boilerplate inside articles goes, text beside teaser articles stays, and copies of one page keep their text."""
+    pages = [(i, f"https://a.example/{i}", f'<body><article><h1>Title {i}</h1><div class="x">Made by us</div><p>Text {i}</p></article>') for i in range(6)]
+    pages += [(10 + i, f"https://b.example/{i}", f'<body><main><div class="t"><p>Text {i}</p></div><article class="card"><p>Look here</p></article></main>') for i in range(6)]
+    pages += [(20 + i, f"https://c.example/{i}", "<body><article><p>Always this</p></article>") for i in range(6)]
+    rows = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert rows[3] == "Title 3\n\nText 3"
+    assert rows[13] == "Text 3"
+    assert rows[23] == "Always this"
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     rng = np.random.default_rng(2)
     odd = [None, "", "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "a\r\n\r\nb\r\n", "\n", "é" * 100, "x\n" * 60, "same", "same", "same", ""]
