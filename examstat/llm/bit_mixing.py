@@ -1,19 +1,17 @@
 """Scoring texts with a context-mixing language model.
 
-Words are spelled bit by bit.  Several predictors, each with counts under a
-hash of the last bytes, give their odds for the next bit; a gated set of
-weights combines them in the logistic domain, and a table of outcomes refines
-the result.  Weights and table learn online: each bit is predicted first and
-then taught.  The bits of a word add up to its spelling probability.
-
-The spelling model stands behind the counts of whole words: a share of the
-probability, estimated from how many words were seen once or twice, goes from
-the counts to the spelling, so a word never seen before still has a price.
-Texts of one topic (a language, say) share words, so every topic has counts of
-its own in front of the common ones.
-
-Every distinct word is priced once, however often it occurs.  Frequent words
-(few by proof) are priced in place, the rest in a join, so no text is moved.
+A text is its words in lower case with single spaces between and a line end
+behind, read bit by bit.  Several predictors, each with counts under a hash of
+what stands before (the last bytes, the word so far, the word before it), give
+their odds for the next bit; a gated set of weights combines them in the
+logistic domain, and a table of outcomes refines the result.  The counts come
+from all training texts; one more predictor knows only the text itself so far.
+
+Weights and table learn online: each bit is predicted first and then taught.
+Every text starts from the same shared state, the mean of what was learned on
+rows of training texts, so its score does not depend on the texts around it.  Many
+texts advance side by side, one byte at a time.  Each bit of a byte has weights
+of its own, so the eight bits of a byte can be predicted and taught at once.
 """
 
 from __future__ import annotations
@@ -25,51 +23,84 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from examstat.llm.text import fold, words
 from examstat.session import materialize
 
 ORDERS = (1, 2, 3, 5)
-TABLE_BITS = 20
-CHUNK = 1 << 14
-# Words that teach the mixing weights; the counts come from all words.
-MIXER_WORDS = 30_000
+# The orders, the word so far, and the word so far after the word before it.
+CONTEXTS = len(ORDERS) + 2
+INPUTS = CONTEXTS + 1
+# Classes of the last byte for which a text keeps odds of its own, and how fast these move.
+OWN_CLASSES, OWN_RATE = 32, 0.5
+# Weights are chosen by how sure the last two contexts are: never seen, mixed, seen once with one outcome, or surer.
+SURE = (0.0, 2.0, 3.2)
+GATES = (len(SURE) + 1) ** 2
+STEPS = 24
+# Slots of a context's table for each distinct word, and the bits of the smallest and largest table.
+SLOTS_A_WORD = 10
+TABLE_BITS = (16, 22)
+CHUNK = 1 << 16
+# How fast the shared start is learned, and how fast a text moves away from it.
+START_RATE, RATE = 0.02, 0.004
 # At most so many words can each hold one part in FREQUENT of all tokens.
 FREQUENT = 50_000
-# Topics with word counts of their own; the texts of all others share one more.
-TOPICS = 8
-PIECE_BYTES = 1 << 20
-GATES = (len(ORDERS) + 1) * 4
-STEPS = 24
+# Bytes of text and number of texts that advance side by side, and bytes of each looked up at once.
+PIECE_BYTES = 1 << 21
+PIECE_TEXTS = 1 << 10
+SPAN = 16
+# The shared start is learned in rounds until so many bytes were read; only small corpora need more than one.
+LEARN_BYTES, ROUNDS = 1 << 20, 8
+# Bytes of training text that one learner reads, so that short texts teach as well as long ones.
+ROW_BYTES = 1 << 14
+# Odds are stored as whole numbers up to 127, which stand for this many nats.
+MOST_ODDS = 12.0
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_NEXT = np.uint64(0xD6E8FEB86659FD93)
+# For each byte its bits, and for each bit the node of its half byte's tree that it leaves from.
+BITS = np.array([[v >> (7 - i) & 1 for i in range(8)] for v in range(256)], np.uint8)
+NODES = np.array([[1 << i % 4 | (v >> (4 if i < 4 else 0) & 15) >> (4 - i % 4) for i in range(8)] for v in range(256)])
+TREE = np.array([[1 << i | v >> (8 - i) for i in range(8)] for v in range(256)])
 
 
-def spelled(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes of the words with a space after each, the word of each byte and its place in the word.
-
-    A word never holds a space, so the space says that it ends.
-    """
-    column = pa.array(column).cast(pa.large_string())
+def pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Bytes, sizes and rows of the texts, in pieces of similar texts by size, longest first."""
+    column = pa.array(column).cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    buffer = column.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.empty(0, np.uint8)
+    sizes = np.diff(offsets)
+    order = np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes)]
+    if not len(order):
+        return
+    data = np.frombuffer(column.buffers()[2], np.uint8)
+    ends = np.cumsum(sizes[order])
     low = 0
-    while low < len(column):
-        high = int(np.searchsorted(offsets, offsets[low] + PIECE_BYTES, side="right")) - 1
-        high = min(max(high, low + 1), low + PIECE_BYTES // 8, len(column))
-        lengths = np.diff(offsets[low:high + 1]) + 1
-        word = np.repeat(np.arange(high - low), lengths)
-        ends = np.cumsum(lengths)
-        out = np.full(int(ends[-1]), 32, np.uint8)
-        inner = np.ones(len(out), bool)
-        inner[ends - 1] = False
-        out[inner] = data[offsets[low]:offsets[high]]
-        yield out, word, np.arange(len(out)) - (ends - lengths)[word]
+    while low < len(order):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + PIECE_BYTES, side="right")))
+        high = min(high, low + PIECE_TEXTS)
+        rows = order[low:high]
+        yield np.concatenate([data[offsets[r]:offsets[r + 1]] for r in rows]), sizes[rows], rows
         low = high
 
 
-def contexts(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """For each order a hash of the bytes before each byte, within its word."""
+def rows_of_texts(column: pa.Array) -> pa.Array:
+    """The texts of ``column``, one after another, in rows of about ``ROW_BYTES``."""
+    column = pa.array(column).cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    cuts = np.unique(offsets[np.searchsorted(offsets, np.arange(offsets[0], offsets[-1], ROW_BYTES))])
+    cuts = np.append(cuts, offsets[-1]) if len(cuts) and cuts[-1] < offsets[-1] else cuts
+    return pa.Array.from_buffers(pa.large_binary(), max(0, len(cuts) - 1), [None, pa.py_buffer(cuts), column.buffers()[2]])
+
+
+def contexts(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each kind of context a hash of what stands before each byte in its text.
+
+    A text ends with its row or with a line end.
+    """
+    begins = np.zeros(len(data), bool)
+    begins[np.cumsum(sizes) - sizes] = True
+    begins[1:] |= data[:-1] == 10
+    place = np.arange(len(data)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]
     out, seen = [], np.zeros(len(data), np.uint64)
     for back in range(1, max(ORDERS) + 1):
         before = np.zeros(len(data), np.uint64)
@@ -78,114 +109,173 @@ def contexts(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
         seen = (seen + before + np.uint64(1)) * _ODD
         if back in ORDERS:
             out.append(seen ^ (seen >> np.uint64(29)))
-    return out
+    first = place == 0
+    first[1:] |= data[:-1] == 32
+    begin, word = np.flatnonzero(first), np.cumsum(first) - 1
+    inner = np.arange(len(data)) - begin[word]
+    power = np.full(int(inner.max()) + 1, _NEXT)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[inner], out=sums[1:])
+    so_far = (sums[:-1] - sums[begin][word] + np.uint64(7)) * _ODD
+    so_far ^= so_far >> np.uint64(31)
+    last = np.zeros(len(begin), np.uint64)
+    last[1:] = (sums[begin[1:]] - sums[begin[:-1]]) * _NEXT
+    last[place[begin] == 0] = 0
+    both = (so_far + last[word] + np.uint64(11)) * _ODD
+    return np.stack([*out, so_far, both ^ (both >> np.uint64(30))])
+
+
+def slots(found: np.ndarray, data: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the 16 slots for each half of a byte begin in a table of ``2 ** bits`` slots."""
+    shift = np.uint64(68 - bits)
+    high = ((data >> 4) + np.uint64(1)) * _NEXT
+    return ((found * _ODD) >> shift).astype(np.int64) << 4, (((found + high) * _ODD) >> shift).astype(np.int64) << 4
+
+
+def count_bits(tables: np.ndarray, column: pa.Array) -> None:
+    """Add to ``tables`` (context, slot, bit) how often each bit came in ``column``."""
+    bits = int(tables.shape[1]).bit_length() - 1
+    for data, sizes, _ in pieces(column):
+        for table, found in zip(tables.reshape(CONTEXTS, -1), contexts(data, sizes)):
+            for low in range(0, len(data), 1 << 15):
+                part = data[low:low + (1 << 15)]
+                halves, nodes, ones = slots(found[low:low + (1 << 15)], part, bits), NODES[part].T, BITS[part].T
+                for i in range(8):
+                    np.add.at(table, ((halves[i // 4] + nodes[i]) << 1) + ones[i], np.uint32(1))
 
 
-def slots(context: np.ndarray, node: np.ndarray, bits: int) -> np.ndarray:
-    """The place of a context and the bits of the byte so far in a table of ``2 ** bits`` counts."""
-    return (((context + node * np.uint64(0xD6E8FEB86659FD93)) * _ODD) >> np.uint64(64 - bits)).astype(np.int64)
+def stored_odds(counts: np.ndarray) -> np.ndarray:
+    """Odds of a 1 by ``counts`` (slot, bit): of all, and without one 0 or one 1 of them."""
+    zeros, ones = counts[:, 0].astype(np.float32), counts[:, 1].astype(np.float32)
+    each = [(zeros, ones), (np.maximum(zeros - 1, 0), ones), (zeros, np.maximum(ones - 1, 0))]
+    odds = np.stack([np.log((b + np.float32(0.05)) / (a + np.float32(0.05))) for a, b in each])
+    return np.rint(np.clip(odds * (127 / MOST_ODDS), -127, 127)).astype(np.int8)
 
 
-def bit_counts(vocabulary: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
-    """How often a 0 and a 1 followed each context over the distinct words of ``vocabulary``.
+def bit_odds(texts: DataFrame, bits: int) -> np.ndarray:
+    """The stored odds after each context over all of ``texts``: kind (see :func:`stored_odds`), context and slot.
 
-    An array of order, bit and slot.  Tasks count into tables of their own,
-    which are summed piece by piece; the result has a fixed size.
+    Tasks count into tables of their own, which are summed piece by piece; the
+    result has a fixed size.
     """
+    chunk = min(CHUNK, 1 << bits)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(len(ORDERS) * 2 << bits, np.uint32)
+        tables = np.zeros((CONTEXTS, 1 << bits, 2), np.uint32)
         for batch in batches:
-            for data, _, place in spelled(batch.column(0)):
-                found = contexts(data, place)
-                for i in range(8):
-                    node = (data.astype(np.uint64) >> np.uint64(8 - i)) | np.uint64(1 << i)
-                    one = ((data >> (7 - i)) & 1).astype(np.int64)
-                    for order, context in enumerate(found):
-                        np.add.at(tables, slots(context, node, bits) + ((order * 2 + one) << bits), np.uint32(1))
-        for i, piece in enumerate(tables.reshape(-1, min(CHUNK, 1 << bits))):
+            count_bits(tables, batch.column(0))
+        for i, piece in enumerate(tables.reshape(-1, chunk * 2)):
             if piece.any():
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([piece.tobytes()])], names=["piece", "counts"])
+                # Most counts are small: with their low bytes together they take little room.
+                packed = pa.compress(piece.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([packed])], names=["piece", "counts"])
 
     def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, total = None, None
         for batch in batches:
-            for piece, counts in zip(batch["piece"], batch["counts"]):
-                counts = np.frombuffer(counts, np.uint32)
+            for piece, packed in zip(batch["piece"], batch["counts"]):
+                planes = np.frombuffer(pa.decompress(packed, chunk * 8, "zstd", asbytes=True), np.uint8)
+                counts = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).reshape(-1, 2).astype(np.int64)
                 if piece == now:
-                    total = total + counts
+                    total += counts
                 else:
                     if now is not None:
-                        yield pd.DataFrame({"piece": [now], "counts": [total.tobytes()]})
+                        yield pd.DataFrame({"piece": [now], "odds": [stored_odds(total).tobytes()]})
                     now, total = piece, counts
         if now is not None:
-            yield pd.DataFrame({"piece": [now], "counts": [total.tobytes()]})
+            yield pd.DataFrame({"piece": [now], "odds": [stored_odds(total).tobytes()]})
 
-    schema = "piece int, counts binary"
-    summed = (vocabulary.select("word").mapInArrow(count, schema).repartition("piece")
-              .sortWithinPartitions("piece").mapInPandas(add, schema))
-    tables = np.zeros(len(ORDERS) * 2 << bits, np.uint32).reshape(-1, min(CHUNK, 1 << bits))
-    for row in summed.collect():
-        tables[row["piece"]] = np.frombuffer(row["counts"], np.uint32)
-    return tables.reshape(len(ORDERS), 2, 1 << bits)
+    summed = (texts.select("spelled").mapInArrow(count, "piece int, counts binary").repartition("piece")
+              .sortWithinPartitions("piece").mapInPandas(add, "piece int, odds binary"))
+    odds = np.zeros((3, (CONTEXTS << bits) // chunk, chunk), np.int8)
+    for row in summed.toLocalIterator():
+        odds[:, row["piece"]] = np.frombuffer(row["odds"], np.int8).reshape(3, -1)
+    return odds.reshape(3, CONTEXTS, 1 << bits)
 
 
 class Mixer:
-    """Gated weights and the refining table; both learn from each bit after predicting it."""
+    """Stored odds, and the weights and refining table from which every text starts."""
 
-    def __init__(self, tables: np.ndarray, weights: np.ndarray | None = None, hits: np.ndarray | None = None):
-        self.tables = tables
-        self.bits = int(tables.shape[2]).bit_length() - 1
-        self.weights = np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS)) if weights is None else weights
+    def __init__(self, odds: np.ndarray, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
+        self.odds = odds
+        self.bits = int(odds.shape[2]).bit_length() - 1
+        self.weights = np.full((8, GATES, INPUTS), 0.15, np.float32) if weights is None else weights
         centre = 1 / (1 + np.exp(-(np.arange(STEPS) - STEPS / 2 + 0.5) * 2 / 3))
-        self.hits = np.stack([(1 - centre), centre]) * np.ones((8, 1, 1)) * 20.0 if hits is None else hits
-
-    def predict(self, data: np.ndarray, place: np.ndarray, found: list[np.ndarray], i: int, seen: bool) -> tuple:
-        """Probability of a 1 as bit ``i`` of each byte; ``seen``: leave the byte itself out of the counts."""
-        node = (data.astype(np.uint64) >> np.uint64(8 - i)) | np.uint64(1 << i)
-        one = (data >> (7 - i)) & 1
-        odds = np.empty((len(ORDERS), len(data)), np.float32)
-        known = np.zeros(len(data), np.int64)
-        for order, context in enumerate(found):
-            at = slots(context, node, self.bits)
-            zeros, ones = (self.tables[order, b][at].astype(np.float32) for b in (0, 1))
-            if seen:
-                zeros, ones = np.maximum(zeros - (one == 0), 0), np.maximum(ones - one, 0)
-            odds[order] = np.log((ones + 0.02) / (zeros + 0.02))
-            known += zeros + ones >= 2
-        gate = known * 4 + np.minimum(place, 3)
-        odds = np.clip(odds, -12, 12)
-        mixed = np.clip(np.einsum("kn,nk->n", odds, self.weights[gate].astype(np.float32)), -14, 14)
-        p = 1 / (1 + np.exp(-mixed.astype(np.float64)))
-        step = np.clip(mixed * 1.5 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
-        refined = self.hits[i, 1][step] / (self.hits[i, 0][step] + self.hits[i, 1][step])
-        return 0.75 * p + 0.25 * refined, p, one, odds, gate, step
-
-    def learn(self, column: pa.Array, rate: float = 0.02, batch: int = 4096) -> None:
-        """Go through ``column`` once, bit by bit in small batches."""
-        for data, _, place in spelled(column):
-            found = contexts(data, place)
-            for low in range(0, len(data), batch):
-                cut = slice(low, low + batch)
-                for i in range(8):
-                    _, p, one, odds, gate, step = self.predict(data[cut], place[cut], [c[cut] for c in found], i, True)
-                    wrong = (one - p) * odds
-                    n = np.maximum(np.bincount(gate, minlength=GATES), 1)
-                    for k in range(len(ORDERS)):
-                        self.weights[:, k] += rate * np.bincount(gate, wrong[k], GATES) / np.sqrt(n)
-                    for b in (0, 1):
-                        self.hits[i, b] += np.bincount(step[one == b], minlength=STEPS)
-
-    def price(self, column: pa.Array) -> np.ndarray:
-        """log10 of the spelling probability of each word."""
-        out = []
-        for data, word, place in spelled(column):
-            found = contexts(data, place)
-            bits = np.zeros(len(data))
-            for i in range(8):
-                p, _, one, *_ = self.predict(data, place, found, i, False)
-                bits += np.log10(np.where(one == 1, p, 1 - p))
-            out.append(np.bincount(word, bits))
-        return np.concatenate(out) if out else np.empty(0)
+        self.refined = np.tile(centre.astype(np.float32), (8, 1)) if refined is None else refined
+
+    def look_up(self, found: np.ndarray, data: np.ndarray, taught: bool) -> np.ndarray:
+        """Odds for the bits of each byte, with room for the text's own; ``taught``: leave the byte itself out of the counts."""
+        halves, nodes, ones = slots(found, data, self.bits), NODES[data], BITS[data]
+        odds = np.zeros((*data.shape, 8, INPUTS), np.int8)
+        for half, at in enumerate(halves):
+            cut = slice(4 * half, 4 * half + 4)
+            for k in range(CONTEXTS):
+                places = at[k][..., None] + nodes[..., cut]
+                if taught:
+                    odds[..., cut, k] = np.where(ones[..., cut], self.odds[2, k].take(places), self.odds[1, k].take(places))
+                else:
+                    odds[..., cut, k] = self.odds[0, k].take(places)
+        return odds * np.float32(MOST_ODDS / 127)
+
+    def read(self, column: pa.Array, rate: float = RATE, taught: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of the probability of each text, and what the texts have learned.
+
+        The second array has for each bit and gate the sums over the texts of
+        the last weights and refining table, by use, and the uses.
+        """
+        scores = np.zeros(len(column))
+        learned = np.zeros((8, GATES, INPUTS + STEPS + 1))
+        for data, sizes, rows in pieces(column):
+            found, starts, n = contexts(data, sizes), np.cumsum(sizes) - sizes, len(sizes)
+            weights = np.tile(self.weights.reshape(-1, INPUTS), (n, 1))
+            refined = np.tile(self.refined.ravel(), n)
+            uses, own = np.zeros(len(weights)), np.zeros(n * OWN_CLASSES * 256, np.float32)
+            gates, steps = np.arange(n * 8).reshape(n, 8) * GATES, np.arange(n * 8) * STEPS
+            for low in range(0, int(sizes[0]), SPAN):
+                # The texts that still have a byte at each place stand in front.
+                live = np.searchsorted(-sizes, -np.arange(low, min(low + SPAN, sizes[0])), side="left")
+                m = int(live[0])
+                at = np.minimum(starts[:m] + low + np.arange(len(live))[:, None], starts[:m] + sizes[:m] - 1)
+                odds, ones = self.look_up(found[:, at], data[at], taught), BITS[data[at]].astype(np.float32)
+                sure = np.abs(odds[..., CONTEXTS - 2:CONTEXTS])
+                sure = sum((sure > s for s in SURE), np.zeros(sure.shape, np.int64))
+                gate = gates[:m] + sure[..., 0] * (len(SURE) + 1) + sure[..., 1]
+                last = np.where(at == starts[:m], 0, data[at - 1]).astype(np.int64) % OWN_CLASSES
+                owned = ((np.arange(m) * OWN_CLASSES + last) * 256)[..., None] + TREE[data[at]]
+                chance = np.ones(ones.shape, np.float32)
+                for t, k in enumerate(live.tolist()):
+                    x, one, g = odds[t, :k].reshape(-1, INPUTS), ones[t, :k].ravel(), gate[t, :k].ravel()
+                    at_own = owned[t, :k].ravel()
+                    x[:, -1] = o = own.take(at_own)
+                    own[at_own] = o + np.float32(OWN_RATE) * (one - 1 / (1 + np.exp(-o)))
+                    w = weights.take(g, axis=0)
+                    mixed = np.minimum(np.maximum(np.einsum("kn,kn->k", x, w), -14), 14)
+                    p = 1 / (1 + np.exp(-mixed))
+                    weights[g] = w + (np.float32(rate) * (one - p))[:, None] * x
+                    step = steps[:8 * k] + np.minimum(np.maximum(mixed * 1.5 + STEPS / 2, 0), STEPS - 1).astype(np.int64)
+                    q = refined.take(step)
+                    refined[step] = q + (one - q) * np.float32(0.02)
+                    p = 0.75 * p + 0.25 * q
+                    chance[t, :k] = np.where(one == 1, p, 1 - p).reshape(k, 8)
+                    if taught:
+                        uses[g] += 1
+                scores[rows[:m]] += np.log10(chance).sum(axis=(0, 2), dtype=np.float64)
+            if taught:
+                uses = uses.reshape(n, 8, GATES, 1)
+                learned[..., :INPUTS] += (weights.reshape(n, 8, GATES, INPUTS) * uses).sum(axis=0)
+                learned[..., INPUTS:-1] += np.einsum("nbs,nbg->bgs", refined.reshape(n, 8, STEPS), uses[..., 0])
+                learned[..., -1:] += uses.sum(axis=0)
+        return scores, learned
+
+    def started(self, learned: np.ndarray) -> Mixer:
+        """A mixer that starts from the mean of what texts have learned."""
+        uses = learned[..., -1:]
+        weights = np.where(uses > 0, learned[..., :INPUTS] / np.maximum(uses, 1), self.weights)
+        over = learned[..., INPUTS:].sum(axis=1)
+        refined = np.where(over[:, -1:] > 0, over[:, :-1] / np.maximum(over[:, -1:], 1), self.refined)
+        return Mixer(self.odds, weights.astype(np.float32), refined.astype(np.float32))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -193,94 +283,71 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def discount(once: int, twice: int) -> float:
-    """The part of each word's count that goes to words not seen (absolute discounting)."""
-    return min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-
-
-def price_words(counts: DataFrame, topics: int) -> tuple[DataFrame, int]:
-    """Every word of ``counts`` with its prices, and the number of tokens taught.
-
-    ``counts`` has ``word``, ``n`` (its training tokens, 0 if only scored) and
-    ``n0, n1, ...``, its tokens in each topic.  ``base`` is the add-one
-    estimate of its log10 probability; ``price0, price1, ...`` are the model's
-    in each topic: the topic's own counts, behind them those of all texts,
-    behind them the spelling.
-    """
-    names = ["n", *[f"n{t}" for t in range(topics)]]
-    row = counts.agg(*[f(F.col(c)) for c in names for f in (
-        lambda n: F.coalesce(F.sum(n), F.lit(0)), lambda n: F.count_if(n > 0),
-        lambda n: F.count_if(n == 1), lambda n: F.count_if(n == 2))]).first()
-    figures = [(row[i], row[i + 1], discount(row[i + 2], row[i + 3])) for i in range(0, len(row), 4)]
-    taught = counts.where("n > 0")
-    mixer = Mixer(bit_counts(taught))
-    some = taught.orderBy(F.xxhash64("word"), "word").limit(MIXER_WORDS).select("word").toArrow()
-    mixer.learn(some["word"].combine_chunks())
-    shared = counts.sparkSession.sparkContext.broadcast((mixer.tables, mixer.weights, mixer.hits))
-
-    def price(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = Mixer(*shared.value)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(learned.price(batch.column(0)))],
-                                             names=["word", *names, "behind"])
-
-    def over(n: str, tokens: int, distinct: int, off: float, behind: str) -> Column:
-        """log10 of the discounted count plus the freed share of what stands behind it."""
-        if not tokens:
-            return F.col(behind)
-        share = off * distinct / tokens
-        seen = F.log10((F.col(n) - off) / tokens + share * F.pow(F.lit(10.0), F.col(behind)))
-        # Without a count the sum is a product, which stays finite for very long words.
-        return F.when(F.col(n) > 0, seen).otherwise(F.col(behind) + float(np.log10(share)))
-
-    tokens, distinct, _ = figures[0]
-    priced = counts.select("word", *names).mapInArrow(price, ", ".join(["word string", *[f"{c} long" for c in names], "behind double"]))
-    priced = priced.withColumn("price", over("n", *figures[0], "behind"))
-    return materialize(priced.select(
-        "word", "n", F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base"),
-        *[over(f"n{t}", *figures[t + 1], "price").alias(f"price{t}") for t in range(topics)]), "word_prices"), tokens
-
-
-def score_documents(docs: DataFrame, topic: str = "lang") -> DataFrame:
+def trained_mixer(texts: DataFrame, distinct: int) -> Mixer:
+    """The mixer taught by all of ``texts`` (``spelled``), with tables for ``distinct`` words."""
+    bits = min(max((distinct * SLOTS_A_WORD).bit_length(), TABLE_BITS[0]), TABLE_BITS[1])
+    mixer = Mixer(bit_odds(texts, bits))
+    shared = texts.sparkSession.sparkContext.broadcast(mixer.odds)
+    seen = 0
+    for _ in range(ROUNDS):
+        weights, refined = mixer.weights, mixer.refined
+
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start = Mixer(shared.value, weights, refined)
+            for batch in batches:
+                _, learned = start.read(rows_of_texts(batch.column(0)), START_RATE, True)
+                yield pa.RecordBatch.from_arrays([pa.array([learned.tobytes()])], names=["learned"])
+
+        learned = np.zeros((8, GATES, INPUTS + STEPS + 1))
+        for row in texts.select("spelled").mapInArrow(learn, "learned binary").collect():
+            learned += np.frombuffer(row["learned"]).reshape(learned.shape)
+        mixer = mixer.started(learned)
+        seen += learned[..., -1].sum() / 8
+        if not seen or seen >= LEARN_BYTES:
+            break
+    return mixer
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """Score every text under the model and under add-one word counts.
 
-    The model knows the most frequent values of ``topic`` among the training
-    texts (all others are one more).  A text is scored under every topic, and
-    the topics are weighed by their share of the training texts, so the
-    text's own ``topic`` is never read.
-
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (seen in training), ``train_tokens``, ``base_score`` and
     ``score`` (log10 probabilities; see :func:`bits_per_byte`).  A null text is empty: only its end is scored.  Rows that share an id count as one
     document.
     """
     taught = ~held_out(F.col("doc_id"))
-    sizes = docs.where(taught).groupBy(F.col(topic).alias("topic")).count().orderBy(F.desc("count"), "topic").limit(TOPICS).collect()
-    topics = [r["topic"] for r in sizes if r["topic"] is not None]
-    of_topic = F.coalesce(F.array_position(F.array(*map(F.lit, topics)), F.col(topic)), F.lit(0)) if topics else F.lit(0)
-    tokens = docs.select("doc_id", F.when(taught, of_topic).otherwise(-1).cast("int").alias("topic"),
-                         F.explode(F.array_append(words(fold(F.col("text"))), F.lit(""))).alias("word"))
-    n_topics = len(topics) + 1
-    counts = tokens.groupBy("word").agg(F.count_if(F.col("topic") >= 0).alias("n"),
-                                        *[F.count_if(F.col("topic") == t).alias(f"n{t}") for t in range(n_topics)])
-    priced, total = price_words(materialize(counts, "word_counts"), n_topics)
-    prices = [f"price{t}" for t in range(n_topics)]
-    columns = ["n_tokens", "n_known", "base_score", *prices]
+    split = words(fold(F.col("text")))
+    tokens = docs.select("doc_id", taught.alias("taught"), F.explode(F.array_append(split, F.lit(""))).alias("word"))
+    counts = materialize(tokens.groupBy("word").agg(F.count_if("taught").alias("n")), "word_counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    priced = counts.withColumn("base", F.log10((F.col("n") + 1) / F.lit(float(total + distinct + 1))))
+
+    # Frequent words (few by proof) are priced in place, the rest in a join.
     frequent = priced.where(F.col("n") * FREQUENT >= max(total, 1))
-    sums = [F.count(F.lit(1)).alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_known"),
-            F.sum("base").alias("base_score"), *[F.sum(p).alias(p) for p in prices]]
+    sums = [F.count(F.lit(1)).alias("n_tokens"), F.count_if(F.col("n") > 0).alias("n_known"), F.sum("base").alias("base_score")]
     tokens = tokens.select("doc_id", "word")
     often = tokens.join(F.broadcast(frequent), "word").groupBy("doc_id").agg(*sums)
     seldom = (tokens.join(F.broadcast(frequent.select("word")), "word", "left_anti")
               .join(priced, "word").groupBy("doc_id").agg(*sums))
-    summed = often.unionByName(seldom).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns])
-    texts = dict(docs.where(taught).groupBy(of_topic.cast("int")).count().collect())
-    weights = [float(np.log10((texts.get(t, 0) + 0.5) / (sum(texts.values()) + 0.5 * n_topics))) for t in range(n_topics)]
-    under = [F.col(p) + F.lit(w) for p, w in zip(prices, weights)]
-    best = F.greatest(*under) if len(under) > 1 else under[0]
-    score = best + F.log10(sum((F.pow(F.lit(10.0), u - best) for u in under), F.lit(0.0)))
+
+    texts = docs.select("doc_id", F.concat(F.array_join(split, " "), F.lit("\n")).alias("spelled"))
+    mixer = trained_mixer(texts.where(taught), distinct)
+    shared = docs.sparkSession.sparkContext.broadcast((mixer.odds[:1], mixer.weights, mixer.refined))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = Mixer(*shared.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(learned.read(batch.column(1))[0])], names=["doc_id", "score"])
+
+    scored = texts.mapInArrow(score, StructType([docs.schema["doc_id"], StructField("score", DoubleType())]))
+    columns = ["n_tokens", "n_known", "base_score", "score"]
+    nothing = F.lit(None)
+    summed = (often.unionByName(seldom).withColumn("score", nothing.cast("double"))
+              .unionByName(scored.select("doc_id", *[nothing.alias(c) for c in columns[:3]], "score"))
+              .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in columns]))
     return summed.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-                         F.lit(total).cast("long").alias("train_tokens"), "base_score", score.alias("score"))
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def bits_per_byte(score: Column, text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -110,14 +111,35 @@ def test_scores(spark):
     assert sum(rows[i]["score"] for i in unseen) > sum(rows[i]["base_score"] for i in unseen)
 
 
+def small_mixer(texts: list[str]) -> bit_mixing.Mixer:
+    tables = np.zeros((bit_mixing.CONTEXTS, 1 << 12, 2), np.uint32)
+    bit_mixing.count_bits(tables, pa.array(texts))
+    mixer = bit_mixing.Mixer(np.stack([bit_mixing.stored_odds(t) for t in tables], axis=1))
+    return mixer.started(mixer.read(pa.array(texts), taught=True)[1])
+
+
 def test_spelling_probabilities_add_up():
     """Over all bytes that can follow, the model's probabilities sum to one."""
-    mixer = bit_mixing.Mixer(np.random.default_rng(0).integers(0, 9, (len(bit_mixing.ORDERS), 2, 1 << 12)).astype(np.uint32))
-    mixer.learn(pa.array(["abc", "abd", "b"] * 50))
-    data, place = np.arange(256, dtype=np.uint8), np.zeros(256, np.int64)
-    found = bit_mixing.contexts(np.zeros(256, np.uint8), place)
-    chance = np.ones(256)
-    for i in range(8):
-        p, _, one, *_ = mixer.predict(data, place, found, i, False)
-        chance *= np.where(one == 1, p, 1 - p)
-    assert chance.sum() == pytest.approx(1)
+    mixer = small_mixer(["abc", "abd", "b"] * 50)
+    for before in (b"", b"ab", b"b a"):
+        scores, _ = mixer.read(pa.array([before, *[before + bytes([b]) for b in range(256)]]))
+        assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_mixer_learns_while_it_reads():
+    mixer = small_mixer(["abc", "abd", "b"] * 50)
+    text = pa.array(["abd" * 300])
+    assert mixer.read(text)[0][0] > mixer.read(text, rate=0)[0][0]
+    both, _ = mixer.read(pa.array(["abc b", "", "abd" * 300]))
+    assert both[2] == pytest.approx(mixer.read(text)[0][0]) and both[1] == 0
+
+
+def test_word_order_counts(spark):
+    """The same words in an order never seen are less likely."""
+    texts = ["kalo mirten sura tenka"] * 40
+    held = [i for i in range(40, 80) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    rows = [*enumerate(texts), (held[0], texts[0]), (held[1], "tenka sura mirten kalo")]
+    scores = {r["doc_id"]: r for r in bit_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    known, turned = (scores[i] for i in held)
+    assert known["base_score"] == pytest.approx(turned["base_score"])
+    assert known["score"] > turned["score"] + 1
