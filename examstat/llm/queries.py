@@ -12,6 +12,7 @@ from examstat.llm import (
     main_text,
     mixing,
     quality,
+    repeated_spans,
     sharding,
     similar_texts,
     warc,
@@ -70,3 +71,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.document_shards(read(spark, folder, "documents"))
+
+
+def repeated_word_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to long word sequences that occur earlier."""
+    return repeated_spans.span_digests(read(spark, folder, "documents"))

@@ -15,8 +15,9 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 21
 
 _random = np.random.default_rng(20240229)
-_BYTE = _random.integers(0, 2 ** 64, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]  # A to Z count as a to z
+EXACT = _random.integers(0, 2 ** 64, 256, dtype=np.uint64)
+FOLDED = EXACT.copy()
+FOLDED[65:91] = FOLDED[97:123]  # A to Z count as a to z
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -30,8 +31,11 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in ``data`` and the text it belongs to."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, letters: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in ``data`` and the text it belongs to.
+
+    ``letters`` has a number for each byte value: ``FOLDED`` or ``EXACT``.
+    """
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_SPACE[data]
     begins = inside.copy()
@@ -47,7 +51,7 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     power = np.full(int(place.max()) + 1, np.uint64(0xD6E8FEB86659FD93))
     power[0] = 1
     np.multiply.accumulate(power, out=power)
-    sums = np.add.reduceat(_BYTE[data[at]] * power[place], np.searchsorted(at, begin))
+    sums = np.add.reduceat(letters[data[at]] * power[place], np.searchsorted(at, begin))
     return mixed(sums), np.searchsorted(starts, begin, side="right") - 1
 
 
@@ -65,7 +69,7 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + PIECE_BYTES, side="right")) - 1)
         high = min(high, len(column))
-        hashes, text = _word_hashes(data[offsets[low]:offsets[high]], offsets[low:high] - offsets[low])
+        hashes, text = word_hashes(data[offsets[low]:offsets[high]], offsets[low:high] - offsets[low])
         bounds = np.searchsorted(text, np.arange(high - low + 1))
         windows = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
         for k in range(n):
