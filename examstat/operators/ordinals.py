@@ -1,66 +1,46 @@
-"""Dense 1-based line ordinals without a single-task window.
-
-A line's ordinal is its rank by a unique order column (the line number).  A
-global ``row_number()`` would pull every row into one task, and
-``monotonically_increasing_id`` is not dense.  Instead the value range is cut
-into blocks at approximate quantiles of the order column, so every block holds
-about the same number of rows whatever the key distribution:
-
-1. one small action computes the block boundaries (as many values as blocks);
-2. per-block row counts are aggregated with map-side combine, and a running
-   sum over that table (one row per block, so its size is bounded by the block
-   count) gives each block's offset;
-3. the offsets are broadcast back and a ``row_number`` within each block adds
-   the position inside it.
-
-The boundaries become literals of the plan, so recomputing any partition after
-an executor loss yields the same ordinals.
+"""Dense 1-based line ordinals without moving the lines.
+
+A line's ordinal is its rank by a unique order column (the line number).  Line
+numbers are mostly unbroken, and then the ordinal is the number less a
+constant.  Where numbers are missing, only the numbers themselves are
+shuffled: blocks of the number range are sorted to find where each unbroken
+stretch begins and how many lines come before it.  That small table is joined
+to the lines, which stay where they are as long as it can be broadcast.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Numbers in a block; it bounds the stretches that a line is compared with.
+BLOCK_WIDTH = 1 << 13
 
-def _with_block(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
-    """Add ``_block``: the number of bounds <= the order value.
-
-    A binary search over the bounds in the JVM (``Bucketizer``), so each row
-    costs about log2(blocks) comparisons however many blocks there are.
-    """
-    if not bounds:
-        return df.withColumn("_block", F.lit(0).cast("bigint"))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket")
-    tagged = bucketizer.transform(df.withColumn("_order", F.col(order_col).cast("double")))
-    return tagged.withColumn("_block", F.col("_bucket").cast("bigint")).drop("_order", "_bucket")
 
-
-def default_block_count(df: DataFrame, order_col: str) -> int:
-    """Blocks for the rows of ``df``: their number and their size both grow with the root of the rows."""
-    return max(2, math.isqrt(df.select(order_col).count()) // 8)
+def _stretches(numbers: DataFrame) -> DataFrame:
+    """Per ``_block`` the unbroken stretches of ``_x``: first number and what to add for the ordinal."""
+    order = Window.partitionBy("_block").orderBy("_x")
+    ranked = numbers.select("*", F.row_number().over(order).alias("_rank"), F.lag("_x").over(order).alias("_last"))
+    begins = ranked.where(F.col("_last").isNull() | (F.col("_last") + 1 < F.col("_x")))
+    sizes = numbers.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    stretch = F.struct("_x", (F.col("_offset") + F.col("_rank") - F.col("_x")).alias("_add"))
+    return begins.join(offsets, "_block").groupBy("_block").agg(F.sort_array(F.collect_list(stretch)).alias("_stretches"))
 
 
 def with_ordinal(df: DataFrame, order_col: str, name: str, blocks: int | None = None) -> DataFrame:
-    """Add ``name`` = rank of ``order_col`` (unique, non-null), from 1."""
-    n_blocks = blocks or default_block_count(df, order_col)
-    if n_blocks == 1:
-        # One block: only for small fixed-size tables (the item extract).
-        return df.withColumn(name, F.row_number().over(Window.orderBy(order_col)).cast("bigint"))
-    probs = [i / n_blocks for i in range(1, n_blocks)]
-    # Boundaries only balance the blocks; ranks stay exact whatever their
-    # accuracy, so a coarse summary (size about the block count) suffices.
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (2 * n_blocks)) if probs else []
-    bounds = sorted(set(float(b) for b in bounds))
-    tagged = _with_block(df, order_col, bounds)
-    counts = tagged.groupBy("_block").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_block").orderBy(order_col)
-    return (tagged.join(F.broadcast(offsets), "_block")
-            .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_block", "_offset"))
+    """Add ``name`` = rank of ``order_col`` (unique, non-null whole numbers), from 1.
+
+    ``blocks`` sets the number of blocks of the number range, instead of their width.
+    """
+    x = F.col(order_col)
+    low, high, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
+    if not n or high - low + 1 == n:
+        return df.withColumn(name, (x - F.lit(low or 0) + 1).cast("bigint"))
+    width = -(-(high - low + 1) // blocks) if blocks else BLOCK_WIDTH
+    block = F.floor((x - F.lit(low)) / F.lit(width)).alias("_block")
+    stretches = _stretches(df.select(x.alias("_x"), block))
+    reached = F.filter("_stretches", lambda s: s["_x"] <= x)
+    return (df.select("*", block).join(stretches, "_block")
+            .withColumn(name, (x + F.element_at(reached, -1)["_add"]).cast("bigint")).drop("_block", "_stretches"))

@@ -67,3 +67,33 @@ def pearson(x: Column, y: Column) -> Column:
 def right_closed_bins(x: Column, lo: float, width: float) -> Column:
     """1-based index of the right-closed bin ``(lo + (i-1)w, lo + iw]`` holding ``x``."""
     return F.ceil((x - F.lit(lo)) / F.lit(width)).cast("bigint")
+
+
+def value_at_rank(df: DataFrame, value: str, rank: int, cuts: int = 200) -> float:
+    """The ``rank``-th smallest ``value`` (from 1, equal values each counting), exactly and without a sort.
+
+    Approximate quantiles cut the values into ranges; one pass counts the rows
+    at and below each cut, which either names the value or leaves one range to
+    look into.  So few rounds are needed, and only counts reach the driver.
+    """
+    x, below = F.col(value), 0
+    while True:
+        points = sorted(set(df.approxQuantile(value, [i / cuts for i in range(cuts + 1)], 1 / (2 * cuts))))
+        if not points:
+            raise ValueError(f"there is no value of rank {rank}")
+        counts = df.agg(*[F.count(F.when(x < p, 1)).alias(f"l{i}") for i, p in enumerate(points)],
+                        *[F.count(F.when(x == p, 1)).alias(f"e{i}") for i, p in enumerate(points)]).first()
+        low = high = None
+        for i, point in enumerate(points):
+            before = below + counts[f"l{i}"]
+            if before < rank <= before + counts[f"e{i}"]:
+                return point
+            if before + counts[f"e{i}"] < rank:
+                low = i
+            elif high is None:
+                high = i
+        if low is not None:
+            below += counts[f"l{low}"] + counts[f"e{low}"]
+            df = df.where(x > points[low])
+        if high is not None:
+            df = df.where(x < points[high])

@@ -76,7 +76,7 @@ def student_theta_estimates(m: Model) -> DataFrame:
     """
     items = m.item_prova.where((F.col("item_mantido") == 1) & F.col("parametro_b").isNotNull())
     given = {r["co_item"]: r["parametro_b"] for r in items.select("co_item", "parametro_b").collect()}
-    students = _with_pattern(answered_items(m.student_vectors(), m.composicao, items))
+    students = _with_pattern(answered_items(m.student_vectors(), m.placements, items))
     # Written once because both the groups and the final join read it.
     students = materialize(students.select("co_estudante", "items", "n", "r"), "theta_students")
     solved = lookup(group_abilities(_groups(students), given).select("items", "r", "theta"))
@@ -114,7 +114,7 @@ def calibrate(m: Model) -> tuple[DataFrame, DataFrame | None, dict[int, float],
     are no groups and no difficulties when nothing survives the pruning.
     """
     items = m.item_prova.where(F.col("item_mantido") == 1).select("co_item")
-    students = materialize(answered_items(m.student_vectors(keyed=False), m.composicao, items).select("answers"),
+    students = materialize(answered_items(m.student_vectors(keyed=False), m.placements, items).select("answers"),
                            "rasch_students")
     used, totals = _prune(students, [r["co_item"] for r in items.collect()])
     if not totals:

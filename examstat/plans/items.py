@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examstat.operators.stats import pearson
 from examstat.plans.model import Model, model_query
 
 
@@ -29,13 +28,24 @@ def item_correct_rates(m: Model) -> DataFrame:
 
 @model_query
 def item_point_biserial(m: Model) -> DataFrame:
-    """Correlation of item correctness with the overall score, beside the given value."""
-    rows = m.answers(keep=("nt_ger",))
-    both = F.col("acerto").isNotNull() & F.col("nt_ger").isNotNull()
-    acerto = F.when(both, F.col("acerto").cast("double"))
-    score = F.when(both, F.col("nt_ger"))
-    per_item = rows.groupBy("co_item").agg(F.count(F.when(both, F.lit(1))).alias("n"),
-                                           pearson(acerto, score).alias("r_pb"))
+    """Correlation of item correctness with the overall score, beside the given value.
+
+    Correctness is 0 or 1, so the scores of the right and of the wrong answers,
+    each by number, mean and variance, determine it.  It is NULL where answers
+    or scores do not vary.
+    """
+    def of(value: int) -> list:
+        score = F.when(F.col("acerto") == value, F.col("nt_ger"))
+        return [F.count(score).alias(f"n{value}"), F.avg(score).alias(f"m{value}"), F.var_pop(score).alias(f"v{value}")]
+
+    score = F.when(F.col("acerto").isNotNull(), F.col("nt_ger"))
+    n = F.col("n0") + F.col("n1")
+    apart = F.col("m1") - F.col("m0")
+    between = F.col("n0") * F.col("n1") / (n * n)
+    variance = (F.col("n0") * F.col("v0") + F.col("n1") * F.col("v1")) / n + between * apart * apart
+    per_item = m.answers(keep=("nt_ger",)).groupBy("co_item").agg(
+        *of(0), *of(1), (F.min(score) < F.max(score)).alias("varies")).select(
+        "co_item", n.alias("n"), F.when(F.col("varies"), apart * F.sqrt(between / variance)).alias("r_pb"))
     given = m.item_prova.select("co_item", F.col("cor_bisserial").alias("cor_bisserial_dado"))
     return per_item.join(given, "co_item", "left").select("co_item", "n", "r_pb", "cor_bisserial_dado")
 

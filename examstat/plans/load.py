@@ -1,142 +1,67 @@
 """The whole load: raw extracts to a validated, written model.
 
-Layout of a model store (``root``):
-
-- ``root/v=<run>/<table>``: the eleven tables of one load, Parquet, with the
-  declared column types;
-- ``root/_CURRENT``: a small text file naming the run that readers use.
-
-A load writes a new ``v=<run>`` folder, checks it, and only then points
-``_CURRENT`` at it (write to a temporary file, then rename), so readers never
-see a half-written model and a failed strict load leaves the previous model in
-place.  Ordinals are computed once and checkpointed, so the three fact tables
-share their keys and a rerun yields identical tables.
+A load writes a new version into a store (see :mod:`examstat.plans.store`),
+checks it, and only then makes it current, so readers never see a half-written
+model and a failed strict load leaves the previous model in place.  The lines
+are parsed and numbered once and written, so the fact tables share their keys
+and a rerun yields identical tables.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examstat.plans.model import (
-    MODEL_SCHEMAS,
     MODEL_TABLES,
     ExamModel,
     Model,
     conform,
-    explode_responses,
     lookup,
+    stored_items,
+    stored_students,
     with_optional,
 )
 from examstat.plans.normalize import build_curso_with_stubs, missing_courses
 from examstat.plans.quality import BLOCKING_KINDS, integrity_report
+from examstat.plans.store import Store, StoredModel, row_counts, write_students
 from examstat.session import work_dir
 from examstat.sources.raw import read_release, require_columns
+from examstat.sources.workbook import read_lookup_sheet
 
 log = logging.getLogger(__name__)
 
-CURRENT_MARKER = "_CURRENT"
+# Where a release keeps its municipality names.
+DICTIONARY_FILES = "Dicion*.xlsx"
+MUNICIPALITY_SHEET = "MUNICÍPIOS"
 
 
 class IntegrityError(RuntimeError):
     """A strict load found blocking rule violations; nothing was published."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` atomically (temporary file, then rename)."""
-    fs, target, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    # One step that replaces the old file; it raises if it fails.
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri() if target.toUri().getScheme() else fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(tmp, target, options)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line.strip() if line else None
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (a failed strict load's staging)."""
-    fs, target, _ = _fs(spark, path)
-    if fs.exists(target):
-        fs.delete(target, True)
-
-
-class StoredModel(Model):
-    """The model as written by :func:`load_model`, read with declared schemas."""
-
-    def __init__(self, spark: SparkSession, root: str, run: str | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.run = run or _read_text(spark, f"{self.root}/{CURRENT_MARKER}")
-        if not self.run:
-            raise FileNotFoundError(f"no published model under {root}")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/v={self.run}/{table}"
-
-    def table(self, name: str) -> DataFrame:
-        schema = ", ".join(f"{c} {t}" for c, t in MODEL_SCHEMAS[name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
-
-    def answers(self, keep: tuple = (), with_placement: bool = False) -> DataFrame:
-        """Answer rows; read from the stored answer strings if the load left the answers out."""
-        if not self.table("resposta").isEmpty():
-            return super().answers(keep, with_placement)
-        students = self.student_vectors()
-        if keep:
-            students = students.join(self.table("notas").select("co_nota", *keep), "co_nota")
-        return explode_responses(students, self.table("composicao"), keep=keep, with_placement=with_placement)
-
-    def __getattr__(self, name: str):
-        if name in MODEL_SCHEMAS:
-            return self.table(name)
-        raise AttributeError(name)
-
-
 def build_tables(m: ExamModel, responses: bool = False, stub_courses: bool = False) -> dict[str, DataFrame]:
-    """The eleven tables of a load, facts read from materialised keyed lines.
+    """The tables of a load, facts read from materialised keyed lines; ``resposta`` only with ``responses``.
 
     ``stub_courses`` appends a placeholder course (NULL attributes) for every
     course that performance lines cite but the course extract lacks.
     """
     m.checkpoint_keys()
-    tables = {t: conform(m.table(t), t) for t in MODEL_TABLES if t != "resposta"}
+    tables = {t: conform(m.table(t), t) for t in MODEL_TABLES if t not in ("estudante", "item_prova", "resposta")}
+    # Students and items keep what a later refresh compares new lines with.
+    tables["estudante"], tables["item_prova"] = stored_students(m), stored_items(m.item_lines)
     if stub_courses:
         tables["curso"] = conform(build_curso_with_stubs(m), "curso")
     if responses:
-        tables["resposta"] = conform(explode_responses(m.student_vectors(), m.composicao), "resposta")
-    else:
-        schema = ", ".join(f"{c} {t}" for c, t in MODEL_SCHEMAS["resposta"])
-        tables["resposta"] = m.spark.createDataFrame([], schema)
+        tables["resposta"] = conform(m.resposta, "resposta")
     return tables
 
 
 def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
-               responses: bool = False, profiles: bool = True, stub_courses: bool = False) -> StoredModel:
+               responses: bool = False, profiles: bool = True, stub_courses: bool = False,
+               edition: str | None = None) -> StoredModel:
     """Build the model from the raw extracts under ``root`` and publish it in ``out``.
 
     Dimensions are written before facts.  The integrity rules run on the
@@ -144,22 +69,34 @@ def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
     domain violation raises :class:`IntegrityError` and the previous model
     stays current.  ``stub_courses`` adds placeholder courses for codes that
     candidates cite but the course extract lacks (exempt from the course
-    NOT NULL rules), so those candidates join their course.
+    NOT NULL rules), so those candidates join their course.  Models of several
+    ``edition`` names are kept side by side in ``out``.
     """
-    return publish_model(ExamModel.from_folder(spark, root, profiles=profiles), out, strict, responses, stub_courses)
+    return publish_model(ExamModel.from_folder(spark, root, profiles=profiles), out, strict, responses, stub_courses,
+                         edition)
 
 
-def load_release(spark: SparkSession, root: str, names: DataFrame, out: str | None = None,
-                 strict: bool = False, encoding: str = "UTF-8") -> StoredModel:
-    """Load the text files of an official release into a model published in ``out``.
+def release_model(spark: SparkSession, root: str, names: DataFrame | None = None, encoding: str = "UTF-8") -> ExamModel:
+    """The model of an official release, derived from its text files.
 
-    ``root`` holds the extracted files at any depth and ``names`` the rows of
-    the municipality sheet.  Profiles, course registry and development index
-    are no part of a release, so their columns stay NULL.  A missing file or
-    column raises before anything is written.
+    ``root`` holds the extracted files at any depth.  Municipality names come
+    from ``names``, the rows of the municipality sheet, or else from the
+    dictionary workbook among the files; without either, places have no name.
+    Profiles, course registry and development index are no part of a release,
+    so their columns stay NULL.  A missing file or column raises at once.
     """
-    extracts = with_optional(spark, require_columns(read_release(spark, root, encoding)) | {"planilha_municipios": names})
-    return publish_model(ExamModel(spark, extracts), out or work_dir(spark, "exam_model"), strict)
+    extracts = require_columns(read_release(spark, root, encoding))
+    if names is None:
+        names = read_lookup_sheet(spark, root, DICTIONARY_FILES, MUNICIPALITY_SHEET)
+    return ExamModel(spark, with_optional(spark, extracts | {"planilha_municipios": names}))
+
+
+def load_release(spark: SparkSession, root: str, names: DataFrame | None = None, out: str | None = None,
+                 strict: bool = False, encoding: str = "UTF-8", responses: bool = False,
+                 edition: str | None = None) -> StoredModel:
+    """Load an official release (see :func:`release_model`) into a model published in ``out``."""
+    return publish_model(release_model(spark, root, names, encoding), out or work_dir(spark, "exam_model"), strict,
+                         responses, edition=edition)
 
 
 def released_students(m: Model) -> DataFrame:
@@ -176,38 +113,37 @@ def released_students(m: Model) -> DataFrame:
 
 
 def publish_model(m: ExamModel, out: str, strict: bool = False, responses: bool = False,
-                  stub_courses: bool = False) -> StoredModel:
-    """Write the tables of ``m`` as a new run in ``out``, check them, then make the run current."""
-    spark = m.spark
-    tables = build_tables(m, responses=responses, stub_courses=stub_courses)
-    run = uuid.uuid4().hex
-    staged = StoredModel.__new__(StoredModel)
-    staged.spark, staged.root, staged.run = spark, out.rstrip("/"), run
-    for name in MODEL_TABLES:
-        tables[name].write.mode("overwrite").parquet(staged.path(name))
+                  stub_courses: bool = False, edition: str | None = None) -> StoredModel:
+    """Write the tables of ``m`` as a new version in ``out``, check them, then make the version current.
+
+    The counts of the check stay with the returned model as ``violations``.  A
+    strict load that fails removes what it wrote; the previous model was never
+    touched.
+    """
+    store = Store(m.spark, out, edition)
+    version = store.next_version()
+    version.tables = {}
+    for name, rows in build_tables(m, responses=responses, stub_courses=stub_courses).items():
+        version.tables[name] = (write_students(store, version, rows) if name == "estudante"
+                                else [store.write(version, name, rows)])
+    pending = m.profiles_after_last_line()
+    version.tables["perfis_adiantados"] = [store.write(version, "perfis_adiantados", pending)]
+    version.applied = m.lines_read()
+    staged = StoredModel(m.spark, out, edition=edition, version=version)
     stubs = missing_courses(m) if stub_courses else None
-    report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs)
-    broken = report.where(F.col("n_violacoes") > 0).collect()
-    for row in broken:
-        log.warning("rule %s: %d violations", row["regra"], row["n_violacoes"])
-    blocking = [r for r in broken if r["regra"].split(":")[0] in BLOCKING_KINDS]
+    report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs).collect()
+    for row in report:
+        if row["n_violacoes"]:
+            log.warning("rule %s: %d violations", row["regra"], row["n_violacoes"])
+    blocking = [r for r in report if r["n_violacoes"] and r["regra"].split(":")[0] in BLOCKING_KINDS]
     if strict and blocking:
-        _remove_own(spark, f"{staged.root}/v={run}")
+        store.discard(version)
         raise IntegrityError("; ".join(f"{r['regra']}={r['n_violacoes']}" for r in blocking))
-    _write_text(spark, f"{staged.root}/{CURRENT_MARKER}", run)
+    store.publish(version)
     for row in row_counts(staged).collect():
         log.info("loaded %s: %d rows", row["tabela"], row["linhas"])
-    return StoredModel(spark, out, run)
-
-
-def row_counts(m: Model) -> DataFrame:
-    """``(tabela, linhas)`` for every model table, empty ones included."""
-    frames = [m.table(t).agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(t).alias("tabela"), "linhas")
-              for t in MODEL_TABLES]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    staged.violations = report
+    return staged
 
 
 def load_exam_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -253,11 +189,8 @@ def run_sql_example(spark: SparkSession, root: str, cutoff: float = 70.0) -> Dat
 
 
 def loaded_model_integrity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load the model with answers into ``out`` (default: a fresh folder), then
-    count the violations of every declared rule over the written tables.
-
-    The rules read each stored table several times; reading written tables
-    keeps every rule from rebuilding the model.
+    """Load the model with answers into ``out`` (default: a fresh folder) and
+    return the violations of every declared rule that the load counted.
     """
     stored = load_model(spark, root, out or work_dir(spark, "exam_model"), responses=True)
-    return integrity_report({t: stored.table(t) for t in MODEL_TABLES})
+    return spark.createDataFrame(stored.violations, "tabela string, regra string, n_violacoes bigint")

@@ -191,6 +191,18 @@ def parse_item_lines(parametros_itens: DataFrame) -> DataFrame:
     return with_ordinal(typed, "nu_linha", "co_item", blocks=1)
 
 
+def placements_of(item_lines: DataFrame) -> DataFrame:
+    """One row for each booklet and item with the item's position there."""
+    booklets = [F.struct(F.lit(k).cast("bigint").alias("co_caderno"), F.col(f"posicao_{k}").alias("posicao")) for k in (1, 2)]
+    return (item_lines.select("co_item", F.explode(F.array(*booklets)).alias("p"))
+            .select("p.co_caderno", "co_item", "p.posicao").where(F.col("posicao").isNotNull()))
+
+
+def stored_items(item_lines: DataFrame) -> DataFrame:
+    """``item_prova`` with the positions in both booklets, which a refresh needs for new booklets."""
+    return item_lines.select(*[F.col(c).cast(t).alias(c) for c, t in MODEL_SCHEMAS["item_prova"]], "posicao_1", "posicao_2")
+
+
 def municipality_names(planilha_municipios: DataFrame) -> DataFrame:
     """Code-to-name map from the municipality sheet; the last row per code wins.
 
@@ -270,6 +282,11 @@ class Model:
     def estudante_base(self) -> DataFrame:
         return self.table("estudante")
 
+    @property
+    def placements(self) -> DataFrame:
+        """Position of each item in the booklets, for reading answers."""
+        return self.table("composicao")
+
     def lines_with_profiles(self) -> DataFrame:
         """Students with demographics, scores and answer strings (1:1 joins)."""
         notas = self.table("notas").withColumnRenamed("co_nota", "_co_nota")
@@ -350,8 +367,9 @@ class ExamModel(Model):
         # same codes (padding, leading zeros) stay separate rows here and
         # merge again in the first-line aggregates, which take the minimum.
         raw = (self.raw["curso_linhas"].groupBy(*COURSE_CODE_COLUMNS)
-               .agg(F.min("nu_linha").alias("nu_linha"), F.count(F.lit(1)).alias("n_linhas")))
-        variants = parse_course_lines(raw, keep=("n_linhas",)).where(F.col("co_curso").isNotNull())
+               .agg(F.min("nu_linha").alias("nu_linha"), F.max("nu_linha").alias("ultima_linha"),
+                    F.count(F.lit(1)).alias("n_linhas")))
+        variants = parse_course_lines(raw, keep=("ultima_linha", "n_linhas")).where(F.col("co_curso").isNotNull())
         return materialize(variants, "course_variants")
 
     @cached_property
@@ -367,10 +385,11 @@ class ExamModel(Model):
     def checkpoint_keys(self) -> None:
         """Materialise the keyed lines with a reliable checkpoint.
 
-        Every fact then reads the same stored keys, the ordinal work runs once,
-        and lineage is cut before the writes.
+        Facts and booklets then read the same stored lines, the extract is
+        parsed once, and lineage is cut before the writes.
         """
-        self.__dict__["keyed_lines"] = materialize(self.keyed_lines, "keyed_lines")
+        keyed = materialize(self.keyed_lines, "keyed_lines")
+        self.__dict__["keyed_lines"] = self.__dict__["lines"] = keyed
 
     @cached_property
     def item_lines(self) -> DataFrame:
@@ -422,17 +441,19 @@ class ExamModel(Model):
     def item_prova(self) -> DataFrame:
         return conform(self.item_lines, "item_prova")
 
+    @cached_property
+    def placements(self) -> DataFrame:
+        """Position of each item in both booklets, whether candidates took them or not.
+
+        Answers are read with this table: students only have booklets that
+        were taken, and it comes from the item extract alone.
+        """
+        return placements_of(self.item_lines)
+
     @cached_property
     def composicao(self) -> DataFrame:
-        placed = self.item_lines.select(
-            "co_item",
-            F.explode(F.array(
-                F.struct(F.lit(1).cast("bigint").alias("co_caderno"), F.col("posicao_1").alias("posicao")),
-                F.struct(F.lit(2).cast("bigint").alias("co_caderno"), F.col("posicao_2").alias("posicao")),
-            )).alias("p"))
-        rows = placed.select("p.co_caderno", "co_item", "p.posicao").where(F.col("posicao").isNotNull())
-        taken = self.caderno.select("co_caderno")
-        return rows.join(taken, "co_caderno", "left_semi").select("co_caderno", "co_item", "posicao")
+        return self.placements.join(self.caderno.select("co_caderno"), "co_caderno", "left_semi").select(
+            *columns_of("composicao"))
 
     # ---- facts ------------------------------------------------------------
     @cached_property
@@ -480,7 +501,7 @@ class ExamModel(Model):
 
     @cached_property
     def resposta(self) -> DataFrame:
-        return explode_responses(self.student_vectors(), self.composicao)
+        return explode_responses(self.student_vectors(), self.placements)
 
     def answers(self, keep: tuple = (), with_placement: bool = False) -> DataFrame:
         """Answer rows for item statistics, carrying ``keep`` student columns.
@@ -490,7 +511,21 @@ class ExamModel(Model):
         """
         lines = self.lines.select(F.col("nu_linha").alias("co_vetor"), "co_caderno", "ds_vt_esc_obj",
                                   "ds_vt_ace_obj", *SCORE_COLUMNS)
-        return explode_responses(lines, self.composicao, keep=keep, with_placement=with_placement)
+        return explode_responses(lines, self.placements, keep=keep, with_placement=with_placement)
+
+    # ---- what a later refresh needs ---------------------------------------
+    def lines_read(self) -> dict[str, list[int]]:
+        """Highest line and number of lines of each extract that arrives in batches."""
+        counts = [lines.agg(F.max(last).alias("last"), F.sum(n).alias("n")).select(F.lit(name).alias("name"), "last", "n")
+                  for name, lines, last, n in (("desempenho", self.lines, "nu_linha", F.lit(1)),
+                                               ("curso_linhas", self.course_variants, "ultima_linha", "n_linhas"),
+                                               ("parametros_itens", self.item_lines, "nu_linha", F.lit(1)))]
+        return {r["name"]: [r["last"], r["n"]] for r in counts[0].unionByName(counts[1]).unionByName(counts[2]).collect() if r["n"]}
+
+    def profiles_after_last_line(self) -> DataFrame:
+        """Winning profile records of lines that have not arrived yet."""
+        last = self.lines.agg(F.max("nu_linha")).first()[0] or 0
+        return latest_profiles(self.raw["perfil_estudante"].where(F.col("nu_linha") > last))
 
     # ---- shared line views ------------------------------------------------
     @property
@@ -548,23 +583,41 @@ def latest_profiles(perfil_estudante: DataFrame) -> DataFrame:
                     *[F.col(f"w.{c}").alias(c) for c in DEMOGRAPHIC_COLUMNS]))
 
 
-def profile_demographics(winners: DataFrame) -> DataFrame:
-    """Typed demographics of the winning records: sex 'F'/'M' or NULL, integers."""
+def demographics() -> dict[str, F.Column]:
+    """The raw demographic columns typed: sex 'F'/'M' or NULL, the rest integers."""
     sexo = F.upper(strip_ws("tp_sexo"))
-    return winners.select(
-        "nu_linha",
-        F.when(sexo.isin("F", "M"), sexo).alias("tp_sexo"),
-        *[parse_long(c).alias(c) for c in DEMOGRAPHIC_COLUMNS[1:]],
-    )
+    return {"tp_sexo": F.when(sexo.isin("F", "M"), sexo), **{c: parse_long(c) for c in DEMOGRAPHIC_COLUMNS[1:]}}
+
+
+def profile_demographics(winners: DataFrame) -> DataFrame:
+    """Typed demographics of the winning records."""
+    return winners.select("nu_linha", *[typed.alias(c) for c, typed in demographics().items()])
+
+
+# Lines that one part of the stored student table covers.
+PART_LINES = 1 << 20
+
+
+def stored_students(m: ExamModel) -> DataFrame:
+    """``estudante`` with each student's line and winning profile record, which a refresh compares."""
+    winners = m.profile_winners if m.profiles else m.profile_winners.where("false")
+    return with_record(m.keyed_lines, winners)
+
+
+def with_record(keyed_lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Students of ``keyed_lines`` with their ``perfil`` record, typed into the demographic columns."""
+    record = winners.select("nu_linha", F.struct("atualizado_em", *DEMOGRAPHIC_COLUMNS).alias("perfil"))
+    key = F.col("co_estudante")
+    students = keyed_lines.select("nu_linha", key, F.lit("1").alias("tp_inscricao"), "tp_pr_ger", "co_curso", "co_caderno",
+                                  key.alias("co_nota"), key.alias("co_vetor"))
+    return typed_students(students.join(record, "nu_linha", "left"))
 
 
-def merge_profiles(estudante: DataFrame, line_keys: DataFrame, winners: DataFrame) -> DataFrame:
-    """Upsert winning demographics into the student rows (left join on the line)."""
-    typed = profile_demographics(winners)
-    merged = (estudante.drop(*DEMOGRAPHIC_COLUMNS)
-              .join(line_keys, "co_estudante")
-              .join(typed, "nu_linha", "left"))
-    return conform(merged, "estudante")
+def typed_students(students: DataFrame) -> DataFrame:
+    """``students`` with the demographic columns read from their ``perfil`` record."""
+    raw = students.select(*[c for c in students.columns if c not in DEMOGRAPHIC_COLUMNS], "perfil.*").drop("atualizado_em")
+    typed = demographics()
+    return raw.select(*[typed.get(c, F.col(c)).cast(t).alias(c) for c, t in MODEL_SCHEMAS["estudante"]], "nu_linha", "perfil")
 
 
 # --------------------------------------------------------------------------

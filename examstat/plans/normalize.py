@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examstat.operators.dedup import first_per_key
-from examstat.plans.model import ExamModel, Model, conform, lookup, model_query
-from examstat.session import materialize
+from examstat.plans.model import ExamModel, Model, conform, lookup, model_query, stored_students
+from examstat.plans.store import Store, write_students
+from examstat.session import materialize, work_dir
 
 # Columns of the flat one-row-per-student table, in order.
 FLAT_COLUMNS = (
@@ -88,12 +89,20 @@ def build_estudante(m: Model) -> DataFrame:
 
 
 @model_query
-def merge_student_profiles(m: Model) -> DataFrame:
+def merge_student_profiles(m: Model, out: str | None = None) -> DataFrame:
     """Rewrite the student table with the demographics of each latest profile record.
 
-    Writes the table to the work folder and returns it as stored.
+    The table becomes the current one of the model store ``out`` (default: a
+    fresh store in the work folder) and is returned as stored.  A stored model
+    was merged when it was loaded and is returned as it is.
     """
-    return materialize(conform(m.estudante, "estudante"), "estudante")
+    if not isinstance(m, ExamModel):
+        return m.table("estudante")
+    store = Store(m.spark, out or work_dir(m.spark, "exam_model"))
+    version = store.next_version()
+    version.tables["estudante"] = write_students(store, version, stored_students(m))
+    store.publish(version)
+    return conform(store.read("estudante", version), "estudante")
 
 
 @model_query
@@ -126,9 +135,17 @@ def build_curso_with_stubs(m: Model) -> DataFrame:
 
 
 @model_query
-def explode_responses(m: Model) -> DataFrame:
-    """Write the answer table, one row per student and booklet item, and return it as stored."""
-    return materialize(conform(m.resposta, "resposta"), "resposta")
+def explode_responses(m: Model, out: str | None = None) -> DataFrame:
+    """Write the answer table, one row per student and booklet item, and return it as stored.
+
+    It becomes the current one of the model store ``out``: by default that of
+    a stored model, whose own answer strings are read, or else a fresh store
+    in the work folder.
+    """
+    if isinstance(m, ExamModel):
+        return Store(m.spark, out or work_dir(m.spark, "exam_model")).replace("resposta", conform(m.resposta, "resposta"))
+    store = Store(m.spark, out) if out else m.store
+    return store.replace("resposta", conform(m.answers(), "resposta"))
 
 
 @model_query
@@ -185,7 +202,7 @@ def normalize_flat(flat: DataFrame) -> dict[str, DataFrame]:
 @model_query
 def normalize_flat_students(m: Model) -> DataFrame:
     """Normalise the flat table and report each rebuilt table's row count."""
-    tables = normalize_flat(flatten_students(m))
+    tables = normalize_flat(materialize(flatten_students(m), "flat_students"))
     counts = [df.agg(F.count(F.lit(1)).alias("linhas")).select(F.lit(name).alias("tabela"), "linhas")
               for name, df in tables.items()]
     out = counts[0]

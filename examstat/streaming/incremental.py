@@ -1,29 +1,25 @@
-"""Incremental refresh of a model store from batches of newly arrived lines.
+"""Refreshing a stored model with newly arrived lines.
 
 Performance, course and item lines arrive in batches whose line numbers are
 all higher than those of earlier batches of the same extract; profile records
-arrive in any batches.  After the last batch the store holds the same tables
-a full load of all lines would build:
+arrive in any batches.  After the last batch the store holds the tables that a
+full load of all lines would build:
 
 - facts are appended: a new line's key continues the ordinals of the lines
   already applied;
 - a dimension gains only the keys first seen in the batch: earlier keys keep
   their first line, which came earlier;
-- the booklet-item bridge is rebuilt from the stored item lines (its size is
-  bounded by the item extract);
-- the student table is rebuilt from the stored facts and the winning profile
-  record per candidate, the maximum over every applied batch, so an older
-  record never replaces a newer one.
-
-Every write goes to a partition named by the batch (``lote=<first line>``)
-and replaces only that partition, and lines at or below the highest line
-already applied are skipped, so re-running a batch changes nothing.
-
-Store layout: ``fatos/<notas|vetores|estudante_base>``, ``variantes``
-(course-line variants), ``itens`` (parsed item lines), ``perfis`` (profile
-winners), ``estado`` (lines applied per batch) and ``modelo/<table>``, the
-other published tables; ``notas`` and ``vetores`` are published as their
-batch slices, so a batch appends them without copying earlier ones.
+- of the student table only those parts are rewritten in which a newer profile
+  record arrived (a part covers a fixed range of lines); records for lines yet
+  to come wait in a table of their own;
+- stored answers are appended too, and read anew only if the items' places
+  changed.
+
+A batch is one version of the store (see :mod:`examstat.plans.store`), so
+readers see all of it or nothing, and it starts from whatever version is
+current: one that a full load wrote, or an earlier batch.  Lines at or below
+the highest line applied are skipped and an equal profile record changes
+nothing, so a batch applied twice leaves the store as it is.
 """
 
 from __future__ import annotations
@@ -35,205 +31,196 @@ from examstat.operators.dedup import first_per_key
 from examstat.operators.ordinals import with_ordinal
 from examstat.plans.model import (
     MODEL_SCHEMAS,
-    MODEL_TABLES,
+    OPTIONAL_EXTRACTS,
+    PART_LINES,
     SCORE_COLUMNS,
     VECTOR_COLUMNS,
     ExamModel,
+    columns_of,
     conform,
+    explode_responses,
     latest_profiles,
-    merge_profiles,
     parse_item_lines,
     parse_performance_lines,
+    placements_of,
+    stored_items,
+    typed_students,
+    with_record,
 )
+from examstat.plans.store import Store, StoredModel, Version, row_counts, write_students
 from examstat.session import materialize
 from examstat.sources.raw import read_extract
 
 STATIC_EXTRACTS = ("planilha_municipios", "curso_cadastro", "municipio_idh")
-
-# Facts whose batch slices are published as they are written.
-APPENDED_FACTS = ("notas", "vetores")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+PENDING = "perfis_adiantados"
 
 
 class IncrementalStore:
-    """A model store refreshed batch by batch (see the module notes)."""
+    """A model store refreshed batch by batch (see the module notes).
+
+    ``static_root`` holds the registries and the name sheet from which new
+    courses and places take their attributes.
+    """
 
-    def __init__(self, spark: SparkSession, store: str, static_root: str):
+    def __init__(self, spark: SparkSession, store: str, static_root: str, edition: str | None = None):
         self.spark = spark
-        self.store = store.rstrip("/")
+        self.root, self.edition = store, edition
+        self.store = Store(spark, store, edition)
         self.static = {name: read_extract(spark, static_root, name) for name in STATIC_EXTRACTS}
 
-    # ---- stored state -----------------------------------------------------
-    def _read(self, name: str) -> DataFrame | None:
-        path = f"{self.store}/{name}"
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
-
-    def _write_slice(self, df: DataFrame, name: str, lote: int) -> None:
-        (df.withColumn("lote", F.lit(lote).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(f"{self.store}/{name}"))
-
-    def _applied(self, extract: str) -> tuple[int | None, int]:
-        """(highest line applied or None, lines applied) for one extract."""
-        state = self._read("estado")
-        if state is None:
-            return None, 0
-        row = (state.where(F.col("extrato") == extract)
-               .agg(F.max("ultima_linha").alias("m"), F.sum("linhas").alias("n")).collect()[0])
-        return row["m"], int(row["n"] or 0)
-
-    def _record(self, extract: str, lote: int, last: int, lines: int) -> None:
-        row = self.spark.createDataFrame([(extract, last, lines)], "extrato string, ultima_linha bigint, linhas bigint")
-        (row.withColumn("lote", F.lit(lote).cast("bigint")).withColumn("fonte", F.lit(extract))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fonte", "lote").parquet(f"{self.store}/estado"))
-
-    def _new_lines(self, df: DataFrame, extract: str) -> tuple[DataFrame, int, int, int] | None:
-        last, count = self._applied(extract)
-        fresh = df if last is None else df.where(F.col("nu_linha") > F.lit(last))
-        span = fresh.agg(F.min("nu_linha").alias("lo"), F.max("nu_linha").alias("hi"),
-                         F.count(F.lit(1)).alias("n")).collect()[0]
-        if not span["n"]:
-            return None
-        return fresh, int(span["lo"]), int(span["hi"]), count
+    def apply(self, batch: dict[str, DataFrame]) -> bool:
+        """Apply a batch: any of desempenho, curso_linhas, parametros_itens, perfil_estudante.
 
-    # ---- applying a batch -------------------------------------------------
-    def apply(self, batch: dict[str, DataFrame]) -> None:
-        """Apply one batch: any of desempenho, curso_linhas, parametros_itens, perfil_estudante."""
+        Publishes one new version, or none if the batch brings nothing new;
+        returns whether it did.
+        """
+        step = _Refresh(self, self.store.next_version())
         if "curso_linhas" in batch:
-            self._apply_courses(batch["curso_linhas"])
+            step.add_courses(batch["curso_linhas"])
         if "parametros_itens" in batch:
-            self._apply_items(batch["parametros_itens"])
-        if "desempenho" in batch:
-            self._apply_performance(batch["desempenho"])
-        if "perfil_estudante" in batch:
-            self._apply_profiles(batch["perfil_estudante"])
-        self.publish()
-
-    def _apply_courses(self, curso_linhas: DataFrame) -> None:
-        new = self._new_lines(curso_linhas, "curso_linhas")
-        if new is None:
-            return
-        fresh, lo, hi, _ = new
-        model = ExamModel(self.spark, {"curso_linhas": fresh})
-        variants = model.course_variants
-        self._write_slice(variants, "variantes", lo)
-        self._record("curso_linhas", lo, hi, variants.agg(F.sum("n_linhas")).collect()[0][0] or 0)
-
-    def _apply_items(self, parametros_itens: DataFrame) -> None:
-        new = self._new_lines(parametros_itens, "parametros_itens")
-        if new is None:
-            return
-        fresh, lo, hi, offset = new
-        items = parse_item_lines(fresh).withColumn("co_item", F.col("co_item") + F.lit(offset))
-        self._write_slice(items, "itens", lo)
-        self._record("parametros_itens", lo, hi, items.count())
-
-    def _apply_performance(self, desempenho: DataFrame) -> None:
-        new = self._new_lines(desempenho, "desempenho")
-        if new is None:
-            return
-        fresh, lo, hi, offset = new
-        lines = with_ordinal(parse_performance_lines(fresh), "nu_linha", "co_estudante")
-        lines = materialize(lines.withColumn("co_estudante", F.col("co_estudante") + F.lit(offset)), "refresh_lines")
-        self._write_slice(lines.select(F.col("co_estudante").alias("co_nota"), *SCORE_COLUMNS), "fatos/notas", lo)
-        self._write_slice(lines.select(F.col("co_estudante").alias("co_vetor"), *VECTOR_COLUMNS),
-                          "fatos/vetores", lo)
-        base = lines.select("co_estudante", "nu_linha", "tp_pr_ger", "co_curso", "co_caderno",
-                            "nu_item", "nu_item_x", "nu_item_z")
-        self._write_slice(base, "fatos/estudante_base", lo)
-        self._record("desempenho", lo, hi, lines.count())
-
-    def _apply_profiles(self, perfil_estudante: DataFrame) -> None:
-        winners = latest_profiles(perfil_estudante)
-        # The slice is named by its content (an order-free hash over the
-        # winners, one per line), so a replayed batch replaces itself.
-        lote = winners.agg(F.bit_xor(F.xxhash64(*winners.columns))).collect()[0][0]
-        if lote is not None:
-            self._write_slice(winners, "perfis", int(lote))
-
-    # ---- the published model ----------------------------------------------
-    def tables(self) -> dict[str, DataFrame]:
-        """The model tables derived from the stored state."""
-        variants = self._read("variantes")
-        extracts = dict(self.static)
-        model = ExamModel(self.spark, extracts)
-        if variants is not None:
-            model.__dict__["course_variants"] = variants.drop("lote")
-        out: dict[str, DataFrame] = {}
-        for name in ("uf", "municipio", "ies", "curso"):
-            out[name] = conform(model.table(name), name) if variants is not None else self._empty(name)
-        base = self._read("fatos/estudante_base")
-        items = self._read("itens")
-        if base is not None:
-            out["caderno"] = first_per_key(base, ["co_caderno"], ["nu_item", "nu_item_x", "nu_item_z"], "nu_linha")
-        else:
-            out["caderno"] = self._empty("caderno")
-        if items is not None:
-            model.__dict__["item_lines"] = items.drop("lote")
-            model.__dict__["caderno"] = out["caderno"]
-            out["item_prova"] = conform(model.item_prova, "item_prova")
-            out["composicao"] = conform(model.composicao, "composicao")
-        else:
-            out["item_prova"], out["composicao"] = self._empty("item_prova"), self._empty("composicao")
-        for fact in ("notas", "vetores"):
-            df = self._read(f"fatos/{fact}")
-            out[fact] = conform(df, fact) if df is not None else self._empty(fact)
-        if base is not None:
-            bare = base.select("co_estudante", F.lit("1").alias("tp_inscricao"), "tp_pr_ger", "co_curso",
-                               "co_caderno", F.col("co_estudante").alias("co_nota"),
-                               F.col("co_estudante").alias("co_vetor"))
-            profiles = self._read("perfis")
-            if profiles is None:
-                profiles = self.spark.createDataFrame([], "nu_linha bigint, atualizado_em timestamp, tp_sexo string, "
-                                                          "nu_idade string, ano_fim_em string, ano_in_grad string, "
-                                                          "co_turno_grad string")
-            winners = latest_profiles(profiles.drop("lote"))
-            out["estudante"] = merge_profiles(bare, base.select("co_estudante", "nu_linha"), winners)
-        else:
-            out["estudante"] = self._empty("estudante")
-        out["resposta"] = self._empty("resposta")
-        return out
-
-    def _empty(self, table: str) -> DataFrame:
-        schema = ", ".join(f"{c} {t}" for c, t in MODEL_SCHEMAS[table])
-        return self.spark.createDataFrame([], schema)
-
-    def publish(self) -> None:
-        """Write the model tables: new dimension keys appended, the rest rewritten.
-
-        The score and answer-string facts are not copied: their batch slices
-        under ``fatos/`` are the published tables (see :meth:`table`).
-        """
-        tables = self.tables()
-        for name in MODEL_TABLES:
-            if name in APPENDED_FACTS:
-                continue
-            path = f"{self.store}/modelo/{name}"
-            df = tables[name]
-            if name in ("uf", "municipio", "ies", "curso", "caderno") and _exists(self.spark, path):
-                key = MODEL_SCHEMAS[name][0][0]
-                present = self.spark.read.parquet(path).select(key)
-                added = materialize(df.join(present, key, "left_anti"), "refresh_added")
-                added.write.mode("append").parquet(path)
-            else:
-                df.write.mode("overwrite").parquet(path)
+            step.add_items(batch["parametros_itens"])
+        lines = step.add_performance(batch["desempenho"]) if "desempenho" in batch else None
+        if lines is not None or "perfil_estudante" in batch:
+            step.add_profiles(batch.get("perfil_estudante"), lines)
+        step.add_answers(lines)
+        if step.changed:
+            self.store.publish(step.version)
+        return step.changed
+
+    def model(self) -> StoredModel:
+        return StoredModel(self.spark, self.root, self.edition)
 
     def table(self, name: str) -> DataFrame:
-        """A published model table (facts read from their batch slices)."""
-        if name in APPENDED_FACTS:
-            df = self._read(f"fatos/{name}")
-            return conform(df, name) if df is not None else self._empty(name)
-        return self.spark.read.parquet(f"{self.store}/modelo/{name}")
+        return self.model().table(name)
 
     def row_counts(self) -> DataFrame:
-        frames = [self.table(t).agg(F.count(F.lit(1)).alias("linhas"))
-                  .select(F.lit(t).alias("tabela"), "linhas") for t in MODEL_TABLES]
-        out = frames[0]
-        for df in frames[1:]:
-            out = out.unionByName(df)
-        return out
+        return row_counts(self.model())
+
+
+class _Refresh:
+    """One batch on its way into a new version."""
+
+    def __init__(self, target: IncrementalStore, version: Version):
+        self.spark, self.store, self.static, self.version = target.spark, target.store, target.static, version
+        self.before = StoredModel(target.spark, target.root, target.edition, version=Version(
+            version.run, {name: list(parts) for name, parts in version.tables.items()}))
+        self.changed = self.moved = False
+
+    def _append(self, name: str, rows: DataFrame) -> bool:
+        """Add ``rows``, if there are any, to a table of the version."""
+        folder = self.store.write(self.version, name, rows)
+        if self.store.read_folder(folder).isEmpty():
+            return False
+        self.version.tables.setdefault(name, []).append(folder)
+        self.changed = True
+        return True
+
+    def _append_new_keys(self, name: str, rows: DataFrame) -> bool:
+        key = MODEL_SCHEMAS[name][0][0]
+        return self._append(name, conform(rows, name).join(self.before.table(name).select(key), key, "left_anti")
+                            .select(*columns_of(name)))
+
+    def _fresh(self, extract: str, lines: DataFrame) -> tuple[DataFrame, int] | None:
+        """Lines not applied yet and the number of those that are."""
+        last, applied = self.version.applied.get(extract, [None, 0])
+        fresh = lines if last is None else lines.where(F.col("nu_linha") > last)
+        high, n = fresh.agg(F.max("nu_linha"), F.count(F.lit(1))).first()
+        if not n:
+            return None
+        self.version.applied[extract] = [high, applied + n]
+        self.changed = True
+        return fresh, applied
+
+    def add_courses(self, lines: DataFrame) -> None:
+        if found := self._fresh("curso_linhas", lines):
+            courses = ExamModel(self.spark, self.static | {"curso_linhas": found[0]})
+            for name in ("uf", "municipio", "ies", "curso"):
+                self._append_new_keys(name, courses.table(name))
+
+    def add_items(self, lines: DataFrame) -> None:
+        if found := self._fresh("parametros_itens", lines):
+            items = parse_item_lines(found[0]).withColumn("co_item", F.col("co_item") + found[1])
+            self.moved |= self._append("item_prova", stored_items(items))
+
+    def add_performance(self, lines: DataFrame) -> DataFrame | None:
+        """Append the facts of new lines and return these with their keys."""
+        found = self._fresh("desempenho", lines)
+        if not found:
+            return None
+        keyed = with_ordinal(parse_performance_lines(found[0]), "nu_linha", "co_estudante")
+        keyed = materialize(keyed.withColumn("co_estudante", F.col("co_estudante") + found[1]), "refresh_lines")
+        self._append("notas", conform(keyed.select(F.col("co_estudante").alias("co_nota"), *SCORE_COLUMNS), "notas"))
+        self._append("vetores", conform(keyed.select(F.col("co_estudante").alias("co_vetor"), *VECTOR_COLUMNS), "vetores"))
+        booklets = first_per_key(keyed, ["co_caderno"], ["nu_item", "nu_item_x", "nu_item_z"], "nu_linha")
+        self.moved |= self._append_new_keys("caderno", booklets)
+        return keyed
+
+    def add_profiles(self, records: DataFrame | None, lines: DataFrame | None) -> None:
+        """Give new students their record, and known ones a newer record if there is one."""
+        waiting = self.version.tables.get(PENDING)
+        arrived = [] if records is None else [records.select(*self._record_columns())]
+        if waiting:
+            arrived.append(self.store.read(PENDING, self.version).select(*self._record_columns()))
+        if not arrived:
+            arrived = [self.spark.createDataFrame([], OPTIONAL_EXTRACTS["perfil_estudante"])]
+        all_records = arrived[0].unionByName(arrived[1]) if len(arrived) == 2 else arrived[0]
+        winners = materialize(latest_profiles(all_records), "refresh_profiles")
+        if records is not None:
+            self._update_students(winners)
+        if lines is not None:
+            self._add_students(with_record(lines, winners))
+        last = self.version.applied.get("desempenho", [0])[0]
+        ahead = winners.where(F.col("nu_linha") > last)
+        if lines is not None or records is not None:
+            kept = self.store.read(PENDING, self.version) if waiting else None
+            if kept is None or not ahead.exceptAll(kept).isEmpty() or not kept.exceptAll(ahead).isEmpty():
+                self.version.tables[PENDING] = [self.store.write(self.version, PENDING, ahead)]
+                self.changed = True
+
+    @staticmethod
+    def _record_columns() -> list[str]:
+        return [column.split()[0] for column in OPTIONAL_EXTRACTS["perfil_estudante"].split(", ")]
+
+    def _add_students(self, students: DataFrame) -> None:
+        self.version.tables.setdefault("estudante", []).extend(write_students(self.store, self.version, students))
+        self.changed = True
+
+    def _update_students(self, winners: DataFrame) -> None:
+        """Rewrite the parts of the student table in which a record is newer than the one known."""
+        parts = self.version.tables.get("estudante", [])
+        if not parts:
+            return
+        record = winners.select("nu_linha", F.struct(*winners.columns[1:]).alias("newer"))
+        part = F.floor(F.col("nu_linha") / PART_LINES)
+        reached = {f"parte={r[0]}" for r in record.select(part).distinct().collect()}
+        read = [p for p in parts if p.rsplit("/", 1)[1] in reached]
+        if not read:
+            return
+        joined = self.store.read_folder(*read).join(record, "nu_linha", "left")
+        newer = F.col("newer").isNotNull() & (F.col("perfil").isNull() | (F.col("newer") > F.col("perfil")))
+        changed = {f"parte={r[0]}" for r in joined.where(newer).select(part).distinct().collect()}
+        if not changed:
+            return
+        old = [p for p in read if p.rsplit("/", 1)[1] in changed]
+        merged = (self.store.read_folder(*old).join(record, "nu_linha", "left")
+                  .withColumn("perfil", F.when(newer, F.col("newer")).otherwise(F.col("perfil"))).drop("newer"))
+        self.version.tables["estudante"] = [p for p in parts if p not in old]
+        self.version.tables["estudante"] += write_students(self.store, self.version, typed_students(merged), "estudante_novo")
+        self.changed = True
+
+    def add_answers(self, lines: DataFrame | None) -> None:
+        """Place new items in the booklets taken, and keep a filled answer table complete."""
+        now = StoredModel(self.spark, self.store.root, version=self.version)
+        if self.moved:
+            placed = placements_of(self.store.read("item_prova", self.version)) if self.version.tables.get("item_prova") else None
+            if placed is not None:
+                taken = placed.join(now.table("caderno").select("co_caderno"), "co_caderno", "left_semi")
+                self.version.tables["composicao"] = [self.store.write(self.version, "composicao", conform(taken, "composicao"))]
+        if not self.version.tables.get("resposta"):
+            return
+        if self.moved:
+            answers = explode_responses(now.student_vectors(), now.table("composicao"))
+            self.version.tables["resposta"] = [self.store.write(self.version, "resposta", conform(answers, "resposta"))]
+        elif lines is not None:
+            vectors = lines.withColumn("co_vetor", F.col("co_estudante"))
+            self._append("resposta", conform(explode_responses(vectors, now.table("composicao")), "resposta"))

@@ -6,11 +6,8 @@ progress in a checkpoint folder, so a restart after a stop resumes from the
 last committed micro-batch without losing or repeating lines.
 
 - :func:`start_profile_upsert`: profile records upserted into the student
-  table.  Each micro-batch's winners are written to a state folder keyed by
-  batch id (a replayed batch overwrites its own slice), and the winner per
-  candidate is the maximum over all slices, so applying a record twice or
-  out of order cannot change the result, and an older record never replaces
-  a newer one.
+  table.  The newest record of a candidate wins, so applying a record twice or
+  out of order cannot change the result.
 - :func:`start_region_scores`: running students and mean proficiency per
   region: a stateful streaming aggregation joined to the static course
   dimensions, emitted after every batch.
@@ -27,16 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examstat.functions import booklet_code, parse_double, parse_long, strip_ws
-from examstat.plans.model import (
-    DEMOGRAPHIC_COLUMNS,
-    ExamModel,
-    conform,
-    explode_responses,
-    latest_profiles,
-    parse_performance_lines,
-    profile_demographics,
-)
+from examstat.plans.model import ExamModel, explode_responses, parse_performance_lines, stored_students
+from examstat.plans.store import Store, write_students
 from examstat.session import materialize, path_exists
+from examstat.streaming.incremental import IncrementalStore
+
 
 def read_arrivals(spark: SparkSession, folder: str, like: DataFrame,
                   files_per_trigger: int | None = None) -> DataFrame:
@@ -62,37 +54,28 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 # Profile upsert
 # --------------------------------------------------------------------------
 
-def profile_state(spark: SparkSession, store: str) -> DataFrame:
-    """The winning raw record per line over every applied batch."""
-    slices = spark.read.parquet(f"{store}/state")
-    return latest_profiles(slices.drop("batch_id"))
-
-
-def students_with_profiles(base: DataFrame, state: DataFrame) -> DataFrame:
-    """Bare student rows (with ``nu_linha``) merged with the typed winning demographics."""
-    typed = profile_demographics(state)
-    return base.drop(*DEMOGRAPHIC_COLUMNS).join(typed, "nu_linha", "left")
-
-
 def start_profile_upsert(spark: SparkSession, arrivals: str, raw_root: str, store: str,
                          wait: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert profile records arriving in ``arrivals`` into ``store``'s student table.
+    """Upsert profile records arriving in ``arrivals`` into the student table of ``store``.
 
-    ``raw_root`` holds the performance extract the students come from.
-    ``store/state`` keeps one winner slice per micro-batch; ``store/estudante``
-    is rewritten after each batch.
+    A store without a model first gets the students of the performance extract
+    in ``raw_root``.  Each micro-batch publishes one version in which only the
+    parts with newer records are rewritten (see
+    :class:`~examstat.streaming.incremental.IncrementalStore`).
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/perfil_estudante.parquet")
-    base = ExamModel.from_folder(spark, raw_root, profiles=False)
-    students = base.estudante_bare.join(base.keyed_lines.select("co_estudante", "nu_linha"), "co_estudante")
-    students = materialize(students, "profile_upsert_students")
+    target = Store(spark, store)
+    if target.current() is None:
+        bare = ExamModel.from_folder(spark, raw_root, profiles=False)
+        bare.checkpoint_keys()
+        version = target.next_version()
+        version.tables["estudante"] = write_students(target, version, stored_students(bare))
+        version.applied["desempenho"] = list(bare.lines.agg(F.max("nu_linha"), F.count(F.lit(1))).first())
+        target.publish(version)
+    refresh = IncrementalStore(spark, store, raw_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_profiles(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{store}/state"))
-        merged = students_with_profiles(students, profile_state(spark, store))
-        conform(merged, "estudante").write.mode("overwrite").parquet(f"{store}/estudante")
+        refresh.apply({"perfil_estudante": batch})
 
     query = (read_arrivals(spark, arrivals, like, files_per_trigger).writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{store}/_progress").trigger(availableNow=True).start())
@@ -107,8 +90,8 @@ def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store
                         digits: int = 3, wait: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Running students and mean proficiency per region as performance lines arrive.
 
-    After every micro-batch the complete result is written to
-    ``store/current``, and the regions updated by that batch are appended to
+    After every micro-batch the complete result is published as the table
+    ``current`` of ``store``, and the regions updated by that batch are appended to
     ``store/updates`` with the batch id.
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
@@ -133,7 +116,7 @@ def start_region_scores(spark: SparkSession, arrivals: str, raw_root: str, store
             same = F.struct("total", "prof_media").eqNullSafe(F.col("last"))
             changed = (result.join(last, result["regiao"].eqNullSafe(last["regiao"]), "left")
                        .where(~same).select(result["regiao"], "total", "prof_media"))
-        result.write.mode("overwrite").parquet(f"{store}/current")
+        Store(spark, store).replace("current", result)
         (changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{store}/updates"))
@@ -212,10 +195,10 @@ def start_item_rates(spark: SparkSession, arrivals: str, raw_root: str, store: s
     Each arriving line is expanded into its answers against the static
     booklet-item bridge (broadcast; bounded by twice the item lines), and a
     stateful aggregation keeps the counts per item.  After every micro-batch
-    the complete result is written to ``store/current``.
+    the complete result is published as the table ``current`` of ``store``.
     """
     like = spark.read.parquet(f"{raw_root.rstrip('/')}/desempenho.parquet")
-    bridge = materialize(ExamModel.from_folder(spark, raw_root).composicao, "item_rates_bridge")
+    bridge = materialize(ExamModel.from_folder(spark, raw_root).placements, "item_rates_bridge")
     lines = parse_performance_lines(read_arrivals(spark, arrivals, like, files_per_trigger)).select(
         F.col("nu_linha").alias("co_vetor"), "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj")
     answers = explode_responses(lines, bridge)
@@ -226,7 +209,7 @@ def start_item_rates(spark: SparkSession, arrivals: str, raw_root: str, store: s
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rate = F.when(F.col("n_com_acerto") > 0, F.col("n_acertos") / F.col("n_com_acerto"))
-        batch.withColumn("p_acerto", rate).write.mode("overwrite").parquet(f"{store}/current")
+        Store(spark, store).replace("current", batch.withColumn("p_acerto", rate))
 
     query = (running.writeStream.outputMode("complete").foreachBatch(emit)
              .option("checkpointLocation", f"{store}/_progress").trigger(availableNow=True).start())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examstat.plans import dashboard
 from examstat.plans.model import ExamModel
+from examstat.plans.store import Store, StoredModel
 from examstat.streaming.jobs import line_problems, start_profile_upsert, start_quarantine, start_region_scores
 
 
@@ -37,7 +38,7 @@ def test_region_scores_survive_a_restart(spark, folder):
     start_region_scores(spark, arrivals, folder, store)
     df.where(F.col("nu_linha") % 3 != 0).write.mode("append").parquet(arrivals)
     start_region_scores(spark, arrivals, folder, store)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{store}/current").collect())
+    got = sorted(tuple(r) for r in Store(spark, store).read("current").collect())
     expected = sorted(tuple(r) for r in dashboard.proficiency_by_region(ExamModel.from_folder(spark, folder)).collect())
     assert got == expected
 
@@ -47,7 +48,7 @@ def test_profile_upsert_equals_batch_merge(spark, folder):
     store = tempfile.mkdtemp(prefix="store-")
     start_profile_upsert(spark, arrivals, folder, store)
     start_profile_upsert(spark, arrivals, folder, store)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{store}/estudante").collect())
+    got = sorted(tuple(r) for r in StoredModel(spark, store).table("estudante").collect())
     expected = sorted(tuple(r) for r in ExamModel.from_folder(spark, folder).estudante.collect())
     assert got == expected
 
@@ -71,7 +72,7 @@ def test_item_rates_equal_batch_rates(spark, folder):
     arrivals = _arrive(spark, folder, "desempenho", 3)
     store = tempfile.mkdtemp(prefix="store-")
     start_item_rates(spark, arrivals, folder, store)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{store}/current")
+    got = sorted(tuple(r) for r in Store(spark, store).read("current")
                  .select("co_item", "n_respostas", "n_acertos", "n_com_acerto", "p_acerto").collect())
     expected = sorted(tuple(r) for r in items.item_correct_rates(ExamModel.from_folder(spark, folder)).collect())
     assert got == expected
