@@ -10,8 +10,10 @@ and a rerun yields identical tables.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from examstat.plans.model import (
@@ -25,9 +27,9 @@ from examstat.plans.model import (
     with_optional,
 )
 from examstat.plans.normalize import build_curso_with_stubs, missing_courses
-from examstat.plans.quality import BLOCKING_KINDS, integrity_report
+from examstat.plans.quality import BLOCKING_KINDS, rule_counts
 from examstat.plans.store import Store, StoredModel, row_counts, write_students
-from examstat.session import work_dir
+from examstat.session import in_parallel, work_dir
 from examstat.sources.raw import read_release, require_columns
 from examstat.sources.workbook import read_lookup_sheet
 
@@ -38,6 +40,10 @@ DICTIONARY_FILES = "Dicion*.xlsx"
 MUNICIPALITY_SHEET = "MUNICÍPIOS"
 
 
+# Tables that are written first, since they take longest.
+LARGE_TABLES = ("estudante", "resposta", "notas", "vetores")
+
+
 class IntegrityError(RuntimeError):
     """A strict load found blocking rule violations; nothing was published."""
 
@@ -112,26 +118,36 @@ def released_students(m: Model) -> DataFrame:
                     "proficiencia", "ds_vt_esc_obj"))
 
 
+def _collected(count: Callable[[], DataFrame]) -> list[Row]:
+    return count().collect()
+
+
 def publish_model(m: ExamModel, out: str, strict: bool = False, responses: bool = False,
                   stub_courses: bool = False, edition: str | None = None) -> StoredModel:
     """Write the tables of ``m`` as a new version in ``out``, check them, then make the version current.
 
-    The counts of the check stay with the returned model as ``violations``.  A
+    The counts of the check and of the rows stay with the returned model, as
+    ``violations`` and ``counts``.  A
     strict load that fails removes what it wrote; the previous model was never
     touched.
     """
     store = Store(m.spark, out, edition)
     version = store.next_version()
     version.tables = {}
-    for name, rows in build_tables(m, responses=responses, stub_courses=stub_courses).items():
-        version.tables[name] = (write_students(store, version, rows) if name == "estudante"
-                                else [store.write(version, name, rows)])
-    pending = m.profiles_after_last_line()
-    version.tables["perfis_adiantados"] = [store.write(version, "perfis_adiantados", pending)]
+    tables = build_tables(m, responses=responses, stub_courses=stub_courses)
+    tables["perfis_adiantados"] = m.profiles_after_last_line()
+
+    def write(name: str) -> tuple[str, list[str]]:
+        if name == "estudante":
+            return name, write_students(store, version, tables[name])
+        return name, [store.write(version, name, tables[name])]
+
+    version.tables = dict(in_parallel(partial(write, name) for name in sorted(tables, key=LARGE_TABLES.__contains__, reverse=True)))
     version.applied = m.lines_read()
     staged = StoredModel(m.spark, out, edition=edition, version=version)
     stubs = missing_courses(m) if stub_courses else None
-    report = integrity_report({t: staged.table(t) for t in MODEL_TABLES}, stub_courses=stubs).collect()
+    counts = rule_counts({t: staged.table(t) for t in MODEL_TABLES}, stubs)
+    report = [row for rows in in_parallel(partial(_collected, count) for count in counts) for row in rows]
     for row in report:
         if row["n_violacoes"]:
             log.warning("rule %s: %d violations", row["regra"], row["n_violacoes"])
@@ -140,9 +156,9 @@ def publish_model(m: ExamModel, out: str, strict: bool = False, responses: bool
         store.discard(version)
         raise IntegrityError("; ".join(f"{r['regra']}={r['n_violacoes']}" for r in blocking))
     store.publish(version)
-    for row in row_counts(staged).collect():
+    staged.violations, staged.counts = report, row_counts(staged).collect()
+    for row in staged.counts:
         log.info("loaded %s: %d rows", row["tabela"], row["linhas"])
-    staged.violations = report
     return staged
 
 
@@ -152,7 +168,7 @@ def load_exam_model(spark: SparkSession, root: str, out: str | None = None) -> D
     Returns the row count of each written table.
     """
     target = out or work_dir(spark, "exam_model")
-    return row_counts(load_model(spark, root, target))
+    return spark.createDataFrame(load_model(spark, root, target).counts, "tabela string, linhas bigint")
 
 
 def model_row_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ so a course that holds a third of all students is one row per task.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +88,18 @@ def _key_violations(tables: dict[str, DataFrame], columns: list[tuple[str, str]]
     return _violations(counts, rules)
 
 
+def _repeated_keys(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    groups = rows.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return _violations(groups, [(table, f"unique:{table}.{','.join(keys)}", F.col("n") > 1, F.col("n"))])
+
+
 def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | None = None) -> DataFrame:
-    """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included.
+    """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included (see :func:`rule_counts`)."""
+    return _union([count() for count in rule_counts(tables, stub_courses)])
+
+
+def rule_counts(tables: dict[str, DataFrame], stub_courses: DataFrame | None = None) -> list[Callable[[], DataFrame]]:
+    """Functions that each give the violations of the rules that share a pass.
 
     ``stub_courses`` (a ``co_curso`` column) names placeholder courses, which
     are exempt from the course table's NOT NULL rules.
@@ -104,17 +115,15 @@ def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | Non
         per_table.setdefault(table, []).append((table, f"not_null:{table}.{col}", F.col(col).isNull(), F.lit(1)))
     for table, col, allowed in DOMAIN_RULES:
         per_table.setdefault(table, []).append((table, f"domain:{table}.{col}", ~F.col(col).isin(allowed), F.lit(1)))
-    parts = [_violations(not_null_tables[table], rules) for table, rules in per_table.items()]
+    parts = [partial(_violations, not_null_tables[table], rules) for table, rules in per_table.items()]
     references: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, col, parent, key in FK_RULES:
         references.setdefault((parent, key), []).append((child, col))
-    parts += [_key_violations(tables, [owner, *children]) for owner, children in references.items()]
+    parts += [partial(_key_violations, tables, [owner, *children]) for owner, children in references.items()]
     counted = {column for owner, children in references.items() for column in (owner, *children)}
-    for table, keys in UNIQUE_RULES:
-        if len(keys) > 1 or (table, keys[0]) not in counted:
-            groups = tables[table].dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(_violations(groups, [(table, f"unique:{table}.{','.join(keys)}", F.col("n") > 1, F.col("n"))]))
-    return _union(parts).select("tabela", "regra", F.col("n_violacoes").cast("bigint"))
+    parts += [partial(_repeated_keys, tables[table], table, keys) for table, keys in UNIQUE_RULES
+              if len(keys) > 1 or (table, keys[0]) not in counted]
+    return parts
 
 
 @model_query

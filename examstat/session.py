@@ -12,9 +12,14 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the plans rely on: adaptive execution re-plans joins at run time
 # (broadcast only when the measured side is small, split skewed partitions),
 # and timestamps are read and compared in UTC.
@@ -62,6 +67,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def in_parallel(jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Results of independent Spark jobs that run side by side, in order.
+
+    Many small jobs, such as the writes of dimension tables, leave most of a
+    cluster idle one after another.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
