@@ -84,7 +84,9 @@ def draw_slots(targets: DataFrame, block_words: int, shards: int, seed: int) ->
     step = 4096
     slots = (plan.where("_slots > 0")
              .withColumn("_high", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_slots") - 1) / step)))))
-    slots = slots.repartition(F.col("group"), F.col("_high"))
+    # A fixed number of tasks: these few rows grow to all slots of the mix.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots.repartition(tasks, F.col("group"), F.col("_high"))
     slots = (slots.withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(step - 1).cast("long"))))
              .withColumn("_slot", F.col("_high") * step + F.col("_slot")).where("_slot < _slots")
              .withColumn("_pass", F.floor(F.col("_slot") / F.col("_blocks")))
@@ -106,42 +108,53 @@ def mix_blocks(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float
     ``source_size``, ``target``) and the pieces of the mix: ``shard``,
     ``doc_id``, ``first`` (the first word taken, from 0) and ``n_words``.
     Texts without words take no part; rows with a null source are a source of
-    their own.  Rows that share a ``doc_id`` count as one document in pieces.
+    their own.  Both results have the row's key ``row``: that column of
+    ``docs`` or else a number given here, so rows without an id or with the
+    same one stay apart.  The mix depends on the ids alone where these are
+    unique.
     """
+    if "row" not in docs.columns:
+        docs = docs.withColumn("row", F.monotonically_increasing_id())
     group = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    sized = materialize(docs.select("doc_id", "source", group.alias("group"),
+    sized = materialize(docs.select("row", "doc_id", "source", group.alias("group"), F.coalesce("doc_id", -F.col("row") - 1).alias("key"),
                                     F.size(words(F.col("text"))).cast("long").alias("size")), "mixing/sizes")
     sources = sized.groupBy("source", "group").agg(F.sum("size").alias("source_size"))
     keys = sources.select("source", "group")
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
     targets = materialize(targets.join(keys, targets["source"].eqNullSafe(keys["source"]))
                           .select("group", "source_size", "target"), "mixing/targets")
-    placed = materialize(running_total(sized, "group", "doc_id", "size", "start", sized.count(), targets)
-                         .select("doc_id", "group", "size", "source_size", "target", "start"), "mixing/documents")
+    placed = materialize(running_total(sized, "group", "key", "size", "start", sized.count(), targets, tie="row")
+                         .select("row", "doc_id", "group", "size", "source_size", "target", "start"), "mixing/documents")
     length = F.lit(block_words).cast("long")
     end = F.col("start") + F.col("size")
     spans = (placed.where("size > 0")
              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length)))))
     low = F.greatest(F.col("start"), F.col("block") * length)
-    spans = spans.select("doc_id", "group", "block", (low - F.col("start")).alias("first"),
+    spans = spans.select("row", "doc_id", "group", "block", (low - F.col("start")).alias("first"),
                          (low - F.col("block") * length).alias("_from"),
                          (F.least(end, (F.col("block") + 1) * length) - F.col("block") * length).alias("_to"))
-    pieces = (spans.join(draw_slots(targets, block_words, shards, seed), ["group", "block"])
+    # Written first, so that the join knows how large the table of slots is.
+    slots = materialize(draw_slots(targets, block_words, shards, seed), "mixing/slots")
+    pieces = (spans.join(slots, ["group", "block"])
               .withColumn("n_words", F.least("_to", "take") - F.col("_from")).where("n_words > 0")
-              .select("shard", "doc_id", "first", "n_words"))
-    return placed.select("doc_id", "size", "source_size", "target"), pieces
+              .select("shard", "row", "doc_id", "first", "n_words"))
+    return placed.select("row", "doc_id", "size", "source_size", "target"), pieces
+
+
+def _taken(docs: DataFrame, **options) -> DataFrame:
+    """The figures of every row of ``docs`` and the words ``taken`` of it."""
+    figures, pieces = mix_blocks(docs, **options)
+    taken = pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return figures.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """How many words the mix takes of every document, repeats counted.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source)
-    and ``taken``; ``options`` are those of :func:`mix_blocks`.
+    and ``taken`` for every row; ``options`` are those of :func:`mix_blocks`.
     """
-    figures, pieces = mix_blocks(docs, **options)
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return (figures.join(taken, "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")))
+    return _taken(docs.select("doc_id", "source", "text"), **options).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
@@ -149,12 +162,13 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
 
     A document comes as often as the mix takes its words: the whole passes,
     and once more with the chance of the part left over, by a hash of its id.
-    A document without words comes once.
+    A document without words comes once.  Every row is a document of its own,
+    whether its id is null or repeated.
     """
-    taken = words_taken(docs.select("doc_id", "source", "text"), seed=seed, **options)
-    part = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    stored = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mixing/rows")
+    taken = _taken(stored.select("row", "doc.doc_id", "doc.source", "doc.text"), seed=seed, **options)
+    chance = F.xxhash64(F.lit(seed), F.lit("copies"), F.coalesce("doc_id", -F.col("row") - 1))
+    part = F.pmod(chance, F.lit(1 << 20)) / float(1 << 20)
     copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + part)).cast("int")
-    kept = taken.select(F.col("doc_id").alias("_id"), copies.alias("_copies")).where("_copies > 0")
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[docs[c] for c in docs.columns]))
+    kept = taken.select("row", copies.alias("copies")).where("copies > 0")
+    return (stored.join(kept, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))

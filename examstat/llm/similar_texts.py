@@ -1,5 +1,9 @@
 """Exact similarity join of documents by the Jaccard similarity of word shingles.
 
+Most documents resemble no other.  They are told apart first: of the smallest
+shingles of a set by hash, a similar set must hold a certain number too, so a
+document goes on only if that many of them occur elsewhere.
+
 Documents are compared only inside tiles.  A tile is a band of set sizes and
 one part of the hash space: each document's set is cut into so many parts by
 hash that two similar sets must agree in one part exactly, and documents meet
@@ -95,8 +99,50 @@ def signature(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def spare_of(size: int) -> int:
+    """By how many shingles a prefix is longer than it takes to share one."""
+    return max(1, size // 10)
+
+
+def prefix_of(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The smallest hashes of a set, and how many of them occur in the prefix of every similar set.
+
+    Similar sets share at least ``percent`` hundredths of either.  So the
+    first k shared shingles lie among the first size - shared + k of both.
+    """
+    size = len(hashes)
+    shared = -(-percent * size // 100)
+    return hashes[:size - shared + spare_of(size)], spare_of(shared)
+
+
+def _summed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: set size, two set checksums, its prefix and how much of it must occur elsewhere."""
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.column(1), n))
+            prefixes = [prefix_of(s, percent) for s in sets]
+            sums = [pa.array([int(mixed(s, seed).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for seed in (11, 12)]
+            offsets = np.cumsum([0, *(len(p) for p, _ in prefixes)]).astype(np.int32)
+            prefix = np.concatenate([np.empty(0, np.uint64), *(p for p, _ in prefixes)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *sums,
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix)), pa.array([need for _, need in prefixes], pa.int32())],
+                names=["doc_id", "size", "sum1", "sum2", "prefix", "needed"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        summed, "doc_id long, size long, sum1 long, sum2 long, prefix array<long>, needed int")
+
+
+def _with_company(summed: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents of which enough occurs in others to be similar to one."""
+    prefixes = summed.select("doc_id", "needed", F.explode("prefix").alias("h"))
+    common = prefixes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    return (prefixes.join(common, "h").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
+            .where("n >= needed").select("doc_id"))
+
+
 def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, two set checksums, signature, tiles and how many of them it may leave."""
+    """Per document: set size, signature, tiles and how many of them it may leave."""
     lows = size_bands(percent, 1 << 40)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,16 +150,15 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             rows: list[tuple] = []
             ids = batch.column(0)
             for i, s in enumerate(shingle_sets(batch.column(1), n)):
-                rows.append((ids[i].as_py(), len(s), int(mixed(s, 11).sum(dtype=np.uint64).view(np.int64)),
-                             int(mixed(s, 12).sum(dtype=np.uint64).view(np.int64)), signature(s), *tiles_of(s, percent, lows)))
+                rows.append((ids[i].as_py(), len(s), signature(s), *tiles_of(s, percent, lows)))
                 if len(rows) == 2000 or i == len(batch.column(0)) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())))],
-                        names=["doc_id", "size", "sum1", "sum2", "signature", "tiles", "leave"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())))],
+                        names=["doc_id", "size", "signature", "tiles", "leave"])
                     rows = []
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id long, size long, sum1 long, sum2 long, signature binary, tiles array<long>, leave array<int>")
+        sign, "doc_id long, size long, signature binary, tiles array<long>, leave array<int>")
 
 
 def _uncrowded(signed: DataFrame) -> DataFrame:
@@ -266,11 +311,12 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     are left out; rows that share an id should be equal.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    signed = materialize(_signed_sets(docs, n, percent), "signed_sets")
+    summed = materialize(_summed_sets(docs, n, percent), "summed_sets")
     equal = ["size", "sum1", "sum2"]
-    classes = materialize(signed.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")), "equal_sets")
-    copies = materialize(signed.select("doc_id", *equal).join(classes, equal).where("doc_id <> first").select("doc_id"), "copies")
-    compared = signed.join(_small(copies), "doc_id", "left_anti")
+    classes = materialize(summed.where("size > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")), "equal_sets")
+    copies = materialize(summed.select("doc_id", *equal).join(classes, equal).where("doc_id <> first").select("doc_id"), "copies")
+    likely = materialize(_with_company(summed.join(_small(copies), "doc_id", "left_anti")), "likely_documents")
+    compared = materialize(_signed_sets(docs.join(_small(likely), "doc_id", "left_semi"), n, percent), "signed_sets")
     places = materialize(_uncrowded(compared), "places")
     # Tiles with the same members propose the same links: one of them is enough.
     shared = (places.groupBy("tile").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
@@ -294,10 +340,10 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
             roots = components(links.unionByName(more))
     roots = roots.select(F.col("id").alias("first"), "root")
     classed = classes.join(roots, "first", "left").select(*equal, F.coalesce("root", "first").alias("root"))
-    found = materialize(signed.select("doc_id", *equal).join(classed, equal, "left")
+    found = materialize(summed.select("doc_id", *equal).join(classed, equal, "left")
                         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")),
                         "similar_documents")
-    discard(signed, classes, copies, places, shared, members, proposed, checked)
+    discard(summed, classes, copies, likely, compared, places, shared, members, proposed, checked)
     return found
 
 

@@ -202,6 +202,16 @@ def test_mix_takes_the_targets(docs):
     assert sorted(rows) == sorted(mixing.words_taken(docs.repartition(7), block_words=16).collect())
 
 
+def test_mix_keeps_rows_without_an_id_apart(spark):
+    rows = [(None, "a", "one two"), (None, "a", "three"), (7, "a", "four five six"), (7, "b", "seven"), (8, None, None), (8, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "1 AS row", "2 AS size")
+    taken = mixing.words_taken(docs, weights=(1,), share=1.0, most=1.0).collect()
+    assert sorted((r["doc_id"] or 0, r["size"], r["taken"]) for r in taken) == [(0, 1, 1), (0, 2, 2), (7, 1, 1), (7, 3, 3), (8, 0, 0), (8, 0, 0)]
+    mixed = mixing.mixed_documents(docs, weights=(1,), share=1.0, most=1.0)
+    assert mixed.columns == docs.columns
+    assert sorted(mixed.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_permutation_is_one_to_one(spark):
     for size in (1, 2, 97):
         from pyspark.sql import functions as F
@@ -246,6 +256,28 @@ def test_items_are_found_by_containment(spark):
     assert len(expected) > 20 and found == pytest.approx(expected)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "To be or not"), (2, "Paris"), (3, "to be"), (4, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Whether to BE or not to be is asked"), (2, "to be or maybe not"), (3, "paris"), (4, None), (5, "not Paris, France")],
+                                 "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_items(docs, items).collect()}
+    assert found == {(1, 1), (1, 3), (2, 3), (3, 2)}
+    assert sorted(r["doc_id"] for r in contamination.decontaminated(docs, items).collect()) == [2, 3, 4, 5]
+
+
+def test_similar_sets_share_enough_of_their_prefixes():
+    rng = np.random.default_rng(9)
+    for percent in (80, 90):
+        for _ in range(3000):
+            size = int(rng.integers(1, 300))
+            pool = np.sort(rng.choice(10 ** 6, size + 60, replace=False)).astype(np.uint64)
+            a, b = (np.delete(pool, rng.choice(len(pool), int(rng.integers(0, 60)), replace=False)) for _ in range(2))
+            both = len(np.intersect1d(a, b))
+            if 100 * both >= percent * (len(a) + len(b) - both):
+                (x, need_x), (y, need_y) = (similar_texts.prefix_of(s, percent) for s in (a, b))
+                assert len(np.intersect1d(x, y)) >= max(need_x, need_y)
+
+
 def test_languages_of_unseen_sentences(spark):
     # Invented training lines in two languages.
     english = ["the house on the hill is old and the wind blows through it", "they went with their mother to the other town"]
