@@ -137,7 +137,11 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language cannot be told (no letter in the text)."""
+    """``docs`` without those in no language that any document is labelled with.
+
+    These are texts without a letter, and texts that share no n-gram with any
+    profile, such as those in another script.
+    """
     profiles = language_profiles(docs.where(~held_out(F.col("doc_id"))))
     found = identify(docs.select("*", F.struct(*docs.columns).alias("_row")).select("_row", "text"), profiles)
-    return found.where(F.col("lang_pred") != UNKNOWN).select("_row.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0)).select("_row.*")

@@ -125,10 +125,11 @@ class _Page(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         words = re.findall(r"[a-z]+", names)
         path = f"{above.path}/{tag}" + "".join(f".{w}" for w in words)
+        # Inside an article only a whole name counts: "comments", but not "social-history".
+        named = names.split() if above.main else words
         main = above.main or tag in ("article", "main") or "articlebody" in words or "main" in words
         cut = (above.cut or tag in ASIDE or (tag == "header" and not above.main) or path in self.cut_paths
-               or (tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(words))
-               or (tag == "article" and not ASIDE_NAMES.isdisjoint(words)))
+               or (tag not in ("html", "body", "main") and not ASIDE_NAMES.isdisjoint(named)))
         self.stack.append(_Element(tag, path, cut, main))
 
     def handle_endtag(self, tag: str) -> None:

@@ -135,10 +135,10 @@ def _summed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _with_company(summed: DataFrame) -> DataFrame:
     """``doc_id`` of the documents of which enough occurs in others to be similar to one."""
-    prefixes = summed.select("doc_id", "needed", F.explode("prefix").alias("h"))
+    prefixes = summed.select("doc_id", F.explode("prefix").alias("h"))
     common = prefixes.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
-    return (prefixes.join(common, "h").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
-            .where("n >= needed").select("doc_id"))
+    found = prefixes.join(common, "h").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return found.join(summed.select("doc_id", "needed"), "doc_id").where("n >= needed").select("doc_id").distinct()
 
 
 def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -296,7 +296,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
 
     first = hashed.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x"))
     second = hashed.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
-    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y")
+    joined = _small(pairs).join(first, "a").join(second, "b").select("a", "b", "x", "y")
     verdicts = materialize(joined.mapInArrow(compare, "a long, b long, linked boolean"), "verified")
     discard(pairs, ids, hashed)
     return verdicts

@@ -26,6 +26,8 @@ def test_article_of_a_page():
     assert main_text.main_text("plain &lt;b&gt;") == "plain <b>"
     assert main_text.main_text("<ul><li>a<li>b</ul><table><tr><td>1<td>2</table>") == "a\n\nb\n\n1 2"
     assert main_text.main_text('<p class="ad">buy<p>text') == "text"
+    # Compound names say nothing inside an article.
+    assert main_text.main_text('<article><section class="social-history">Past</section><p id="search-for-gold">Gold<p class="big ad">Buy</article>') == "Past\n\nGold"
 
 
 def test_frame_of_a_site_is_cut(spark):
