@@ -70,8 +70,7 @@ def load_model(spark: SparkSession, root: str, out: str, strict: bool = False,
                edition: str | None = None) -> StoredModel:
     """Build the model from the raw extracts under ``root`` and publish it in ``out``.
 
-    Dimensions are written before facts.  The integrity rules run on the
-    written tables before publication; with ``strict`` any NOT NULL, key or
+    The integrity rules run on the written tables before publication; with ``strict`` any NOT NULL, key or
     domain violation raises :class:`IntegrityError` and the previous model
     stays current.  ``stub_courses`` adds placeholder courses for codes that
     candidates cite but the course extract lacks (exempt from the course

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from examstat.operators.stats import pearson
 from examstat.plans import dashboard, items, load
+from examstat.plans.editions import municipality_item_results
 from examstat.plans.model import Model, explode_responses
 from examstat.plans.scores import course_score_ranking
 from examstat.streaming.jobs import read_arrivals
@@ -100,6 +101,10 @@ def test_release_is_loaded_from_its_text_files(spark, tmp_path):
     assert stored.table("resposta").isEmpty()
     rates = {r["co_item"]: r["p_acerto"] for r in items.item_correct_rates(stored).collect()}
     assert rates == {1: 1.0, 2: 0.5}
+    # Without a name sheet or workbook the places have no name; the answers can be stored too.
+    unnamed = load.load_release(spark, str(tmp_path / "release"), out=str(tmp_path / "unnamed"), responses=True)
+    assert {tuple(r) for r in municipality_item_results(unnamed).collect()} == {
+        (3550308, "N/D", 1, 2, 2, 0), (3550308, "N/D", 2, 2, 1, 0)}
     (files / "microdados_1_arq1.txt").write_text("CO_CURSO\n7\n", encoding="utf-8")
     with pytest.raises(ValueError, match="co_ies"):
         load.load_release(spark, str(tmp_path / "release"), names, out)
