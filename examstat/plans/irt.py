@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.operators.ability import abilities
+from examstat.operators.marks import Places
 from examstat.plans.model import Model, lookup, model_query
 from examstat.session import materialize
 
@@ -36,6 +38,24 @@ def group_abilities(groups: DataFrame, difficulties: dict[int, float]) -> DataFr
         abilities(difficulties), "items array<bigint>, r bigint, w bigint, theta double, p array<double>")
 
 
+def item_places(composicao: DataFrame, items: DataFrame) -> Places:
+    """The ``items`` of each booklet and their positions, bounded by the item table."""
+    placed: dict[int, list[tuple[int, int]]] = {}
+    for r in composicao.join(items.select("co_item"), "co_item").select("co_caderno", "co_item", "posicao").collect():
+        placed.setdefault(r["co_caderno"], []).append((r["co_item"], r["posicao"] or 0))
+    return {booklet: tuple(np.array(sorted(pairs), np.int64).T) for booklet, pairs in placed.items()}
+
+
+def with_marks(students: DataFrame, places: Places, *keep: Column | str) -> DataFrame:
+    """``co_caderno``, marks and ``keep`` of the students whose booklet is among ``places``.
+
+    An answer counts under the rules of the answer table: its position lies
+    within the choice string and its correctness character is 1 or 0.
+    """
+    marks = F.coalesce(F.substring("ds_vt_ace_obj", F.lit(1), F.length("ds_vt_esc_obj")), F.lit(""))
+    return students.where(F.col("co_caderno").isin(list(places))).select("co_caderno", marks.alias("marks"), *keep)
+
+
 def answered_items(students: DataFrame, composicao: DataFrame, items: DataFrame) -> DataFrame:
     """``students`` with ``answers``: the ``items`` each one answered right (1) or wrong (0).
 

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examstat.operators.cross_products import joint_counts, principal_components
+from examstat.operators.marks import SCORE_GROUPS, score_groups
 from examstat.operators.stats import value_at_rank
-from examstat.plans.irt import answered_items
+from examstat.plans.irt import answered_items, item_places, with_marks
 from examstat.plans.load import load_model
 from examstat.plans.model import Model, model_query
 from examstat.session import work_dir
@@ -119,17 +120,18 @@ def item_bias_by_sex(m: Model) -> DataFrame:
     total of right answers on kept items.  ``delta_mh`` is negative where women
     do worse; ``qui2_mh`` is the test's chi-square with continuity correction.
     """
-    kept = m.item_prova.where(F.col("item_mantido") == 1).select("co_item")
-    students = m.lines_with_profiles().where(F.col("tp_sexo").isNotNull()).select(
-        "tp_sexo", "co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj")
-    total = F.aggregate("answers", F.lit(0), lambda right, answer: right + answer["acerto"])
-    answers = answered_items(students, m.placements, kept).select("co_caderno", "tp_sexo", total.alias("total"), F.explode("answers").alias("a"))
-
-    def people(sex: str, right: int) -> Column:
-        return F.count(F.when((F.col("tp_sexo") == sex) & (F.col("a.acerto") == right), 1)).cast("double")
-
-    strata = answers.groupBy(F.col("a.co_item").alias("co_item"), "co_caderno", "total").agg(
-        people("M", 1).alias("a"), people("M", 0).alias("b"), people("F", 1).alias("c"), people("F", 0).alias("d"))
+    places = item_places(m.placements, m.item_prova.where(F.col("item_mantido") == 1))
+    students = m.lines_with_profiles().where(F.col("tp_sexo").isNotNull())
+    men = (F.col("tp_sexo") == "M").cast("bigint")
+    counted = with_marks(students, places, men.alias("grupo")).mapInArrow(score_groups(places, patterns=False), SCORE_GROUPS)
+    answers = counted.select("co_caderno", "grupo", "r", F.explode(F.arrays_zip("items", "answered", "right")).alias("x"))
+
+    def people(man: int, n: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("grupo") == man, n)), F.lit(0)).cast("double")
+
+    right, wrong = F.col("x.right"), F.col("x.answered") - F.col("x.right")
+    strata = answers.groupBy(F.col("x.items").alias("co_item"), "co_caderno", "r").agg(
+        people(1, right).alias("a"), people(1, wrong).alias("b"), people(0, right).alias("c"), people(0, wrong).alias("d"))
     a, b, c, d = (F.col(x) for x in "abcd")
     t = a + b + c + d
     variance = F.when(t > 1, (a + b) * (c + d) * (a + c) * (b + d) / (t * t * (t - 1))).otherwise(F.lit(0.0))
