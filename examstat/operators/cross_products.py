@@ -7,36 +7,40 @@ package being installed there.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from examstat.operators.marks import Batches, Places, marked
 
-def joint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up, for each booklet, how many students got both of two items right.
 
-    The rows hold ``co_caderno``, the number of items and each student's 0 or 1
-    per item.  One table of items by items per booklet leaves the task.
+def joint_counts(places: Places) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """``mapInArrow`` body that adds up, for each booklet, how many students got both of two items right.
+
+    The rows hold ``co_caderno`` and the student's marks; students who did not
+    answer every item are left out.  One table of items by items per booklet
+    leaves the task.
     """
-    tables: dict[int, tuple[int, np.ndarray]] = {}
-    for batch in batches:
-        booklets, sizes = (batch.column(k).to_numpy() for k in (0, 1))
-        starts = np.cumsum(sizes) - sizes
-        right = batch.column(2).flatten().to_numpy()
-        for booklet in np.unique(booklets).tolist():
-            rows = np.flatnonzero(booklets == booklet)
-            answers = right[starts[rows][:, None] + np.arange(sizes[rows[0]])].astype(np.float64)
-            n, both = tables.get(booklet, (0, 0))
-            # Sums of a batch are small whole numbers, so floats hold them exactly.
-            tables[booklet] = n + len(rows), both + (answers.T @ answers).astype(np.int64)
-    for booklet, (n, both) in tables.items():
-        k = len(both)
-        i, j = np.divmod(np.arange(k * k), k)
-        columns = [np.full(k * k, booklet), np.full(k * k, k), i.astype(np.int32), j.astype(np.int32), np.full(k * k, n), both.ravel()]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["co_caderno", "k", "i", "j", "n", "both_right"])
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tables: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for booklet, _, marks in marked(batch, places):
+                marks = marks[(marks < 2).all(axis=1)]
+                if len(marks):
+                    n, both = tables.get(booklet, (0, 0))
+                    # Sums of a batch are small whole numbers, so floats hold them exactly.
+                    answers = marks.astype(np.float64)
+                    tables[booklet] = n + len(marks), both + (answers.T @ answers).astype(np.int64)
+        for booklet, (n, both) in tables.items():
+            k = len(both)
+            i, j = np.divmod(np.arange(k * k), k)
+            columns = [np.full(k * k, booklet), np.full(k * k, k), i.astype(np.int32), j.astype(np.int32), np.full(k * k, n), both.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["co_caderno", "k", "i", "j", "n", "both_right"])
+
+    return count
 
 
 def principal_components(pairs: pd.DataFrame) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from examstat.operators.cross_products import joint_counts, principal_components
 from examstat.operators.marks import SCORE_GROUPS, score_groups
 from examstat.operators.stats import value_at_rank
-from examstat.plans.irt import answered_items, item_places, with_marks
+from examstat.plans.irt import item_places, with_marks
 from examstat.plans.load import load_model
 from examstat.plans.model import Model, model_query
 from examstat.session import work_dir
@@ -29,13 +29,9 @@ def right_together(m: Model) -> DataFrame:
     Items count if they are kept in scoring (``k`` of them in the booklet), and
     students if they answered all of these right or wrong (``n`` of them).
     """
-    kept = m.item_prova.where(F.col("item_mantido") == 1).select("co_item")
-    placed = m.placements.join(kept, "co_item")
-    sizes = F.broadcast(placed.groupBy("co_caderno").agg(F.count(F.lit(1)).alias("k")))
-    answered = answered_items(m.student_vectors(keyed=False).select("co_caderno", "ds_vt_esc_obj", "ds_vt_ace_obj"), placed, kept)
-    complete = answered.join(sizes, "co_caderno").where(F.size("answers") == F.col("k")).select(
-        "co_caderno", "k", F.transform("answers", lambda a: a["acerto"]).alias("right"))
-    partial = complete.mapInArrow(joint_counts, "co_caderno bigint, k bigint, i int, j int, n bigint, both_right bigint")
+    places = item_places(m.placements, m.item_prova.where(F.col("item_mantido") == 1))
+    partial = with_marks(m.student_vectors(keyed=False), places).mapInArrow(
+        joint_counts(places), "co_caderno bigint, k bigint, i int, j int, n bigint, both_right bigint")
     return partial.groupBy("co_caderno", "k", "i", "j").agg(F.sum("n").alias("n"), F.sum("both_right").alias("both"))
 
 

@@ -46,3 +46,7 @@ def plan_of(spark, data_dir, query):
 def test_bias_explodes_only_sums(spark, data_dir):
     plan = plan_of(spark, data_dir, psychometrics.item_bias_by_sex)
     assert "MapInArrow" in plan and "lambda" not in plan
+
+
+def test_dimensions_read_answers_in_batches(spark, data_dir):
+    assert "lambda" not in plan_of(spark, data_dir, psychometrics.exam_dimensionality)
