@@ -50,3 +50,7 @@ def test_bias_explodes_only_sums(spark, data_dir):
 
 def test_dimensions_read_answers_in_batches(spark, data_dir):
     assert "lambda" not in plan_of(spark, data_dir, psychometrics.exam_dimensionality)
+
+
+def test_reliability_reads_answers_in_batches(spark, data_dir):
+    assert "lambda" not in plan_of(spark, data_dir, psychometrics.exam_reliability)
