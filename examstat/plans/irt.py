@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examstat.operators.ability import abilities
+from examstat.operators.ability import abilities, student_abilities
 from examstat.operators.marks import Places
 from examstat.plans.model import Model, lookup, model_query
 from examstat.session import materialize
@@ -96,12 +96,9 @@ def student_theta_estimates(m: Model) -> DataFrame:
     """
     items = m.item_prova.where((F.col("item_mantido") == 1) & F.col("parametro_b").isNotNull())
     given = {r["co_item"]: r["parametro_b"] for r in items.select("co_item", "parametro_b").collect()}
-    students = _with_pattern(answered_items(m.student_vectors(), m.placements, items))
-    # Written once because both the groups and the final join read it.
-    students = materialize(students.select("co_estudante", "items", "n", "r"), "theta_students")
-    solved = lookup(group_abilities(_groups(students), given).select("items", "r", "theta"))
-    return (students.join(solved, ["items", "r"], "left")
-            .select("co_estudante", F.col("n").alias("n_itens"), F.col("r").alias("n_acertos"), "theta"))
+    places = item_places(m.placements, items)
+    return with_marks(m.student_vectors(), places, "co_estudante").mapInArrow(
+        student_abilities(places, given), "co_estudante bigint, n_itens bigint, n_acertos bigint, theta double")
 
 
 def _prune(students: DataFrame, items: list[int]) -> tuple[DataFrame, dict[int, tuple[int, int]]]:

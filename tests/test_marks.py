@@ -39,6 +39,11 @@ def test_a_task_gives_one_row_for_each_score(spark):
     assert {(r.grupo, r.r, i): n for r in found for i, n in zip(r.items, r.answered)} == expected
 
 
+def test_students_are_not_shuffled_for_their_ability(spark, data_dir):
+    plan = irt.student_theta_estimates(ExamModel.from_folder(spark, f"{data_dir}/sf0.001"))
+    assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def plan_of(spark, data_dir, query):
     return query(ExamModel.from_folder(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
 
