@@ -3,16 +3,15 @@
 Model: P(correct) = 1 / (1 + exp(b_item - theta_student)).
 
 The likelihood of a student's ability depends only on which items the student
-answered and how many were correct.  Both are read inside the student's line,
-with array functions over the item list of the booklet, so answers are never
-shuffled back together per student.  Students are then compressed to distinct
-``(answered items, raw score)`` groups with a count.  In practice a booklet
-fixes the answered items, so the groups number about booklets x scores,
-whatever the population.  Abilities are solved per group by Newton's method in
-a pandas helper (``mapInPandas``), which Spark runs in parallel over the group
-table; the sums that update difficulties are Spark aggregates per item.  Only
-the difficulties, bounded by the item table, are brought to the driver between
-iterations.
+answered and how many were correct.  Both are read from the student's line, a
+batch of lines at a time, so answers are never rows of their own.  The
+calibration compresses students to distinct ``(answered items, raw score)``
+groups with a count, and each item's right answers in the group.  In practice
+a booklet fixes the answered items, so the groups number about booklets x
+scores, whatever the population.  Abilities are solved by Newton's method in
+small helpers, which Spark runs in parallel; the sums that update difficulties
+are Spark aggregates per item.  Only the items, their positions in the
+booklets and their difficulties are brought to the driver.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.operators.ability import abilities, student_abilities
-from examstat.operators.marks import Places
-from examstat.plans.model import Model, lookup, model_query
+from examstat.operators.marks import SCORE_GROUPS, Places, score_groups
+from examstat.plans.model import Model, model_query
 from examstat.session import materialize
 
 MAX_CALIBRATION_ROUNDS = 500
@@ -33,9 +32,10 @@ TOLERANCE = 1e-9
 
 
 def group_abilities(groups: DataFrame, difficulties: dict[int, float]) -> DataFrame:
-    """``groups`` (``items``, ``r``, ``w``) with their ability and chances per item."""
-    return groups.select("items", "r", "w").mapInPandas(
-        abilities(difficulties), "items array<bigint>, r bigint, w bigint, theta double, p array<double>")
+    """``groups`` (``items``, ``r``, ``w``, ``right``) with their ability and chances per item."""
+    return groups.select("items", "r", "w", "right").mapInPandas(
+        abilities(difficulties),
+        "items array<bigint>, r bigint, w bigint, right array<bigint>, theta double, p array<double>")
 
 
 def item_places(composicao: DataFrame, items: DataFrame) -> Places:
@@ -56,38 +56,6 @@ def with_marks(students: DataFrame, places: Places, *keep: Column | str) -> Data
     return students.where(F.col("co_caderno").isin(list(places))).select("co_caderno", marks.alias("marks"), *keep)
 
 
-def answered_items(students: DataFrame, composicao: DataFrame, items: DataFrame) -> DataFrame:
-    """``students`` with ``answers``: the ``items`` each one answered right (1) or wrong (0).
-
-    An answer counts under the rules of the answer table: its position lies
-    within the choice string and its correctness character is 1 or 0.
-    Students without such an answer are left out.
-    """
-    placed = composicao.join(items.select("co_item"), "co_item").where(F.col("posicao") >= 1)
-    booklets = lookup(placed.groupBy("co_caderno").agg(
-        F.sort_array(F.collect_list(F.struct("co_item", "posicao"))).alias("_placed")))
-
-    def marked(item: Column) -> Column:
-        position = item["posicao"]
-        mark = F.when(position <= F.length("ds_vt_esc_obj"), F.substring(F.col("ds_vt_ace_obj"), position.cast("int"), 1))
-        return F.struct(item["co_item"].alias("co_item"), F.when(mark == "1", 1).when(mark == "0", 0).alias("acerto"))
-
-    answers = F.filter(F.transform("_placed", marked), lambda answer: answer["acerto"].isNotNull())
-    return students.join(booklets, "co_caderno").withColumn("answers", answers).drop("_placed").where(F.size("answers") > 0)
-
-
-def _with_pattern(students: DataFrame) -> DataFrame:
-    """Students with their answered ``items``, their number ``n`` and the raw score ``r``."""
-    right = F.aggregate("answers", F.lit(0).cast("bigint"), lambda total, answer: total + answer["acerto"])
-    return (students.withColumn("items", F.transform("answers", lambda answer: answer["co_item"]))
-            .withColumn("n", F.size("answers").cast("bigint")).withColumn("r", right))
-
-
-def _groups(students: DataFrame) -> DataFrame:
-    """Distinct (answered items, raw score) groups whose ability is finite, with their number of students."""
-    return students.where((F.col("r") > 0) & (F.col("r") < F.col("n"))).groupBy("items", "r").agg(F.count(F.lit(1)).alias("w"))
-
-
 @model_query
 def student_theta_estimates(m: Model) -> DataFrame:
     """Maximum-likelihood ability of each student given the published difficulties.
@@ -101,21 +69,15 @@ def student_theta_estimates(m: Model) -> DataFrame:
         student_abilities(places, given), "co_estudante bigint, n_itens bigint, n_acertos bigint, theta double")
 
 
-def _prune(students: DataFrame, items: list[int]) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """Drop students and items whose answers are all right or all wrong, repeatedly.
-
-    Returns the remaining students and, for each remaining item, its numbers
-    of answers and of right answers (bounded by the item table).
-    """
-    while True:
-        live = F.filter("answers", lambda answer: answer["co_item"].isin(items))
-        kept = _with_pattern(students.withColumn("answers", live)).where((F.col("r") > 0) & (F.col("r") < F.col("n")))
-        counted = (kept.select(F.explode("answers").alias("a")).groupBy("a.co_item")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("a.acerto").alias("s")).collect())
-        totals = {r["co_item"]: (r["n"], r["s"]) for r in counted if 0 < r["s"] < r["n"]}
-        if len(totals) == len(counted):
-            return kept, totals
-        items = sorted(totals)
+def _groups(students: DataFrame, places: Places) -> DataFrame:
+    """Distinct (answered items, raw score) groups whose ability is finite, with their students and right answers."""
+    parts = with_marks(students, places, F.lit(0).cast("bigint").alias("grupo")).mapInArrow(
+        score_groups(places, patterns=True), SCORE_GROUPS)
+    merged = (parts.where((F.col("r") > 0) & (F.col("r") < F.size("items"))).groupBy("items", "r")
+              .agg(F.sum("w").alias("w"), F.collect_list("right").alias("parts")))
+    none = F.transform("items", lambda item: F.lit(0).cast("bigint"))
+    return merged.select("items", "r", "w", F.aggregate(
+        "parts", none, lambda total, part: F.zip_with(total, part, lambda a, b: a + b)).alias("right"))
 
 
 def _centred(b: dict[int, float]) -> dict[int, float]:
@@ -123,20 +85,25 @@ def _centred(b: dict[int, float]) -> dict[int, float]:
     return {i: v - mean for i, v in b.items()}
 
 
-def calibrate(m: Model) -> tuple[DataFrame, DataFrame | None, dict[int, float], dict[int, tuple[int, int]]]:
+def calibrate(m: Model) -> tuple[DataFrame, dict[int, float], dict[int, tuple[int, int]]]:
     """Joint maximum-likelihood Rasch calibration.
 
-    Returns the students kept after pruning, their groups, the centred
-    difficulty of each item and each item's (answers, correct) totals.  There
-    are no groups and no difficulties when nothing survives the pruning.
+    Students and items whose answers are all right or all wrong are dropped
+    repeatedly first.  Returns the groups of the remaining students, the
+    centred difficulty of each remaining item and each one's (answers,
+    correct) totals; there are no difficulties when nothing remains.
     """
     items = m.item_prova.where(F.col("item_mantido") == 1).select("co_item")
-    students = materialize(answered_items(m.student_vectors(keyed=False), m.placements, items).select("answers"),
-                           "rasch_students")
-    used, totals = _prune(students, [r["co_item"] for r in items.collect()])
+    while True:
+        groups = materialize(_groups(m.student_vectors(keyed=False), item_places(m.placements, items)), "rasch_groups")
+        counted = (groups.select("w", F.explode(F.arrays_zip("items", "right")).alias("x")).groupBy("x.items")
+                   .agg(F.sum("w").alias("n"), F.sum("x.right").alias("s")).collect())
+        totals = {r["items"]: (r["n"], r["s"]) for r in counted if 0 < r["s"] < r["n"]}
+        if len(totals) == len(counted):
+            break
+        items = items.where(F.col("co_item").isin(sorted(totals)))
     if not totals:
-        return used, None, {}, {}
-    groups = materialize(_groups(used), "rasch_groups")
+        return groups, {}, {}
     b = _centred({i: math.log((n - s) / s) for i, (n, s) in totals.items()})
     for _ in range(MAX_CALIBRATION_ROUNDS):
         chance = F.explode(F.arrays_zip("items", "p")).alias("x")
@@ -145,7 +112,7 @@ def calibrate(m: Model) -> tuple[DataFrame, DataFrame | None, dict[int, float],
                          F.sum(F.col("w") * F.col("x.p") * (1 - F.col("x.p"))).alias("information")).collect())
         last, b = b, _centred({i: b[i] + (right - totals[i][1]) / information for i, right, information in expected})
         if max(abs(b[i] - last[i]) for i in b) < TOLERANCE:
-            return used, groups, b, totals
+            return groups, b, totals
     raise ArithmeticError(f"item difficulties did not settle in {MAX_CALIBRATION_ROUNDS} rounds")
 
 
@@ -157,7 +124,7 @@ def rasch_item_calibration(m: Model) -> DataFrame:
     repeatedly first.  Abilities (per student group) and difficulties (per
     item) are then updated in turn until the difficulties stop moving.
     """
-    _, _, b, totals = calibrate(m)
+    _, b, totals = calibrate(m)
     estimates = m.spark.createDataFrame([(i, totals[i][0], b[i]) for i in sorted(b)],
                                         "co_item bigint, n bigint, b_estimado double")
     given = m.item_prova.select("co_item", F.col("parametro_b").alias("b_dado"))
@@ -171,18 +138,18 @@ def item_fit_statistics(m: Model) -> DataFrame:
     Over the answers kept by the calibration, with each student's ability and
     each item's difficulty at the joint maximum: outfit = mean of squared
     standardised residuals (x - P)^2 / (P (1 - P)); infit = sum of squared
-    residuals over the sum of variances P (1 - P).
+    residuals over the sum of variances P (1 - P).  Students of a group share
+    P, so their residuals follow from the group's right answers.
     """
-    used, groups, b, _ = calibrate(m)
+    groups, b, _ = calibrate(m)
     if not b:
         return m.spark.createDataFrame([], "co_item bigint, n bigint, infit double, outfit double, "
                                            "infit_dado double, outfit_dado double")
-    chances = lookup(group_abilities(groups, b).select("items", "r", "p"))
-    p, x = F.col("x.p"), F.col("x.answers.acerto")
-    rows = (used.join(chances, ["items", "r"]).select(F.explode(F.arrays_zip("answers", "p")).alias("x"))
-            .select("x.answers.co_item", (p * (1 - p)).alias("var"), ((x - p) * (x - p)).alias("sq")))
-    fit = rows.groupBy("co_item").agg(F.count(F.lit(1)).alias("n"),
-                                      (F.sum("sq") / F.sum("var")).alias("infit"),
-                                      F.avg(F.col("sq") / F.col("var")).alias("outfit"))
+    rows = group_abilities(groups, b).select("w", F.explode(F.arrays_zip("items", "right", "p")).alias("x"))
+    p, right, w = F.col("x.p"), F.col("x.right"), F.col("w")
+    squares, variance = right * (1 - p) * (1 - p) + (w - right) * p * p, p * (1 - p)
+    fit = rows.groupBy(F.col("x.items").alias("co_item")).agg(
+        F.sum("w").alias("n"), (F.sum(squares) / F.sum(w * variance)).alias("infit"),
+        (F.sum(squares / variance) / F.sum("w")).alias("outfit"))
     given = m.item_prova.select("co_item", F.col("infit").alias("infit_dado"), F.col("outfit").alias("outfit_dado"))
     return fit.join(given, "co_item", "left").select("co_item", "n", "infit", "outfit", "infit_dado", "outfit_dado")

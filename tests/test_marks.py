@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from examstat.operators.marks import SCORE_GROUPS, score_groups
 from examstat.plans import irt, psychometrics
@@ -44,6 +45,13 @@ def test_students_are_not_shuffled_for_their_ability(spark, data_dir):
     assert "Exchange" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_calibration_keeps_groups_of_students(spark, data_dir):
+    model = ExamModel.from_folder(spark, f"{data_dir}/sf0.001")
+    groups, b, totals = irt.calibrate(model)
+    assert groups.count() < model.lines.count() / 2
+    assert groups.agg(F.sum("w")).first()[0] == max(n for n, _ in totals.values()) and set(b) == set(totals)
+
+
 def plan_of(spark, data_dir, query):
     return query(ExamModel.from_folder(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
 
