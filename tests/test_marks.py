@@ -67,3 +67,9 @@ def test_dimensions_read_answers_in_batches(spark, data_dir):
 
 def test_reliability_reads_answers_in_batches(spark, data_dir):
     assert "lambda" not in plan_of(spark, data_dir, psychometrics.exam_reliability)
+
+
+def test_fit_needs_no_row_for_a_student(spark, data_dir):
+    model = ExamModel.from_folder(spark, f"{data_dir}/sf0.001")
+    fit = irt.item_fit_statistics(model)
+    assert "rasch_students" not in "".join(fit.inputFiles()) and fit.count() > 0
