@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examstat.functions import REGION_NAMES, STATE_NAMES, parse_long, strip_ws
-from examstat.plans.model import MODEL_TABLES, Model, model_query
+from examstat.plans.model import MODEL_TABLES, Model, lookup, model_query
 
 # Declared NOT NULL columns, including every one-column primary key and the
 # key columns of the two bridges.
@@ -62,6 +62,9 @@ DOMAIN_RULES = [
 # Rule kinds whose violations stop a strict load before it writes.
 BLOCKING_KINDS = ("not_null", "unique", "domain")
 
+# Words of 64 bits in which the items of one owner are told apart.
+KEY_WORDS = 4
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -89,10 +92,28 @@ def _key_violations(tables: dict[str, DataFrame], columns: list[tuple[str, str]]
 
 
 def _repeated_keys(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    groups = rows.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.dropna(subset=keys)
+    if len(keys) > 1:
+        rows = _of_doubtful_owners(rows, *keys)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return _violations(groups, [(table, f"unique:{table}.{','.join(keys)}", F.col("n") > 1, F.col("n"))])
 
 
+def _of_doubtful_owners(rows: DataFrame, owner: str, member: str) -> DataFrame:
+    """``rows`` without those of owners whose whole-numbered members surely all differ.
+
+    Each member sets one bit of its owner; where there are as many bits as
+    rows, no member came twice.  So a table with many rows for each owner is
+    reduced to one row per owner before the shuffle.
+    """
+    slot, none = F.pmod(F.col(member), F.lit(64 * KEY_WORDS)), F.lit(0).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    words = [F.bit_or(F.when(slot.between(64 * i, 64 * i + 63), bit).otherwise(none)).alias(f"w{i}") for i in range(KEY_WORDS)]
+    bits = reduce(lambda a, b: a + b, [F.bit_count(f"w{i}") for i in range(KEY_WORDS)])
+    doubtful = rows.groupBy(owner).agg(F.count(F.lit(1)).alias("n"), *words).where(F.col("n") > bits)
+    return rows.join(lookup(doubtful.select(owner)), owner, "left_semi")
+
+
 def integrity_report(tables: dict[str, DataFrame], stub_courses: DataFrame | None = None) -> DataFrame:
     """``(tabela, regra, n_violacoes)`` for every declared rule, zeros included (see :func:`rule_counts`)."""
     return _union([count() for count in rule_counts(tables, stub_courses)])
@@ -280,13 +301,17 @@ def score_consistency_check(m: Model) -> DataFrame:
 @model_query
 def profile_correction_audit(m: Model) -> DataFrame:
     """Candidates with several distinct profile records and what the corrections changed."""
-    records = m.raw["perfil_estudante"].where(F.col("nu_linha").isNotNull()).distinct()
-    sexo = F.upper(strip_ws("tp_sexo"))
-    idade = parse_long("nu_idade")
-    return (records.groupBy("nu_linha")
+    # Records of a candidate meet first, so they are compared and counted where they are.
+    records = m.raw["perfil_estudante"].where(F.col("nu_linha").isNotNull()).repartition("nu_linha").distinct()
+    typed = records.select("nu_linha", "atualizado_em", F.upper(strip_ws("tp_sexo")).alias("sexo"), parse_long("nu_idade").alias("idade"))
+
+    def varies(value: str) -> Column:
+        some_null = F.count(value).between(1, F.count(F.lit(1)) - 1)
+        return some_null | F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+    return (typed.groupBy("nu_linha")
             .agg(F.count(F.lit(1)).alias("n_registros"), F.max("atualizado_em").alias("ultima"),
-                 (F.count_distinct(F.struct(sexo)) > 1).alias("mudou_sexo"),
-                 (F.count_distinct(F.struct(idade)) > 1).alias("mudou_idade"))
+                 varies("sexo").alias("mudou_sexo"), varies("idade").alias("mudou_idade"))
             .where(F.col("n_registros") >= 2))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from examstat.plans import quality
 from examstat.plans.model import MODEL_SCHEMAS
 from examstat.plans.quality import integrity_report
 
@@ -73,3 +74,18 @@ def test_sound_and_empty_models_have_no_violation(spark):
 ])
 def test_planted_violation_is_counted(spark, table, extra, expected):
     assert report(spark, **{table: [*SOUND[table], extra]}) == expected
+
+
+def test_items_with_equal_bits_are_told_apart(spark):
+    """Items far apart may share a bit; only a repeated one breaks the rule."""
+    items = [{"co_item": i} for i in (1, 2, 258, 514)]
+    answers = [{"co_vetor": v, "co_item": i["co_item"], "acerto": 1} for v in (1, 2) for i in items]
+    assert report(spark, item_prova=items, composicao=[], resposta=answers) == {}
+    assert report(spark, item_prova=items, composicao=[], resposta=[*answers, answers[2]]) == {"unique:resposta.co_vetor,co_item": 2}
+
+
+def test_answers_are_counted_per_owner(spark):
+    """A key of several columns keeps no row of owners whose members differ."""
+    rows = spark.range(4000).selectExpr("id DIV 40 AS co_vetor", "id % 40 AS co_item")
+    assert quality._of_doubtful_owners(rows, "co_vetor", "co_item").isEmpty()
+    assert quality._of_doubtful_owners(rows.unionAll(rows.limit(1)), "co_vetor", "co_item").count() == 41
