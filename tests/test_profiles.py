@@ -10,6 +10,7 @@ import pytest
 
 from examstat.plans.model import ExamModel
 from examstat.plans.profiles import grouped_for_publication, periods, public_student_extract, students_as_of
+from examstat.plans.quality import profile_correction_audit
 
 FIELDS = "tp_sexo string, nu_idade string, ano_fim_em string, ano_in_grad string, co_turno_grad string"
 
@@ -79,3 +80,13 @@ def test_the_published_file_hides_the_order_of_lines(spark, data_dir, tmp_path):
     rows = [tuple((v is not None, v) for v in r) for part in sorted((tmp_path / "extract").glob("part-*"))
             for r in spark.read.parquet(str(part)).coalesce(1).collect()]
     assert rows == sorted(rows) and len(rows) == found.count()
+
+
+def test_corrections_meet_in_one_shuffle(spark, data_dir):
+    """Made-up records: nulls count as a value, blanks and case do not."""
+    rows = [(1, "F", "20"), (1, " f ", "20"), (2, None, "20"), (2, "M", "21"), (3, None, None), (3, None, "x"), (4, "M", "20"), (4, "M", "20")]
+    records = spark.createDataFrame(rows, "nu_linha bigint, tp_sexo string, nu_idade string").selectExpr("*", "timestamp'2025-01-01' AS atualizado_em")
+    audit = profile_correction_audit(ExamModel(spark, {"perfil_estudante": records}))
+    found = {r.nu_linha: (r.n_registros, r.mudou_sexo, r.mudou_idade) for r in audit.collect()}
+    assert found == {1: (2, False, False), 2: (2, True, True), 3: (2, False, False)}
+    assert audit._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 1
