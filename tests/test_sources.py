@@ -46,3 +46,15 @@ def test_release_files_found_at_any_depth(spark):
     found = read_release(spark, root)
     assert found["desempenho"].count() == 2
     assert found["curso_linhas"].columns[:2] == ["co_curso", "co_ies"]
+
+
+def test_parts_of_a_file_follow_one_another(spark):
+    # A made-up release whose performance lines come in three parts, each under the header.
+    root = tempfile.mkdtemp(prefix="release-")
+    _write(f"{root}/microdados_2025_arq1.txt", "CO_CURSO;CO_IES\n10;20\n")
+    _write(f"{root}/microdados2025_parametros_itens.txt", "NU_ITEM_PROVA_1;PARAMETRO_B\n1;0,5\n")
+    for part in range(3):
+        lines = "".join(f"2025;{part * 4 + i}\n" for i in range(1, 5))
+        _write(f"{root}/microdados_2025_arq3.txt/part-0000{part}.txt", f"﻿NU_ANO;CO_CURSO\n{lines}")
+    found = read_release(spark, root)["desempenho"].collect()
+    assert sorted((r["nu_linha"], int(r["co_curso"])) for r in found) == [(i, i) for i in range(1, 13)]
