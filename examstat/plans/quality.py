@@ -65,6 +65,9 @@ BLOCKING_KINDS = ("not_null", "unique", "domain")
 # Words of 64 bits in which the items of one owner are told apart.
 KEY_WORDS = 4
 
+# Profile records that one task compares, about.
+TASK_PROFILES = 100_000
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -302,7 +305,9 @@ def score_consistency_check(m: Model) -> DataFrame:
 def profile_correction_audit(m: Model) -> DataFrame:
     """Candidates with several distinct profile records and what the corrections changed."""
     # Records of a candidate meet first, so they are compared and counted where they are.
-    records = m.raw["perfil_estudante"].where(F.col("nu_linha").isNotNull()).repartition("nu_linha").distinct()
+    profiles = m.raw["perfil_estudante"]
+    tasks = max(2, -(-profiles.count() // TASK_PROFILES))
+    records = profiles.where(F.col("nu_linha").isNotNull()).repartition(tasks, "nu_linha").distinct()
     typed = records.select("nu_linha", "atualizado_em", F.upper(strip_ws("tp_sexo")).alias("sexo"), parse_long("nu_idade").alias("idade"))
 
     def varies(value: str) -> Column:

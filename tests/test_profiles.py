@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from examstat.plans import quality
 from examstat.plans.model import ExamModel
 from examstat.plans.profiles import grouped_for_publication, periods, public_student_extract, students_as_of
 from examstat.plans.quality import profile_correction_audit
@@ -90,3 +92,13 @@ def test_corrections_meet_in_one_shuffle(spark, data_dir):
     found = {r.nu_linha: (r.n_registros, r.mudou_sexo, r.mudou_idade) for r in audit.collect()}
     assert found == {1: (2, False, False), 2: (2, True, True), 3: (2, False, False)}
     assert audit._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hash") == 1
+
+
+def test_more_records_are_compared_in_more_tasks(spark, monkeypatch):
+    """Made-up records: each third candidate was corrected once."""
+    monkeypatch.setattr(quality, "TASK_PROFILES", 50)
+    records = spark.range(300).selectExpr("id AS nu_linha", "'F' AS tp_sexo", "'20' AS nu_idade", "timestamp'2025-01-01' AS atualizado_em")
+    records = records.union(records.where("nu_linha % 3 = 0").withColumn("nu_idade", F.lit("21")))
+    audit = profile_correction_audit(ExamModel(spark, {"perfil_estudante": records}))
+    assert audit.rdd.getNumPartitions() == 8
+    assert {tuple(r)[:2] + tuple(r)[3:] for r in audit.collect()} == {(line, 2, False, True) for line in range(0, 300, 3)}
