@@ -120,6 +120,25 @@ def small_mixer(texts: list[str]) -> bit_mixing.Mixer:
     return mixer.started(mixer.read(pa.array(texts), taught=True)[1])
 
 
+def test_frequent_bytes_take_one_digit():
+    """The code tells all bytes apart and spells ordinary text in few steps."""
+    text = b"the rain that falls on the hills runs to the sea " * 20
+    lengths, digits = bit_mixing.digit_code(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    spelled = [tuple(row[:n]) for row, n in zip(digits.tolist(), lengths)]
+    assert len(set(spelled)) == 256 and sum(16.0 ** -n for n in lengths) == 1
+    assert not any(a != b and b[:len(a)] == a for a in spelled for b in spelled)
+    assert sum(lengths[b] for b in text) < 1.2 * len(text)
+
+
+def test_words_of_arrow_texts():
+    """Only the six ASCII white-space characters part words, and only A to Z change case."""
+    texts = [" A  b\n\x0b\x0cC\r\t", "", " \n ", None, "\u00c0B\u00a0x\x1cy\x85z\u2003Q w", "one"]
+    found, sizes = bit_mixing.split_words(pa.array(texts))
+    assert found.to_pylist() == ["a", "b", "c", "\u00c0b\u00a0x\x1cy\x85z\u2003q", "w", "one"]
+    assert sizes.tolist() == [3, 0, 0, 0, 2, 1]
+    assert bit_mixing.spelled(pa.array(texts)).to_pylist()[:4] == ["a b c\n", "\n", "\n", "\n"]
+
+
 def test_spelling_probabilities_add_up():
     """Over all bytes that can follow, the model's probabilities sum to one."""
     mixer = small_mixer(["abc", "abd", "b"] * 50)
